@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +53,12 @@ def compact_date(text: Column) -> Column:
 def each_day(first: Column, last: Column) -> Column:
     """Generator: a row for every day from first through last, and none if last is earlier or null."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
+
+
+def is_one_of(column: str, days: Collection[dt.date]) -> Column:
+    """Whether a date column holds one of the days, as a filter that prunes files and folders.
+
+    Unlike ``isin``, this does not call into the JVM once per day.
+    """
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Means that agree to this many decimals are equal: further digits depend on the order of summation.
 TIE_DECIMALS = 9
+# Computed values that differ by less than this share of their size are the same number.
+RELATIVE_NOISE = 1e-12
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -44,9 +46,18 @@ def comparable(value: Column | str) -> Column:
     return F.round(value, TIE_DECIMALS)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, moved into low..high; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def varies(value: Column | str) -> Column:
-    """Aggregate: whether the values differ. Unlike a variance, this is free of rounding error."""
-    return F.min(value) < F.max(value)
+    """Aggregate: whether the values differ by more than floating-point noise.
+
+    Two rows can have the same mean from different targets and still differ in the last bit of it.
+    """
+    low, high = F.min(value), F.max(value)
+    return high - low > RELATIVE_NOISE * F.greatest(F.abs(low), F.abs(high))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:
@@ -54,4 +65,5 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
     Spark's ``corr`` raises a division error on a constant series.
     """
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
+    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    return F.when(varies(x) & varies(y), clamp(ratio, -1.0, 1.0))

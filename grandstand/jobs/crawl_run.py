@@ -19,7 +19,6 @@ from grandstand.jobs.flattening import (
 )
 from grandstand.jobs.landing import GAMES, SCHEDULES, publish_index, read_index
 from grandstand.operators.joins import enrich
-from grandstand.plans.game_documents import object_key
 from grandstand.plans.responses import GAME_REQUEST, is_saved
 from grandstand.sources.markers import read_marker, write_marker
 from grandstand.sources.tables import read_json_table, read_table
@@ -52,7 +51,7 @@ def land_indexed_games(spark: SparkSession, data_dir: str, output_dir: str) -> N
     """Land the documents of the games that the published index lists."""
     listed = read_index(spark, output_dir).select(*GAME_REQUEST)
     responses = read_json_table(spark, data_dir, GAMES.log).join(listed, GAME_REQUEST, "left_semi")
-    GAMES.land(responses, output_dir, object_key().alias("object_key"))
+    GAMES.land(responses, output_dir)
 
 
 def account_for_days(spark: SparkSession, output_dir: str) -> DataFrame:

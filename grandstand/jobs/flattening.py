@@ -9,15 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_object
 from grandstand.jobs.landing import GAMES, SCHEDULES
 from grandstand.operators.joins import enrich
-from grandstand.plans.game_documents import GAME_LABELS, LINEUPS, flatten_games, object_key
+from grandstand.plans.game_documents import GAME_LABELS, LINEUPS, flatten_games
 from grandstand.plans.responses import SCHEDULE_REQUEST, current_documents, triage_schedules
 from grandstand.plans.schedules import FLAT_SCHEDULE_COLUMNS, charted_games, flatten_schedules, game_entries
 from grandstand.sources.dated_folders import (
     blank_csv_day,
-    group_by_day,
+    gather_by_day,
     read_csv_tree,
     replace_csv_days,
     write_csv_tree,
@@ -104,7 +105,7 @@ def game_flatten_csv(
 ) -> DataFrame:
     """Land the game documents and flatten them to CSV, one row per game without its bulky sections."""
     output_dir = output_dir or fresh_folder(spark, "game-flatten")
-    GAMES.land(read_json_table(spark, data_dir, GAMES.log), output_dir, object_key().alias("object_key"))
+    GAMES.land(read_json_table(spark, data_dir, GAMES.log), output_dir)
     write_flat_games(spark, output_dir, output_dir, first_day, last_day)
     return read_flat_games(spark, output_dir)
 
@@ -126,10 +127,9 @@ def update_flat_schedules(responses: DataFrame, output_dir: str, start_year: int
     stale_days = days.where("stale").collect()
     if stale_days:
         tree = f"{output_dir}/{FLAT_SCHEDULES}"
-        on_stale_day = F.col("request_date").isin([day.request_date for day in stale_days])
-        bodies = responses.where(on_stale_day).join(documents, [*SCHEDULE_REQUEST, "fetch_id"], "left_semi")
-        parsed = group_by_day(bodies).withColumn("document", parse_object(F.col("body")))
-        replace_csv_days(flatten_schedules(parsed), tree)
+        on_stale_day = is_one_of("request_date", [day.request_date for day in stale_days])
+        bodies = gather_by_day(responses.where(on_stale_day), documents.select(*SCHEDULE_REQUEST, "fetch_id"))
+        replace_csv_days(flatten_schedules(bodies.withColumn("document", parse_object(F.col("body")))), tree)
         for day in stale_days:
             if not day.filled:
                 blank_csv_day(spark, tree, day.request_date, FLAT_SCHEDULE_COLUMNS)

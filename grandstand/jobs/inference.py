@@ -12,6 +12,7 @@ from grandstand.functions.json_values import Field, parse_objects
 from grandstand.operators.profiling import column_profile
 from grandstand.operators.reshape import stack
 from grandstand.plans.feed import cell_entities, dated_deliveries, untyped_records
+from grandstand.sources.parallel import for_each_table
 from grandstand.sources.tables import read_as_stored, spread_for_parsing, store, table_path
 from grandstand.sources.workspace import fresh_folder
 
@@ -85,11 +86,13 @@ def feed_unnest_inferred(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output_dir = output_dir or fresh_folder(spark, "feed-inferred")
     feed = spread_for_parsing(read_as_stored(spark, data_dir, ["daily_feed"])["daily_feed"])
+    entities = infer_fields(feed)
 
-    def written(entity: str, fields: Mapping[str, Field]) -> DataFrame:
+    def written(entity: str) -> DataFrame:
+        fields = entities[entity]
         table = store(_unnest(feed, entity, fields), table_path(f"{output_dir}/inferred", entity))
         sources = F.lit(["feed_date", *(field.path for field in fields.values())])
         source = F.element_at(sources, F.col("position")).alias("field")
         return column_profile(table).select(F.lit(entity).alias("entity"), source, "*")
 
-    return stack(written(entity, fields) for entity, fields in infer_fields(feed).items())
+    return stack(for_each_table(spark, entities, written))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from grandstand.operators.reshape import stack
 from grandstand.plans.feed import delivery_faults, entity_table
 from grandstand.sources.csv_files import read_csv, write_csv
+from grandstand.sources.parallel import for_each_table
 from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES
 from grandstand.sources.tables import publish_table, read_json_table, read_table, read_tables, store, table_path
 from grandstand.sources.workspace import fresh_folder, materialize_columns
@@ -38,8 +39,11 @@ def load_feed(spark: SparkSession, csv_dir: str, output_dir: str) -> dict[str, D
     # A CSV file with quoted line breaks is read by a single task, however large it is.
     feed = materialize_columns(deliveries.hint("rebalance"))
     store(delivery_faults(feed), f"{output_dir}/quarantine")
-    for entity in FEED_ENTITIES:
+
+    def publish(entity: str) -> None:
         publish_table(entity_table(feed, entity), f"daily_{entity}", table_path(f"{output_dir}/daily", entity))
+
+    for_each_table(spark, FEED_ENTITIES, publish)
     return read_tables(spark, f"{output_dir}/daily", FEED_ENTITIES)
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_objects
 from grandstand.operators.aggregates import group_by_each
 from grandstand.operators.joins import enrich
@@ -73,7 +74,7 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     # At most one row per calendar day.
     touched = [day.data_date for day in new.select("data_date").distinct().collect()]
     if touched:
-        wide = _widen_feed(feed.where(F.col("feed_date").isin([_compact(day) for day in touched])), data_dir)
+        wide = _widen_feed(dated.where(is_one_of("data_date", touched)), data_dir)
         writer = wide.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(snapshot, mode="overwrite", partitionBy="data_date")
         new.select("delivery_id").write.parquet(record, mode="append")
@@ -85,10 +86,6 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     return stored.groupBy("data_date").agg(F.count_distinct("player_id").alias("n_players")).join(days, "data_date")
 
 
-def _compact(day: dt.date) -> str:
-    return day.isoformat().replace("-", "")
-
-
 def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the wide table from the whole feed, store it by day, and return the stored rows."""
     output_dir = output_dir or fresh_folder(spark, "feed-snapshot")

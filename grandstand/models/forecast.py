@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import SEASON_PARTS
-from grandstand.functions.numeric import or_zero, row_mean
+from grandstand.functions.numeric import clamp, or_zero, row_mean
 from grandstand.models.baseline import TEST_FROM, overall_levels
 from grandstand.operators.joins import enrich
 from grandstand.operators.sequences import with_rows_since
@@ -114,7 +114,7 @@ def train(days: DataFrame) -> PipelineModel:
 def predict(model_path: str, days: DataFrame) -> DataFrame:
     """Add the predictions of a saved model to rows of the feature table."""
     fitted = PipelineModel.load(model_path).transform(days)
-    bounded = {name: F.least(F.greatest(F.exp(name) - LOG_OFFSET, F.lit(0.0)), F.lit(MAX_TARGET)) for name in PREDICTIONS}
+    bounded = {name: clamp(F.exp(name) - LOG_OFFSET, 0.0, MAX_TARGET) for name in PREDICTIONS}
     return fitted.withColumns(bounded).drop("features")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,11 +21,9 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], null_safe: b
     clashes = (set(rows.columns) & set(lookup.columns)) - set(keys)
     if clashes:
         raise ValueError(f"Both sides have the columns {sorted(clashes)}; rename them before the join.")
-    if not null_safe:
-        added = (name for name in lookup.columns if name not in keys)
-        return rows.join(lookup, list(keys), "left").select(*rows.columns, *added)
     lookup_keys = {key: f"lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(lookup_key)) for key, lookup_key in lookup_keys.items()]
+    equal = F.equal_null if null_safe else operator.eq
+    matches = [equal(F.col(key), F.col(lookup_key)) for key, lookup_key in lookup_keys.items()]
     return rows.join(lookup.withColumnsRenamed(lookup_keys), matches, "left").drop(*lookup_keys.values())
 
 

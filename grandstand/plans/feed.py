@@ -61,7 +61,7 @@ def entity_records(feed: DataFrame, entity: str, columns: Sequence[str] | None =
 
 def entity_table(feed: DataFrame, entity: str) -> DataFrame:
     """The feed's dated records of an entity, with the columns of the like-named table."""
-    return entity_records(feed, entity).where(F.isnotnull("data_date")).select(*TABLES[entity])
+    return entity_records(feed, entity).where(F.isnotnull("data_date")).drop(*DELIVERY_ORDER)
 
 
 def usable_record(entity: str) -> Column:

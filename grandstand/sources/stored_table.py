@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+import datetime as dt
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.calendar import is_one_of
 from grandstand.sources.markers import exists, read_marker, write_marker
 from grandstand.sources.schemas import ddl
 from grandstand.sources.tables import no_rows
 from grandstand.sources.workspace import materialize
 
 
-def periods_in(rows: DataFrame) -> set[str]:
+def periods_in(rows: DataFrame) -> set[dt.date]:
     """The distinct values of the date column ``period``; the calendar bounds their number."""
-    return {row.period.isoformat() for row in rows.select("period").distinct().collect()}
-
-
-def in_periods(periods: Collection[str]) -> Column:
-    """A filter that prunes a scan to the folders of the given periods."""
-    return F.col("period").cast("string").isin(sorted(periods))
+    return {row.period for row in rows.select("period").distinct().collect()}
 
 
 @dataclass(frozen=True)
@@ -73,9 +70,9 @@ class StoredTable:
             # A new date can move a key out of the period that holds it now.
             touched |= periods_in(stored.join(new, list(self.keys), "left_semi"))
         if touched:
-            combined = combine(stored.where(in_periods(touched)).drop("period"), new)
+            combined = combine(stored.where(is_one_of("period", touched)).drop("period"), new)
             self._write(self._filed(combined), "staged", "static")
-            write_marker(self.spark, f"{self.folder}/pending", " ".join(sorted(touched)))
+            write_marker(self.spark, f"{self.folder}/pending", " ".join(map(str, sorted(touched))))
             self._publish_pending()
 
     def _publish_pending(self) -> None:

@@ -60,7 +60,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet folder at ``path`` with the rows, and return them as read from there."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
 def read_if_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
