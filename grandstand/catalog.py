@@ -43,6 +43,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         flattening.schedule_flatten_resume,
     ),
     "Crawl reports": (
+        crawl_progress.crawl_outcome_counts,
         crawl_progress.crawl_calendar,
         crawl_progress.schedule_crawl_gaps,
         landing.game_fetch_backlog,
@@ -98,6 +99,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         persistence.autocorrelation_by_lag,
     ),
     "Players": (
+        players.player_target_means,
         players.top_three_players_monthly,
         players.top_hundred_players_by_position,
         activity.long_inactive_top_players,
@@ -112,6 +114,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         teams.teams_per_year,
         estimates.approx_team_players,
         teams.team_season_win_ratio,
+        teams.team_monthly_engagement,
         teams.top_teams_per_month,
         teams.team_top_ten_players,
         teams.team_top_ten_contribution,

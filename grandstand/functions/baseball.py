@@ -49,4 +49,6 @@ def counts_for_record() -> Column:
 
 def streak_length(letter: str) -> Column:
     """The number in a streak code such as W3 if the code has the given letter, else null."""
-    return F.regexp_extract("streak_code", rf"\A{letter}([0-9]+)\z", 1).try_cast("double")
+    code = F.col("streak_code")
+    # A failed try_cast costs an exception, so the code is checked first.
+    return F.when(code.rlike(rf"\A{letter}[0-9]+\z"), F.substr(code, F.lit(2)).cast("double"))

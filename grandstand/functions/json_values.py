@@ -57,8 +57,8 @@ def as_integer(value: Column) -> Column:
 
 
 def as_number(value: Column) -> Column:
-    """A VARIANT as DOUBLE if it is a JSON number."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    """A VARIANT as DOUBLE if it is a JSON number; the JSON text of any other value does not cast."""
+    return F.to_json(value).try_cast("double")
 
 
 def as_text(value: Column) -> Column:

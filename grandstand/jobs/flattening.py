@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_object
 from grandstand.jobs.landing import GAMES, SCHEDULES
-from grandstand.operators.joins import enrich
+from grandstand.operators.aggregates import distinct_days, latest_per_key
 from grandstand.plans.game_documents import GAME_LABELS, LINEUPS, flatten_games
-from grandstand.plans.responses import SCHEDULE_REQUEST, current_documents, triage_schedules
+from grandstand.plans.responses import FETCH_ORDER, SCHEDULE_REQUEST, is_saved, triage_schedules
 from grandstand.plans.schedules import FLAT_SCHEDULE_COLUMNS, charted_games, flatten_schedules, game_entries
 from grandstand.sources.dated_folders import (
     blank_csv_day,
@@ -23,7 +23,7 @@ from grandstand.sources.dated_folders import (
     replace_csv_days,
     write_csv_tree,
 )
-from grandstand.sources.tables import read_if_stored, read_json_table, store
+from grandstand.sources.tables import read_if_stored, read_json_table, read_table, spread_for_parsing, store
 from grandstand.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ LAST_GAME_DAY = dt.date(2023, 12, 31)
 
 FLAT_SCHEDULES = "processed_schedules"
 FLAT_GAMES = "processed_games"
-_FINISHED_DOCUMENTS = "league_id bigint, request_date date, fetch_id bigint, run int"
+FINISHED_SCHEDULES = "finished_schedules"
 
 
 def _write_flat(documents: DataFrame, flatten: Callable[[DataFrame], DataFrame], output_dir: str, tree: str) -> None:
@@ -113,55 +113,52 @@ def game_flatten_csv(
 def update_flat_schedules(responses: DataFrame, output_dir: str, start_year: int = FIRST_SCHEDULE_YEAR) -> DataFrame:
     """Rewrite only the days that have a new or replaced document, and return every document's action.
 
-    A document is recorded as finished after its day is written. A run that stops in between leaves it
-    unrecorded, and the next run replaces the whole day.
+    Responses are recorded as finished after their days are written, and only the days with unrecorded ones
+    are parsed. A run that stops in between leaves them unrecorded, so the next run replaces those days.
     """
-    spark = responses.sparkSession
-    record = f"{output_dir}/finished_schedules"
-    finished = read_if_stored(spark, record, _FINISHED_DOCUMENTS)
-    responses = responses.where(F.year("request_date") >= start_year)
-    documents = materialize(_compare_with_finished(responses, finished))
-    changed = F.col("action") != "kept"
-    days = documents.groupBy("request_date").agg(F.bool_or(changed).alias("stale"), F.bool_or("filled").alias("filled"))
-    # At most one row per calendar day.
-    stale_days = days.where("stale").collect()
-    if stale_days:
-        tree = f"{output_dir}/{FLAT_SCHEDULES}"
-        on_stale_day = is_one_of("request_date", [day.request_date for day in stale_days])
-        bodies = gather_by_day(responses.where(on_stale_day), documents.select(*SCHEDULE_REQUEST, "fetch_id"))
-        replace_csv_days(flatten_schedules(bodies.withColumn("document", parse_object(F.col("body")))), tree)
-        for day in stale_days:
-            if not day.filled:
-                blank_csv_day(spark, tree, day.request_date, FLAT_SCHEDULE_COLUMNS)
-        run = F.lit((finished.agg(F.max("run")).first()[0] or 0) + 1).alias("run")
-        documents.where(changed).select(*SCHEDULE_REQUEST, "fetch_id", run).write.parquet(record, mode="append")
+    record = f"{output_dir}/{FINISHED_SCHEDULES}"
+    in_span = F.col("request_date") >= dt.date(start_year, 1, 1)
+    described = _describe(spread_for_parsing(responses))
+    finished = read_if_stored(responses.sparkSession, record, described.schema).where(in_span)
+    new_days = distinct_days(responses.where(in_span).join(finished, "fetch_id", "left_anti"), "request_date")
+    new = materialize(described.where(is_one_of("request_date", new_days)).join(finished, "fetch_id", "left_anti"))
+    documents = materialize(_current_with_action(finished, new))
+    if new_days:
+        _rewrite_changed_days(responses, documents, f"{output_dir}/{FLAT_SCHEDULES}")
+        new.write.parquet(record, mode="append")
     return documents.drop("filled")
 
 
-def _compare_with_finished(responses: DataFrame, finished: DataFrame) -> DataFrame:
-    """The current documents, each with its action and whether it gives any flat rows."""
-    documents = current_documents(
-        triage_schedules(responses),
-        SCHEDULE_REQUEST,
-        F.size(game_entries()).cast("bigint").alias("n_games"),
-        F.size(F.flatten(charted_games("at_bat_index")["at_bats"])).alias("n_at_bats"),
-    )
-    written = finished.groupBy(*SCHEDULE_REQUEST).agg(F.max_by("fetch_id", "run").alias("written_id"))
-    action = F.when(F.isnull("written_id"), "added").when(F.col("written_id") == F.col("fetch_id"), "kept")
-    return enrich(documents, written, SCHEDULE_REQUEST).select(
-        *SCHEDULE_REQUEST,
-        "fetch_id",
-        action.otherwise("replaced").alias("action"),
-        "n_games",
-        (F.col("n_games") + F.col("n_at_bats") > 0).alias("filled"),
-    )
+def _describe(responses: DataFrame) -> DataFrame:
+    """Each response's outcome, its number of games and whether it gives any flat rows."""
+    n_games = F.size(game_entries()).cast("bigint")
+    filled = (n_games > 0) | (F.size(F.flatten(charted_games("at_bat_index")["at_bats"])) > 0)
+    facts = (n_games.alias("n_games"), filled.alias("filled"))
+    return triage_schedules(responses).select(*SCHEDULE_REQUEST, *FETCH_ORDER, "outcome", *facts)
+
+
+def _current_with_action(finished: DataFrame, new: DataFrame) -> DataFrame:
+    both = finished.withColumn("written", F.lit(True)).unionByName(new.withColumn("written", F.lit(False)))
+    current = latest_per_key(both.where(is_saved()), SCHEDULE_REQUEST, FETCH_ORDER, known=F.bool_or("written"))
+    action = F.when(F.col("written"), "kept").when(F.col("known"), "replaced").otherwise("added")
+    return current.select(*SCHEDULE_REQUEST, "fetch_id", action.alias("action"), "n_games", "filled")
+
+
+def _rewrite_changed_days(responses: DataFrame, documents: DataFrame, tree: str) -> None:
+    changed_days = distinct_days(documents.where(F.col("action") != "kept"), "request_date")
+    on_changed_day = is_one_of("request_date", changed_days)
+    wanted = documents.where(on_changed_day & F.col("filled")).select(*SCHEDULE_REQUEST, "fetch_id")
+    bodies = gather_by_day(responses.where(on_changed_day), wanted)
+    replace_csv_days(flatten_schedules(bodies.withColumn("document", parse_object(F.col("body")))), tree)
+    for day in changed_days - distinct_days(wanted, "request_date"):
+        blank_csv_day(responses.sparkSession, tree, day, FLAT_SCHEDULE_COLUMNS)
 
 
 def schedule_flatten_update(
     spark: SparkSession, data_dir: str, output_dir: str, start_year: int = FIRST_SCHEDULE_YEAR
 ) -> DataFrame:
     """Bring the flat schedules up to date with the crawl log, rewriting only the days that changed."""
-    return update_flat_schedules(read_json_table(spark, data_dir, SCHEDULES.log), output_dir, start_year)
+    return update_flat_schedules(read_table(spark, data_dir, SCHEDULES.log), output_dir, start_year)
 
 
 def schedule_flatten_resume(
@@ -172,6 +169,6 @@ def schedule_flatten_resume(
     Returns whether the resumed run kept, replaced or added each document.
     """
     output_dir = output_dir or fresh_folder(spark, "schedule-resume")
-    responses = read_json_table(spark, data_dir, SCHEDULES.log)
+    responses = read_table(spark, data_dir, SCHEDULES.log)
     update_flat_schedules(responses.where(F.col("fetched_at").cast("date") < stopped_on), output_dir)
     return update_flat_schedules(responses, output_dir)

@@ -24,18 +24,21 @@ _UTC_TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?"
 _TEMPORAL_LAYOUTS = {"date": rf"\A{_DATE}\z", "timestamp_ntz": rf"\A{_DATE}{_UTC_TIME}\z"}
 
 
-def _narrowest_type(value: Column) -> Column:
-    """The Spark type that holds a VARIANT without loss; null for a JSON null."""
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+def _text_type(text: Column) -> Column:
+    """Whether text is a date, a timestamp_ntz or just a string."""
     temporal = [
         F.when(text.rlike(layout) & text.try_cast(data_type).isNotNull(), data_type)
         for data_type, layout in _TEMPORAL_LAYOUTS.items()
     ]
+    return F.coalesce(*temporal, F.lit("string"))
+
+
+def _lossless_type(kind: Column) -> Column:
+    """The Spark type that holds all values of a VARIANT kind; null for a JSON null."""
     too_long_integer = kind.rlike(r"\ADECIMAL\((19|[23][0-9]),0\)")
     return (
         F.when(kind.isin("BIGINT", "BOOLEAN", "DOUBLE"), F.lower(kind))
         .when(kind.startswith("DECIMAL") & ~too_long_integer, "double")
-        .when(kind == "STRING", F.coalesce(*temporal, F.lit("string")))
         .when(kind != "VOID", "string")
     )
 
@@ -56,8 +59,10 @@ def _free_column_name(field: str, taken: Collection[str]) -> str:
 def infer_fields(feed: DataFrame) -> dict[str, dict[str, Field]]:
     """Each entity's columns, from one pass over all records. Nested or mixed values are kept as text."""
     values = untyped_records(feed, "variant").select("entity", F.explode("record").alias("field", "value"))
-    typed = values.select("entity", "field", _narrowest_type(F.col("value")).alias("data_type")).distinct()
-    found = typed.groupBy("entity", "field").agg(F.collect_set("data_type")).limit(MAX_FIELDS + 1).collect()
+    text_type = F.when(F.col("kind") == "STRING", _text_type(F.col("value").cast("string"))).alias("text_type")
+    kinds = values.withColumn("kind", F.schema_of_variant("value")).select("entity", "field", "kind", text_type)
+    seen_types = F.collect_set(F.coalesce("text_type", _lossless_type(F.col("kind"))))
+    found = kinds.distinct().groupBy("entity", "field").agg(seen_types).limit(MAX_FIELDS + 1).collect()
     if len(found) > MAX_FIELDS:
         raise ValueError(f"The feed has more than {MAX_FIELDS} field names; feed_field_drift lists them.")
     entities: dict[str, dict[str, Field]] = {entity: {} for entity in cell_entities(feed)}

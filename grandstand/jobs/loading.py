@@ -1,50 +1,54 @@
-"""From CSV deliveries to named, typed tables.
+"""From CSV files to named, typed tables.
 
-Dimensions are kept under ``dimensions`` and named ``dim_<table>``; the feed's entities under ``daily`` and
-named ``daily_<entity>``. An entity can therefore never overwrite a dimension of the same name.
+In the catalog, dimensions are named ``dim_<table>`` and the feed's entities ``daily_<entity>``, so that an
+entity can never replace a dimension of the same name.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.reshape import stack
-from grandstand.plans.feed import delivery_faults, entity_table
+from grandstand.plans.feed import corrected_table, delivery_faults, entity_table
 from grandstand.sources.csv_files import read_csv, write_csv
 from grandstand.sources.parallel import for_each_table
 from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES
-from grandstand.sources.tables import publish_table, read_json_table, read_table, read_tables, store, table_path
+from grandstand.sources.tables import publish_table, read_json_table, read_table, spread_for_parsing, store, table_path
 from grandstand.sources.workspace import fresh_folder, materialize_columns
 
 
 def load_dimensions(
-    spark: SparkSession, csv_dir: str, output_dir: str, names: Iterable[str] = DIMENSION_TABLES
+    spark: SparkSession, csv_dir: str, tables_dir: str, names: Iterable[str] = DIMENSION_TABLES
 ) -> dict[str, DataFrame]:
-    """Load each ``<name>.csv`` of a folder with its declared types, replacing the table of that name."""
-    tables = {name: read_csv(spark, f"{csv_dir}/{name}.csv", TABLES[name]) for name in names}
-    for name, rows in tables.items():
-        publish_table(rows, f"dim_{name}", table_path(f"{output_dir}/dimensions", name))
-    return read_tables(spark, f"{output_dir}/dimensions", tables)
+    """Load each ``<name>.csv`` of a folder, replacing the table of that name.
+
+    Seasons, teams and players have declared types; those of any other dimension are taken from the data.
+    """
+    tables = {}
+    for name in names:
+        rows = read_csv(spark, f"{csv_dir}/{name}.csv", TABLES[name] if name in DIMENSION_TABLES else None)
+        tables[name] = publish_table(rows, f"dim_{name}", table_path(tables_dir, name))
+    return tables
 
 
-def load_feed(spark: SparkSession, csv_dir: str, output_dir: str) -> dict[str, DataFrame]:
+def load_feed(
+    spark: SparkSession, csv_dir: str, tables_dir: str, unnest: Callable[[DataFrame, str], DataFrame] = entity_table
+) -> dict[str, DataFrame]:
     """Split a folder's ``daily_feed.csv`` into one typed table per entity, and quarantine what is faulty.
 
     The CSV is read once and set aside by column, so that each entity scans only its own cells.
     """
     deliveries = read_csv(spark, f"{csv_dir}/daily_feed.csv", TABLES["daily_feed"])
-    # A CSV file with quoted line breaks is read by a single task, however large it is.
-    feed = materialize_columns(deliveries.hint("rebalance"))
-    store(delivery_faults(feed), f"{output_dir}/quarantine")
+    feed = spread_for_parsing(materialize_columns(deliveries))
+    store(delivery_faults(feed), f"{tables_dir}/quarantine")
 
-    def publish(entity: str) -> None:
-        publish_table(entity_table(feed, entity), f"daily_{entity}", table_path(f"{output_dir}/daily", entity))
+    def publish(entity: str) -> DataFrame:
+        return publish_table(unnest(feed, entity), f"daily_{entity}", table_path(tables_dir, entity))
 
-    for_each_table(spark, FEED_ENTITIES, publish)
-    return read_tables(spark, f"{output_dir}/daily", FEED_ENTITIES)
+    return dict(zip(FEED_ENTITIES, for_each_table(spark, FEED_ENTITIES, publish)))
 
 
 def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
@@ -52,8 +56,8 @@ def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
     counted_ids = {"n_players": "player_id", "n_teams": "team_id", "n_games": "game_pk"}
 
     def ids_of(entity: str, rows: DataFrame) -> DataFrame:
-        ids = (name if name in rows.columns else F.lit(None).cast("bigint").alias(name) for name in counted_ids.values())
-        return rows.select(F.lit(entity).alias("entity"), "data_date", *ids)
+        absent = {name: F.lit(None).cast("bigint") for name in counted_ids.values() if name not in rows.columns}
+        return rows.withColumns(absent).select(F.lit(entity).alias("entity"), "data_date", *counted_ids.values())
 
     records = stack(ids_of(entity, rows) for entity, rows in entities.items())
     distinct = (F.count_distinct(column).alias(name) for name, column in counted_ids.items())
@@ -61,16 +65,19 @@ def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def csv_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Load a folder with the season, team, player and feed CSV files, and describe each day loaded."""
+    """Turn the season, team, player and feed CSV files into a data folder that the reports can read.
+
+    A record that was sent again or corrected is loaded once, in its latest version.
+    """
     load_dimensions(spark, data_dir, output_dir)
-    return describe_days(load_feed(spark, data_dir, output_dir))
+    return describe_days(load_feed(spark, data_dir, output_dir, corrected_table))
 
 
 def daily_feed_unnest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feed as CSV, load that into one table per entity, and describe each day loaded."""
     output_dir = output_dir or fresh_folder(spark, "feed-unnest")
     write_csv(read_json_table(spark, data_dir, "daily_feed"), f"{output_dir}/csv/daily_feed.csv")
-    return describe_days(load_feed(spark, f"{output_dir}/csv", output_dir))
+    return describe_days(load_feed(spark, f"{output_dir}/csv", f"{output_dir}/daily"))
 
 
 def dimension_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,7 +85,7 @@ def dimension_csv_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or fresh_folder(spark, "dimensions")
     for name in DIMENSION_TABLES:
         write_csv(read_table(spark, data_dir, name), f"{output_dir}/csv/{name}.csv")
-    return load_dimensions(spark, f"{output_dir}/csv", output_dir)["players"]
+    return load_dimensions(spark, f"{output_dir}/csv", f"{output_dir}/dimensions")["players"]
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

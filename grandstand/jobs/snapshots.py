@@ -1,4 +1,9 @@
-"""Stored snapshots of the wide table: building them, keeping them current and reporting from them."""
+"""Stored snapshots of the wide table: building them, keeping them current and reporting from them.
+
+A snapshot holds each distinct row once, with n_copies. A delivery that was sent a thousand times would
+otherwise fill it with a billion rows per player, one for each combination of engagement, roster and
+standings copies. ``read_snapshot`` spells the copies out again.
+"""
 
 from __future__ import annotations
 
@@ -9,85 +14,102 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_objects
-from grandstand.operators.aggregates import group_by_each
+from grandstand.functions.numeric import or_zero
+from grandstand.operators.aggregates import distinct_days, group_by_each
+from grandstand.operators.copies import count_copies, expand_copies
 from grandstand.operators.joins import enrich
 from grandstand.plans.feed import dated_deliveries, entity_table
-from grandstand.plans.wide_table import engagement_wide_table, widen
+from grandstand.plans.scores import mean_score, scored
+from grandstand.plans.wide_table import counted_wide_table, widen
 from grandstand.sources.schemas import DAILY_TABLES, DIMENSION_TABLES
-from grandstand.sources.tables import read_if_stored, read_json_table, read_tables, store
+from grandstand.sources.tables import (
+    read_if_stored,
+    read_json_table,
+    read_table,
+    read_tables,
+    spread_for_parsing,
+    store,
+)
 from grandstand.sources.workspace import fresh_folder, materialize
 
-# The columns of the wide table by which the report breaks engagement down.
+# The columns of the wide table by which the report breaks engagement down, in families that vary together.
 REPORT_DIMENSIONS = (
-    "data_date",
-    "season_part",
-    "primary_position_name",
-    "roster_team_name",
-    "game_type",
-    "division_rank_team",
-    "league_rank_team",
-    "runs_scored_team",
-    "pitching_game_score",
-    "rbi",
-    "strike_outs",
-    "runs_pitching",
+    ("data_date", "season_part"),
+    ("primary_position_name", "roster_team_name"),
+    ("game_type", "division_rank_team", "league_rank_team", "runs_scored_team"),
+    ("pitching_game_score", "rbi", "strike_outs", "runs_pitching"),
 )
 
+WIDE_SNAPSHOT = "wide_snapshot"
 FEED_SNAPSHOT = "feed_snapshot"
-_LOADED_DELIVERIES = "delivery_id bigint"
+LOADED_DELIVERIES = "loaded_deliveries"
+
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a stored wide table, copies included."""
+    return expand_copies(spark.read.parquet(path))
 
-def breakdowns(wide: DataFrame) -> DataFrame:
-    """Rows and mean engagement for each value of each report dimension, from one scan of the wide table."""
-    groups = group_by_each(wide, REPORT_DIMENSIONS, "dimension", "value", "string")
-    return groups.agg(F.count("*").alias("n_rows"), F.avg("target_avg").alias("target_avg"))
+
+def breakdowns(snapshot: DataFrame) -> DataFrame:
+    """Rows and mean engagement for each value of each report dimension, from one scan of a snapshot.
+
+    The rows are tallied per family first, so that only the tallies are spread over all dimensions as text.
+    """
+    dimensions = [name for family in REPORT_DIMENSIONS for name in family]
+    n_copies, score = F.col("n_copies"), F.col("target_avg")
+    families = snapshot.groupingSets(REPORT_DIMENSIONS, *dimensions).agg(
+        F.sum(n_copies).alias("n_rows"),
+        F.sum(F.when(F.isnotnull(score), n_copies)).alias("n_scores"),
+        F.sum(score * n_copies).alias("score_sum"),
+    )
+    groups = group_by_each(families, dimensions, "dimension", "value", "string")
+    return groups.agg(F.sum("n_rows").alias("n_rows"), mean_score())
 
 
 def engagement_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table as a snapshot, and write a table for each breakdown of its mean engagement."""
     output_dir = output_dir or fresh_folder(spark, "report")
-    snapshot = store(engagement_wide_table(spark, data_dir), f"{output_dir}/wide_snapshot", partition_by="year")
+    snapshot = store(counted_wide_table(spark, data_dir), f"{output_dir}/{WIDE_SNAPSHOT}")
     return store(breakdowns(snapshot), f"{output_dir}/breakdowns", partition_by="dimension")
 
 
 def _widen_feed(feed: DataFrame, data_dir: str) -> DataFrame:
-    """The wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
+    """The counted wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
     dimensions = read_tables(feed.sparkSession, data_dir, DIMENSION_TABLES)
     daily = {entity: entity_table(feed, entity) for entity in DAILY_TABLES}
-    return widen(dimensions | daily).hint("rebalance", "data_date")
+    return widen(scored(count_copies(daily["engagement"])), dimensions | daily).hint("rebalance", "data_date")
 
 
 def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
     """Rebuild the snapshot days that have deliveries not loaded yet, each from all of its deliveries.
 
-    Deliveries are recorded as loaded after their days are written, so a stopped run is simply repeated.
-    Returns every day of the snapshot with its players, its deliveries and whether it was added, rebuilt or
-    kept.
+    Deliveries are recorded as loaded after their days are written, so a stopped run is simply repeated. The
+    cells of other days are not parsed. Returns each day's n_deliveries and action: added, rebuilt or kept.
     """
-    spark = feed.sparkSession
-    snapshot, record = f"{output_dir}/{FEED_SNAPSHOT}", f"{output_dir}/loaded_deliveries"
-    loaded = read_if_stored(spark, record, _LOADED_DELIVERIES).withColumn("loaded", F.lit(True))
-    engaging = (F.array_size(parse_objects("engagement_json", "struct<>")) > 0).alias("engaging")
-    dated = dated_deliveries(feed)
-    deliveries = materialize(enrich(dated.select("delivery_id", "data_date", engaging), loaded, ["delivery_id"]))
-    new = deliveries.where(F.isnull("loaded"))
-    # At most one row per calendar day.
-    touched = [day.data_date for day in new.select("data_date").distinct().collect()]
-    if touched:
-        wide = _widen_feed(dated.where(is_one_of("data_date", touched)), data_dir)
-        writer = wide.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(snapshot, mode="overwrite", partitionBy="data_date")
-        new.select("delivery_id").write.parquet(record, mode="append")
-
-    was_there = F.count_if(F.col("loaded") & F.col("engaging")) > 0
-    action = F.when(~was_there, "added").when(F.bool_or(F.isnull("loaded")), "rebuilt").otherwise("kept")
-    days = deliveries.groupBy("data_date").agg(F.count("*").alias("n_deliveries"), action.alias("action"))
-    stored = read_if_stored(spark, snapshot, "player_id bigint, data_date date")
+    record = f"{output_dir}/{LOADED_DELIVERIES}"
+    loaded = read_if_stored(feed.sparkSession, record, "delivery_id bigint, had_engagement boolean")
+    deliveries = materialize(enrich(dated_deliveries(feed).select("delivery_id", "data_date"), loaded, ["delivery_id"]))
+    is_new = F.isnull("had_engagement")
+    touched_days = distinct_days(deliveries.where(is_new), "data_date")
+    if touched_days:
+        touched = dated_deliveries(spread_for_parsing(feed)).where(is_one_of("data_date", touched_days))
+        writer = _widen_feed(touched, data_dir).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{output_dir}/{FEED_SNAPSHOT}", mode="overwrite", partitionBy="data_date")
+        n_records = or_zero(F.array_size(parse_objects("engagement_json", "struct<>")))
+        noted = touched.select("delivery_id", (n_records > 0).alias("had_engagement"))
+        noted.join(deliveries.where(is_new), "delivery_id", "left_semi").write.parquet(record, mode="append")
+    action = F.when(F.count_if("had_engagement") == 0, "added").when(F.bool_or(is_new), "rebuilt").otherwise("kept")
+    return deliveries.groupBy("data_date").agg(F.count("*").alias("n_deliveries"), action.alias("action"))
+
+
+def _snapshot_days(days: DataFrame, output_dir: str) -> DataFrame:
+    """Those of the days that are in the feed's snapshot, with their number of players."""
+    stored = read_if_stored(days.sparkSession, f"{output_dir}/{FEED_SNAPSHOT}", "player_id bigint, data_date date")
     return stored.groupBy("data_date").agg(F.count_distinct("player_id").alias("n_players")).join(days, "data_date")
 
 
 def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the wide table from the whole feed, store it by day, and return the stored rows."""
+    """Build the wide table from the whole feed, store it by day, and return its distinct rows with n_copies."""
     output_dir = output_dir or fresh_folder(spark, "feed-snapshot")
     wide = _widen_feed(read_json_table(spark, data_dir, "daily_feed"), data_dir)
     return store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date")
@@ -95,7 +117,7 @@ def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
 
 def wide_snapshot_update(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Bring the feed's wide snapshot up to date, rebuilding only the days that new deliveries touch."""
-    return update_snapshot(read_json_table(spark, data_dir, "daily_feed"), data_dir, output_dir)
+    return _snapshot_days(update_snapshot(read_table(spark, data_dir, "daily_feed"), data_dir, output_dir), output_dir)
 
 
 def wide_snapshot_refresh(
@@ -106,6 +128,6 @@ def wide_snapshot_refresh(
     Returns whether the refresh added, rebuilt or kept each day.
     """
     output_dir = output_dir or fresh_folder(spark, "snapshot-refresh")
-    feed = read_json_table(spark, data_dir, "daily_feed")
-    update_snapshot(feed.where(F.col("received_at").cast("date") < stopped_on), data_dir, output_dir)
-    return update_snapshot(feed, data_dir, output_dir)
+    earlier = read_table(spark, data_dir, "daily_feed").where(F.col("received_at").cast("date") < stopped_on)
+    update_snapshot(earlier, data_dir, output_dir)
+    return wide_snapshot_update(spark, data_dir, output_dir)

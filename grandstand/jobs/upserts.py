@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grandstand.operators.aggregates import latest_per_key
 from grandstand.operators.joins import enrich
 from grandstand.plans.feed import DELIVERY_ORDER, entity_records, usable_record
-from grandstand.plans.scores import PLAYER_DAY, player_days
+from grandstand.plans.scores import PLAYER_DAY, counted_days
 from grandstand.sources.schemas import TABLES, TARGETS
 from grandstand.sources.stored_table import StoredTable
 from grandstand.sources.tables import read_json_table, read_table, store
@@ -49,6 +49,17 @@ def _latest_games(stored_and_new: DataFrame) -> DataFrame:
     return latest_per_key(stored_and_new, ["game_pk"], _GAME_VERSION, days=both_days)
 
 
+def _with_action(merged: DataFrame, history: DataFrame) -> DataFrame:
+    """Mark what the feed did to each row. Only delivered rows, and the history of their days, are compared."""
+    delivered = merged.where(F.isnotnull("delivery_id"))
+    first, last = delivered.agg(F.min("data_date"), F.max("data_date")).first()
+    earlier = history.where(F.col("data_date").between(first, last))
+    compared = enrich(delivered, earlier.select(*PLAYER_DAY, F.struct(*TARGETS).alias("before")), PLAYER_DAY)
+    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == F.struct(*TARGETS), "unchanged")
+    untouched = merged.where(F.isnull("delivery_id")).withColumn("action", F.lit("unchanged"))
+    return untouched.unionByName(compared.withColumn("action", action.otherwise("updated")).drop("before"))
+
+
 def engagement_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's engagement records into the stored history.
 
@@ -56,16 +67,12 @@ def engagement_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_dir or fresh_folder(spark, "engagement-upsert")
     table = stored_engagement(spark, output_dir)
-    history = player_days(read_table(spark, data_dir, "engagement")).drop("target_avg")
+    history = counted_days(read_table(spark, data_dir, "engagement")).select(*PLAYER_DAY, *TARGETS)
     new = _latest_targets(_usable_records(spark, data_dir, output_dir, "engagement"))
     if not table.created:
         new = new.unionByName(history.join(new, PLAYER_DAY, "left_anti"), allowMissingColumns=True)
     table.merge(new, _latest_targets)
-
-    before = history.select(*PLAYER_DAY, F.struct(*TARGETS).alias("before"))
-    action = F.when(F.isnull("before"), "inserted").when(F.col("before") == F.struct(*TARGETS), "unchanged")
-    merged = enrich(table.read(), before, PLAYER_DAY)
-    return merged.select(*PLAYER_DAY, *TARGETS, action.otherwise("updated").alias("action"))
+    return _with_action(table.read(), history).select(*PLAYER_DAY, *TARGETS, "action")
 
 
 def games_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

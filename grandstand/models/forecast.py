@@ -21,8 +21,8 @@ from grandstand.functions.numeric import clamp, or_zero, row_mean
 from grandstand.models.baseline import TEST_FROM, overall_levels
 from grandstand.operators.joins import enrich
 from grandstand.operators.sequences import with_rows_since
-from grandstand.plans.box_scores import player_day_stats
-from grandstand.plans.scores import PLAYER_DAY, player_days
+from grandstand.plans.box_scores import day_totals
+from grandstand.plans.scores import PLAYER_DAY, counted_days
 from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.tables import read_table, store
@@ -48,8 +48,8 @@ def _player_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PLAYER_DAY)
         .agg(F.min("team_id").alias("team_id"), F.bool_or(F.col("status_code") == "A").alias("active"))
     )
-    days = player_days(read_table(spark, data_dir, "engagement"))
-    for facts in (listed, player_day_stats(spark, data_dir).select(*PLAYER_DAY, *GAME_STATS)):
+    days = counted_days(read_table(spark, data_dir, "engagement"))
+    for facts in (listed, day_totals(read_table(spark, data_dir, "player_box_scores"), GAME_STATS)):
         days = enrich(days, facts, PLAYER_DAY)
     days = with_calendar(days, read_table(spark, data_dir, "seasons")).withColumn("played", F.isnotnull(GAME_STATS[0]))
     return with_rows_since(days, "player_id", "data_date", "played", "idle_days")

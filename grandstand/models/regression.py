@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.numeric import varies
-from grandstand.plans.box_scores import player_day_stats
-from grandstand.plans.scores import PLAYER_DAY, player_days, pooled, tally
+from grandstand.plans.performance import days_with_stats
+from grandstand.plans.scores import player_days, pooled
 from grandstand.sources.tables import read_table
 
 PERFORMANCE_TERMS = ("runs_scored", "home_runs", "rbi", "strike_outs", "strike_outs_pitching", "runs_pitching")
@@ -43,12 +43,8 @@ def performance_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     equations leave the cluster.
     """
     terms = ["intercept", *PERFORMANCE_TERMS]
-    stat_lines = (
-        tally(read_table(spark, data_dir, "engagement"), *PLAYER_DAY)
-        .join(player_day_stats(spark, data_dir), PLAYER_DAY)
-        .groupBy(F.lit(1).alias("intercept"), *PERFORMANCE_TERMS)
-        .agg(*pooled())
-    )
+    days = days_with_stats(spark, data_dir, PERFORMANCE_TERMS)
+    stat_lines = days.groupBy(F.lit(1).alias("intercept"), *PERFORMANCE_TERMS).agg(*pooled())
     weight = F.col("n_scores").cast("decimal(20, 0)")
     left_sides = [F.array(*(F.sum(weight * F.col(row) * F.col(column)) for column in terms)) for row in terms]
     right_sides = [F.sum(F.col("score_sum") * F.col(row)) for row in terms]

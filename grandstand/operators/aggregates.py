@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from grandstand.operators.copies import count_copies
+
 
 def group_known(rows: DataFrame, *keys: str) -> GroupedData:
     """Group the rows in which every key is known; null is not a group."""
@@ -38,8 +41,12 @@ def nulls_last(*columns: Column | str) -> Column:
     return F.struct(*(part for column in columns for part in (F.isnull(column), column)))
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> set[dt.date]:
+    """The dates that occur in a column, for pruning files and folders. The calendar bounds their number."""
+    return {row[0] for row in rows.select(day).dropna().distinct().collect()}
+
+
 def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that have several rows, with the number of rows and of distinct versions among them."""
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies"))
-    counted = versions.groupBy(*keys).agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions"))
-    return counted.where(F.col("n_rows") > 1)
+    versions = count_copies(rows).groupBy(*keys)
+    return versions.agg(F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_versions")).where("n_rows > 1")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,25 +21,30 @@ PITCHING_MEASURES = {
 DAY_STATS = (*BATTING_STATS, *PITCHING_STATS, *PITCHING_MEASURES)
 
 
-def with_pitching_measures(box_scores: DataFrame) -> DataFrame:
-    """Add fractional innings, the pitching game score and the no-hitter flag to game lines."""
-    return box_scores.withColumns({name: measure() for name, measure in PITCHING_MEASURES.items()})
+def day_totals(box_scores: DataFrame, stats: Sequence[str] = DAY_STATS) -> DataFrame:
+    """Sum the named statistics per player and day. One without values is 0, so batters allow 0 runs."""
+    values = {stat: PITCHING_MEASURES[stat]() if stat in PITCHING_MEASURES else stat for stat in stats}
+    return box_scores.groupBy(*PLAYER_DAY).agg(*(sum_or_zero(value).alias(stat) for stat, value in values.items()))
 
 
-def stats_per_day(box_scores: DataFrame) -> DataFrame:
-    """Sum game lines per player and day. A statistic without values is 0, so batters allow 0 runs."""
-    return (
-        with_pitching_measures(box_scores)
-        .groupBy(*PLAYER_DAY)
-        .agg(
-            F.count_distinct("game_pk").alias("num_games"),
-            F.count_distinct("team_id").alias("num_teams"),
-            F.min("team_id").alias("game_team_id"),
-            *(sum_or_zero(stat).alias(stat) for stat in DAY_STATS),
-        )
+def appearances(box_scores: DataFrame) -> DataFrame:
+    """A player's number of games and of teams per day, and the game team: the smallest id if several."""
+    return box_scores.groupBy(*PLAYER_DAY).agg(
+        F.count_distinct("game_pk").alias("num_games"),
+        F.count_distinct("team_id").alias("num_teams"),
+        F.min("team_id").alias("game_team_id"),
     )
 
 
+def stats_per_day(box_scores: DataFrame) -> DataFrame:
+    """Each player's appearances and all summed statistics per day.
+
+    In a single aggregate, the two distinct counts would send all thirty sums through two shuffles, three
+    times each.
+    """
+    return appearances(box_scores).join(day_totals(box_scores), PLAYER_DAY)
+
+
 def game_days(box_scores: DataFrame) -> DataFrame:
     """The days on which a player played for a known team, with that team: the smallest id if several."""
     return box_scores.where(F.isnotnull("team_id")).groupBy(*PLAYER_DAY).agg(F.min("team_id").alias("game_team_id"))
@@ -45,8 +52,9 @@ def game_days(box_scores: DataFrame) -> DataFrame:
 
 def player_game_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fractional innings, pitching game score and no-hitter flag of every game line, batters included."""
-    lines = with_pitching_measures(read_table(spark, data_dir, "player_box_scores"))
-    return lines.select("data_date", "game_pk", "player_id", F.col("team_id").alias("game_team_id"), *PITCHING_MEASURES)
+    measures = (measure().alias(name) for name, measure in PITCHING_MEASURES.items())
+    lines = read_table(spark, data_dir, "player_box_scores")
+    return lines.select("data_date", "game_pk", "player_id", F.col("team_id").alias("game_team_id"), *measures)
 
 
 def player_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from grandstand.functions.calendar import each_day
 from grandstand.functions.numeric import or_zero
 from grandstand.operators.joins import enrich
+from grandstand.operators.reshape import stack
 from grandstand.plans.responses import (
     FETCH_ORDER,
     GAME_REQUEST,
@@ -45,6 +46,16 @@ def unfetched_games(schedule_responses: DataFrame, game_responses: DataFrame) ->
     )
 
 
+def crawl_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the responses of both crawls turned out, by outcome and HTTP status."""
+    triages = {"schedule_responses": triage_schedules, "game_responses": triage_games}
+    responses = stack(
+        triage(read_json_table(spark, data_dir, log)).select(F.lit(log).alias("log"), "outcome", "status_code")
+        for log, triage in triages.items()
+    )
+    return responses.groupBy("log", "outcome", "status_code").agg(F.count("*").alias("n_responses"))
+
+
 def _last_requested_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "schedule_responses").agg(F.max("request_date").alias("last_day"))
 

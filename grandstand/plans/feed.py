@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import compact_date
 from grandstand.functions.json_values import Field, parse_objects, parse_records, record_columns, using
+from grandstand.operators.aggregates import latest_per_key
 from grandstand.sources.schemas import FEED_ENTITIES, TABLES
 from grandstand.sources.tables import read_json_table
 from grandstand.sources.workspace import materialize
@@ -28,6 +29,16 @@ RECORD_KEYS = {
     "events": "game_pk",
 }
 
+# The ids that, together with data_date, say what a record is about. Awards and events are never corrected.
+RECORD_SUBJECTS = {
+    "engagement": ("player_id",),
+    "games": ("game_pk",),
+    "rosters": ("player_id", "team_id"),
+    "player_box_scores": ("game_pk", "player_id"),
+    "team_box_scores": ("game_pk", "team_id"),
+    "standings": ("team_id",),
+}
+
 
 def _field_name(column: str) -> str:
     first, *rest = column.split("_")
@@ -69,6 +80,14 @@ def usable_record(entity: str) -> Column:
     return F.isnotnull("data_date") & F.isnotnull(RECORD_KEYS[entity])
 
 
+def corrected_table(feed: DataFrame, entity: str) -> DataFrame:
+    """Like ``entity_table``, but with only the usable records and only the feed's last word on each subject."""
+    records = entity_records(feed, entity).where(usable_record(entity))
+    if entity in RECORD_SUBJECTS:
+        records = latest_per_key(records, ["data_date", *RECORD_SUBJECTS[entity]], DELIVERY_ORDER)
+    return records.select(*TABLES[entity])
+
+
 def delivery_faults(feed: DataFrame, entities: Sequence[str] = FEED_ENTITIES) -> DataFrame:
     """One row (delivery_id, column_name, reason, n_bad, raw_value) per faulty column of a delivery.
 

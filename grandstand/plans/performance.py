@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import group_by_each
-from grandstand.plans.box_scores import game_days, player_day_stats
+from grandstand.plans.box_scores import day_totals, game_days
 from grandstand.plans.scores import PLAYER_DAY, mean_score, pooled, repeated, tally
 from grandstand.plans.team_results import GAME_TEAM_DAY, as_game_team, standings_features, team_day_results
 from grandstand.sources.tables import read_table
 
 
-def _days_with_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A tally per player-day that has a game line, with the day's statistics."""
+def days_with_stats(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
+    """A tally per player-day that has a game line, with the day's sums of the named statistics."""
     days = tally(read_table(spark, data_dir, "engagement"), *PLAYER_DAY)
-    return days.join(player_day_stats(spark, data_dir), PLAYER_DAY)
+    return days.join(day_totals(read_table(spark, data_dir, "player_box_scores"), stats), PLAYER_DAY)
 
 
 def _team_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +37,20 @@ def _measured_days() -> Column:
 
 def pitching_score_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean engagement by the day's pitching game score. Players who did not pitch fall under 0."""
-    groups = _days_with_stats(spark, data_dir).groupBy("pitching_game_score")
+    groups = days_with_stats(spark, data_dir, ["pitching_game_score"]).groupBy("pitching_game_score")
     return groups.agg(mean_score(), F.sum("n_rows").alias("n_days"))
 
 
 def runs_home_runs_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean engagement by a player's runs and home runs of the day; n_days counts rows with a target1."""
-    return _days_with_stats(spark, data_dir).groupBy("runs_scored", "home_runs").agg(mean_score(), _measured_days())
+    stats = ("runs_scored", "home_runs")
+    return days_with_stats(spark, data_dir, stats).groupBy(*stats).agg(mean_score(), _measured_days())
 
 
 def box_stat_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean engagement by runs batted in, by strike-outs and by runs allowed; n_days counts rows with a target1."""
     stats = ("rbi", "strike_outs", "runs_pitching")
-    groups = group_by_each(_days_with_stats(spark, data_dir), stats, "stat", "value", "bigint")
+    groups = group_by_each(days_with_stats(spark, data_dir, stats), stats, "stat", "value", "bigint")
     return groups.agg(mean_score(), _measured_days())
 
 

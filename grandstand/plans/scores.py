@@ -23,10 +23,15 @@ def scored(engagement: DataFrame) -> DataFrame:
     return cleaned.withColumn("target_avg", row_mean(TARGETS))
 
 
+def counted_days(engagement: DataFrame) -> DataFrame:
+    """The targets, n_copies and score of each player and day. Rows with the same player and day are copies."""
+    targets = (F.max(target).alias(target) for target in TARGETS)
+    return scored(engagement.groupBy(*PLAYER_DAY).agg(*targets, F.count("*").alias("n_copies")))
+
+
 def player_days(engagement: DataFrame) -> DataFrame:
-    """The targets and score of each player and day. Rows with the same player and day are copies."""
-    values = (F.max(name).alias(name) for name in (*TARGETS, "target_avg"))
-    return scored(engagement).groupBy(*PLAYER_DAY).agg(*values)
+    """The score of each player and day; copies count once."""
+    return scored(engagement).groupBy(*PLAYER_DAY).agg(F.max("target_avg").alias("target_avg"))
 
 
 def target_means(engagement: DataFrame, *keys: Column | str) -> DataFrame:

@@ -72,10 +72,15 @@ def team_season_win_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def team_monthly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team's listed player-days and mean engagement per month."""
+    months = _team_tallies(spark, data_dir, month_start("data_date")).groupBy("month_start", "team_name")
+    return months.agg(F.sum("n_rows").alias("n_rows"), mean_score())
+
+
 def top_teams_per_month(spark: SparkSession, data_dir: str, count: int = LEADERS) -> DataFrame:
     """The teams with the highest mean engagement in every month."""
-    tallies = _team_tallies(spark, data_dir, month_start("data_date"))
-    means = tallies.groupBy("month_start", "team_name").agg(mean_score())
+    means = team_monthly_engagement(spark, data_dir)
     label = F.concat_ws("_", F.month("month_start"), F.year("month_start"))
     leaders = top_per_group(means, ["month_start"], "target_avg", "team_name", count)
     return leaders.select("month_start", label.alias("month_yr"), "rank", "team_name", "target_avg")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,17 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import is_one_of
+from grandstand.operators.aggregates import distinct_days
 from grandstand.sources.markers import exists, read_marker, write_marker
 from grandstand.sources.schemas import ddl
 from grandstand.sources.tables import no_rows
 from grandstand.sources.workspace import materialize
 
 
-def periods_in(rows: DataFrame) -> set[dt.date]:
-    """The distinct values of the date column ``period``; the calendar bounds their number."""
-    return {row.period for row in rows.select("period").distinct().collect()}
-
-
 @dataclass(frozen=True)
 class StoredTable:
     """One row per key under ``<folder>/rows``, in a subfolder per month or year of the column ``dated_by``.
@@ -65,10 +60,10 @@ class StoredTable:
         self._publish_pending()
         new = materialize(rows.select(*self.columns))
         stored = self._scan("rows")
-        touched = periods_in(new.select(self._period_start()))
+        touched = distinct_days(new, self._period_start())
         if self.dated_by not in self.keys:
             # A new date can move a key out of the period that holds it now.
-            touched |= periods_in(stored.join(new, list(self.keys), "left_semi"))
+            touched |= distinct_days(stored.join(new, list(self.keys), "left_semi"), "period")
         if touched:
             combined = combine(stored.where(is_one_of("period", touched)).drop("period"), new)
             self._write(self._filed(combined), "staged", "static")

@@ -76,9 +76,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def publish_table(rows: DataFrame, name: str, path: str) -> None:
-    """Replace the catalog table ``name`` with the rows, stored as Parquet under ``path``."""
+def publish_table(rows: DataFrame, name: str, path: str) -> DataFrame:
+    """Replace the catalog table ``name`` with the rows, stored as Parquet under ``path``, and read them back."""
     rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    return rows.sparkSession.table(name)
 
 
 def publish_to_database(

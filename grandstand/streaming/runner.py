@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import is_one_of
-from grandstand.sources.stored_table import periods_in
+from grandstand.operators.aggregates import distinct_days
 from grandstand.sources.tables import store
 
 
@@ -56,4 +56,4 @@ def log_and_recall(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     filed = rows.withColumn("period", F.trunc("data_date", "month"))
     batch = store(filed.hint("rebalance", "period"), f"{folder}/log/batch_id={batch_id}", partition_by="period")
     logged = rows.sparkSession.read.schema(filed.schema).parquet(f"{folder}/log")
-    return logged.where(is_one_of("period", periods_in(batch))).select(*rows.columns)
+    return logged.where(is_one_of("period", distinct_days(batch, "period"))).select(*rows.columns)
