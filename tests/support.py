@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Container, Iterable, Mapping
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from grandstand.sources.schemas import DAILY_TABLES, DIMENSION_TABLES, TABLES
@@ -28,6 +32,9 @@ _ARROW_TYPES = {
 }
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "BIGINT[]": "array<bigint>", "TIMESTAMP": "timestamp_ntz"}
 
+day = dt.date.fromisoformat
+moment = dt.datetime.fromisoformat
+
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at a scale such as sf0.01."""
@@ -68,14 +75,19 @@ def query(data_dir: str, sql: str) -> list[tuple]:
     return connect(data_dir).execute(sql).fetchall()
 
 
+def frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """A DuckDB query over a data folder as a pandas table, for brute-force versions of the models."""
+    return connect(data_dir).execute(sql).df()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in an order that depends only on their values."""
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is None, value if isinstance(value, int) else 0, repr(value)) for value in row if type(value) is not float]
-    return exact, [round(value, 6) for value in row if type(value) is float]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
+    return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
 def _same(actual: object, expected: object) -> bool:
@@ -105,3 +117,19 @@ def assert_matches_statement(result: DataFrame, name: str, data_dir: str) -> Non
 def files_under(folder: Path | str, pattern: str = "part-*") -> dict[str, int]:
     """The data files below a folder with their modification times, to see what a run has rewritten."""
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in Path(folder).rglob(pattern)}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_at(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, calls: Container[int] = (1,)) -> None:
+    """Make the given calls of a function, counted from 1, end in ``Stopped`` before it does anything."""
+    original, numbers = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(numbers) in calls:
+            raise Stopped(name)
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
