@@ -18,8 +18,8 @@ from grandstand.jobs.flattening import (
     write_flat_schedules,
 )
 from grandstand.jobs.landing import GAMES, SCHEDULES, publish_index, read_index
-from grandstand.operators.joins import enrich
-from grandstand.plans.responses import GAME_REQUEST, is_saved
+from grandstand.operators.reshape import stack
+from grandstand.plans.responses import GAME_REQUEST, SCHEDULE_REQUEST, is_saved
 from grandstand.sources.markers import read_marker, write_marker
 from grandstand.sources.tables import read_json_table, read_table
 from grandstand.sources.workspace import fresh_folder
@@ -49,27 +49,24 @@ def _run_stage(spark: SparkSession, marker: str, inputs: str, stage: Callable[[]
 
 def land_indexed_games(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Land the documents of the games that the published index lists."""
-    listed = read_index(spark, output_dir).select(*GAME_REQUEST)
-    responses = read_json_table(spark, data_dir, GAMES.log).join(listed, GAME_REQUEST, "left_semi")
-    GAMES.land(responses, output_dir)
+    listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
+    GAMES.land(read_json_table(spark, data_dir, GAMES.log), output_dir, only=listed)
 
 
 def account_for_days(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per requested day, how many requests, documents and games reached each stage of a finished run."""
     schedules = SCHEDULES.read_outcomes(spark, output_dir)
+    listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
+    saved = GAMES.read_outcomes(spark, output_dir).where(is_saved()).select(*GAME_REQUEST).distinct()
     stages = {
-        "n_requests": (schedules, "league_id"),
-        "n_documents": (schedules.where(is_saved()), "league_id"),
-        "n_listed": (read_index(spark, output_dir), "game_pk"),
-        "n_landed": (GAMES.read_outcomes(spark, output_dir).where(is_saved()), "game_pk"),
-        "n_flattened": (read_flat_games(spark, output_dir), "game_pk"),
+        "n_requests": schedules.select(*SCHEDULE_REQUEST).distinct(),
+        "n_documents": schedules.where(is_saved()).select(*SCHEDULE_REQUEST).distinct(),
+        "n_listed": listed,
+        "n_landed": listed.join(saved, GAME_REQUEST),
+        "n_flattened": read_flat_games(spark, output_dir),
     }
-    days, *later = (
-        rows.groupBy("request_date").agg(F.count_distinct(key).alias(name)) for name, (rows, key) in stages.items()
-    )
-    for counts in later:
-        days = enrich(days, counts, ["request_date"])
-    return days.fillna(0)
+    reached = stack(rows.select("request_date", F.lit(name).alias("stage")) for name, rows in stages.items())
+    return reached.groupBy("request_date").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
 
 
 def crawl_to_clean_run(

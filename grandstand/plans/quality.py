@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from grandstand.operators.joins import allow_skew_split, enrich
 from grandstand.operators.reshape import stack
 from grandstand.plans.scores import PLAYER_DAY
 from grandstand.plans.seasons import with_calendar
-from grandstand.sources.schemas import DAILY_TABLES, DIMENSION_TABLES
+from grandstand.sources.schemas import DIMENSION_TABLES
 from grandstand.sources.tables import read_table, read_tables
 
 # The ids that, together with data_date, should identify a row of each daily table.
@@ -23,6 +25,7 @@ EXPECTED_IDS = {
     "team_box_scores": ("game_pk", "team_id"),
     "player_box_scores": ("game_pk", "player_id"),
 }
+COVERED_TABLES = (*DIMENSION_TABLES, "engagement", "rosters", "player_box_scores", "standings")
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +42,11 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wide_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the number of player-days for which each enrichment of the wide table finds nothing."""
-    tables = read_tables(spark, data_dir, DIMENSION_TABLES + DAILY_TABLES)
+def _player_day_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each distinct player-day with what the calendar, rosters, box scores and standings have for it."""
     team_day = ["data_date", "team_id"]
-    known = tables["players"].select("player_id", F.lit(True).alias("is_known"))
     listed = (
-        enrich(tables["rosters"], tables["teams"], ["team_id"])
+        enrich(tables["rosters"].select(*PLAYER_DAY, "team_id").distinct(), tables["teams"], ["team_id"])
         .groupBy(*PLAYER_DAY)
         .agg(F.bool_or(F.isnotnull("team_name")).alias("has_team_name"))
     )
@@ -55,19 +56,26 @@ def wide_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PLAYER_DAY)
         .agg(F.count("*").alias("n_lines"), F.min("team_id").alias("team_id"))
     )
-    days = enrich(tables["engagement"], known, ["player_id"]).groupBy(*PLAYER_DAY).agg(F.max("is_known").alias("known"))
+    days = tables["engagement"].select(*PLAYER_DAY).distinct()
     for facts in (listed, enrich(played, allow_skew_split(placed), team_day)):
         days = enrich(days, facts, PLAYER_DAY)
+    return with_calendar(days, tables["seasons"])
+
+
+def wide_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, the number of player-days for which each enrichment of the wide table finds nothing."""
+    tables = read_tables(spark, data_dir, COVERED_TABLES)
+    known = tables["players"].select("player_id", F.lit(True).alias("is_known"))
     gaps = {
         "n_no_season": F.isnull("in_season"),
-        "n_no_player": F.isnull("known"),
+        "n_no_player": F.isnull("is_known"),
         "n_no_roster": F.isnull("has_team_name"),
         "n_no_team_name": ~F.col("has_team_name"),
         "n_no_box_score": F.isnull("n_lines"),
         "n_no_standing": F.isnotnull("team_id") & F.isnull("n_standings"),
     }
     return (
-        with_calendar(days, tables["seasons"])
+        enrich(_player_day_matches(tables), known, ["player_id"])
         .groupBy(month_start("data_date"))
         .agg(F.count("*").alias("n_days"), *(F.count_if(gap).alias(name) for name, gap in gaps.items()))
     )

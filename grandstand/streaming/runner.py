@@ -52,8 +52,11 @@ def set_aside(rows: DataFrame, folder: str, batch_id: int) -> None:
 
 
 def log_and_recall(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Add a batch to the log, and return all logged rows of the months in which it has a data_date."""
+    """Add a batch to the log, and return all logged rows of the months in which it has a data_date.
+
+    The rows are written by the tasks that hold them, one file per month, without a shuffle.
+    """
     filed = rows.withColumn("period", F.trunc("data_date", "month"))
-    batch = store(filed.hint("rebalance", "period"), f"{folder}/log/batch_id={batch_id}", partition_by="period")
+    batch = store(filed, f"{folder}/log/batch_id={batch_id}", partition_by="period")
     logged = rows.sparkSession.read.schema(filed.schema).parquet(f"{folder}/log")
     return logged.where(is_one_of("period", distinct_days(batch, "period"))).select(*rows.columns)

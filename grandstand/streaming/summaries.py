@@ -54,7 +54,8 @@ def stream_team_engagement(
         first, last = batch.agg(F.min("data_date"), F.max("data_date")).first()
         rosters = read_table(spark, data_dir, "rosters").where(F.col("data_date").between(first, last))
         listed = player_days(batch).join(listings(rosters), PLAYER_DAY).select(*PLAYER_DAY, "team_id", "target_avg")
-        months = log_and_recall(listed, folder, batch_id).distinct().groupBy("team_id", month_start("data_date"))
+        by_month = listed.select("*", month_start("data_date")).hint("rebalance", "month_start")
+        months = log_and_recall(by_month, folder, batch_id).distinct().groupBy("team_id", "month_start")
         table.upsert(months.agg(F.count("*").alias("n_rows"), F.avg("target_avg").alias("target_avg")))
 
     run_stream(stream_table(spark, data_dir, "engagement", pace.files_per_batch), folder, pace, apply)

@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
         "spark.eventLog.excludedPatterns": ",".join(f"org.apache.spark.sql.execution.ui.{name}" for name in PLAN_EVENTS),
+        # Compressed, a small pile of copies would look like no data at all to the skew handling.
+        "spark.shuffle.compress": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
