@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.catalog import COMMANDS, SECTIONS, Command
@@ -26,6 +26,10 @@ def _setting(text: str) -> tuple[str, str]:
     return name.strip(), value.strip()
 
 
+def _settings(text: str) -> dict[str, str]:
+    return dict(map(_setting, text.split(",")))
+
+
 def _properties_file(path: str) -> dict[str, str]:
     try:
         lines = Path(path).read_text(encoding="utf-8").splitlines()
@@ -48,6 +52,7 @@ OPTIONS = {
     "max_lag": (int, "the greatest lag"),
     "min_cases": (int, "the fewest days that a player must have to be fitted"),
     "min_idle_days": (int, "the days without a game from which a player counts as long inactive"),
+    "rename": (_settings, "header names to read as other columns, such as date=feed_date,id=team_id"),
     "start_year": (int, "the first year of schedules to flatten"),
     "stopped_on": (dt.date.fromisoformat, "the first run sees only what arrived before this day"),
     "test_from": (dt.date.fromisoformat, "learn from the days before this one and test on the rest"),
@@ -77,6 +82,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
         read, meaning = OPTIONS[name]
         flag = "--" + name.replace("_", "-")
         parser.add_argument(flag, type=read, default=parameters[name].default, help=f"{meaning} (default: %(default)s)")
+    parser.add_argument("--sort", nargs="+", metavar="COLUMN", help="the order of the result; name:desc for descending")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="the rows of the result to print")
     parser.add_argument("--master", help="the Spark master, when not run through spark-submit")
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as name=value")
@@ -96,6 +102,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sort_key(text: str) -> Column:
+    return F.desc_nulls_last(text.removesuffix(":desc")) if text.endswith(":desc") else F.asc_nulls_last(text)
+
+
 def _write_report(report: DataFrame, path: str, file_format: str) -> None:
     if file_format == "parquet":
         store(report, path)
@@ -115,6 +125,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if is_job:
         options["output_dir"] = arguments.output
     result = command(spark, arguments.input, **options)
+    if arguments.sort:
+        result = result.orderBy(*map(_sort_key, arguments.sort))
     if arguments.output and not is_job:
         _write_report(result, f"{arguments.output}/{arguments.command}.{arguments.format}", arguments.format)
     elif arguments.show:

@@ -29,10 +29,10 @@ def using(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _whole_value(text: Column | str, parse_list: Callable[[Column], Column]) -> Column:
-    # Spark's parsers stop after the first value and ignore the rest of the text. As the first of two
-    # list elements, the text has to be exactly one value.
+    # Spark's parsers stop after the first value and ignore the rest of the text. As the first of two list
+    # elements, the text has to be exactly one value for the parser to find the empty list in second place.
     pair = parse_list(F.concat(F.lit("["), text, F.lit(",[]]")))
-    return using(pair, lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))
+    return using(pair, lambda parsed: F.when(F.slice(parsed, 2, 2).cast("string") == "[[]]", parsed[0]))
 
 
 def parse_object(text: Column) -> Column:

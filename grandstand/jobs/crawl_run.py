@@ -21,7 +21,7 @@ from grandstand.jobs.landing import GAMES, SCHEDULES, publish_index, read_index
 from grandstand.operators.reshape import stack
 from grandstand.plans.responses import GAME_REQUEST, SCHEDULE_REQUEST, is_saved
 from grandstand.sources.markers import read_marker, write_marker
-from grandstand.sources.tables import read_json_table, read_table
+from grandstand.sources.tables import read_table
 from grandstand.sources.workspace import fresh_folder
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def _run_stage(spark: SparkSession, marker: str, inputs: str, stage: Callable[[]
 def land_indexed_games(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Land the documents of the games that the published index lists."""
     listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
-    GAMES.land(read_json_table(spark, data_dir, GAMES.log), output_dir, only=listed)
+    GAMES.land(spark, data_dir, output_dir, only=listed)
 
 
 def account_for_days(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def crawl_to_clean_run(
     logs = (_fingerprint(read_table(spark, data_dir, crawl.log)) for crawl in (SCHEDULES, GAMES))
     inputs = " ".join(map(str, (*logs, start_year, first_day, last_day)))
     stages = {
-        "land_schedules": lambda: SCHEDULES.land(read_json_table(spark, data_dir, SCHEDULES.log), output_dir),
+        "land_schedules": lambda: SCHEDULES.land(spark, data_dir, output_dir),
         "publish_index": lambda: publish_index(spark, output_dir),
         "land_games": lambda: land_indexed_games(spark, data_dir, output_dir),
         "flatten_schedules": lambda: write_flat_schedules(spark, output_dir, output_dir, start_year),

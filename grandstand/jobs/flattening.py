@@ -91,7 +91,7 @@ def schedule_flatten_csv(
 ) -> DataFrame:
     """Land the schedule documents and flatten them to CSV, one row per game and at-bat."""
     output_dir = output_dir or fresh_folder(spark, "schedule-flatten")
-    SCHEDULES.land(read_json_table(spark, data_dir, SCHEDULES.log), output_dir)
+    SCHEDULES.land(spark, data_dir, output_dir)
     write_flat_schedules(spark, output_dir, output_dir, start_year)
     return read_flat_schedules(spark, output_dir)
 
@@ -105,7 +105,7 @@ def game_flatten_csv(
 ) -> DataFrame:
     """Land the game documents and flatten them to CSV, one row per game without its bulky sections."""
     output_dir = output_dir or fresh_folder(spark, "game-flatten")
-    GAMES.land(read_json_table(spark, data_dir, GAMES.log), output_dir)
+    GAMES.land(spark, data_dir, output_dir)
     write_flat_games(spark, output_dir, output_dir, first_day, last_day)
     return read_flat_games(spark, output_dir)
 

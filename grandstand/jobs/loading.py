@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grandstand.operators.reshape import stack
 from grandstand.plans.feed import corrected_table, delivery_faults, entity_table
-from grandstand.sources.csv_files import read_csv, write_csv
+from grandstand.sources.csv_files import read_csv, read_csv_by_name, write_csv
 from grandstand.sources.parallel import for_each_table
 from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES
 from grandstand.sources.tables import publish_table, read_json_table, read_table, spread_for_parsing, store, table_path
@@ -21,34 +21,46 @@ from grandstand.sources.workspace import fresh_folder, materialize_columns
 
 
 def load_dimensions(
-    spark: SparkSession, csv_dir: str, tables_dir: str, names: Iterable[str] = DIMENSION_TABLES
+    spark: SparkSession,
+    csv_dir: str,
+    tables_dir: str,
+    names: Iterable[str] = DIMENSION_TABLES,
+    rename: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Load each ``<name>.csv`` of a folder, replacing the table of that name.
 
-    Seasons, teams and players have declared types; those of any other dimension are taken from the data.
+    Seasons, teams and players have declared columns; those of any other dimension are taken from the data.
     """
-    tables = {}
-    for name in names:
-        rows = read_csv(spark, f"{csv_dir}/{name}.csv", TABLES[name] if name in DIMENSION_TABLES else None)
-        tables[name] = publish_table(rows, f"dim_{name}", table_path(tables_dir, name))
-    return tables
 
+    def read(name: str) -> DataFrame:
+        if name not in DIMENSION_TABLES:
+            return read_csv(spark, f"{csv_dir}/{name}.csv")
+        key, *_ = TABLES[name]
+        return read_csv_by_name(spark, f"{csv_dir}/{name}.csv", TABLES[name], key, rename)
 
-def load_feed(
-    spark: SparkSession, csv_dir: str, tables_dir: str, unnest: Callable[[DataFrame, str], DataFrame] = entity_table
-) -> dict[str, DataFrame]:
-    """Split a folder's ``daily_feed.csv`` into one typed table per entity, and quarantine what is faulty.
+    return {name: publish_table(read(name), f"dim_{name}", table_path(tables_dir, name)) for name in names}
+
+
+def read_feed_csv(spark: SparkSession, csv_dir: str, rename: Mapping[str, str] | None = None) -> DataFrame:
+    """A folder's ``daily_feed.csv``, read once and set aside by column so that an entity scans only its cells.
 
-    The CSV is read once and set aside by column, so that each entity scans only its own cells.
+    A plain day table, with just the date and the cells, gets a delivery id for each of its rows.
     """
-    deliveries = read_csv(spark, f"{csv_dir}/daily_feed.csv", TABLES["daily_feed"])
-    feed = spread_for_parsing(materialize_columns(deliveries))
+    deliveries = read_csv_by_name(spark, f"{csv_dir}/daily_feed.csv", TABLES["daily_feed"], "feed_date", rename)
+    identified = deliveries.withColumn("delivery_id", F.coalesce("delivery_id", F.monotonically_increasing_id()))
+    return materialize_columns(spread_for_parsing(identified))
+
+
+def load_feed(
+    feed: DataFrame, tables_dir: str, unnest: Callable[[DataFrame, str], DataFrame] = entity_table
+) -> dict[str, DataFrame]:
+    """Split the feed into one typed table per entity, replacing those tables, and quarantine what is faulty."""
     store(delivery_faults(feed), f"{tables_dir}/quarantine")
 
     def publish(entity: str) -> DataFrame:
         return publish_table(unnest(feed, entity), f"daily_{entity}", table_path(tables_dir, entity))
 
-    return dict(zip(FEED_ENTITIES, for_each_table(spark, FEED_ENTITIES, publish)))
+    return dict(zip(FEED_ENTITIES, for_each_table(feed.sparkSession, FEED_ENTITIES, publish)))
 
 
 def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,20 +76,20 @@ def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
     return records.groupBy("entity", "data_date").agg(F.count("*").alias("n_records"), *distinct)
 
 
-def csv_load(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def csv_load(spark: SparkSession, data_dir: str, output_dir: str, rename: Mapping[str, str] | None = None) -> DataFrame:
     """Turn the season, team, player and feed CSV files into a data folder that the reports can read.
 
     A record that was sent again or corrected is loaded once, in its latest version.
     """
-    load_dimensions(spark, data_dir, output_dir)
-    return describe_days(load_feed(spark, data_dir, output_dir, corrected_table))
+    load_dimensions(spark, data_dir, output_dir, rename=rename)
+    return describe_days(load_feed(read_feed_csv(spark, data_dir, rename), output_dir, corrected_table))
 
 
 def daily_feed_unnest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the feed as CSV, load that into one table per entity, and describe each day loaded."""
     output_dir = output_dir or fresh_folder(spark, "feed-unnest")
     write_csv(read_json_table(spark, data_dir, "daily_feed"), f"{output_dir}/csv/daily_feed.csv")
-    return describe_days(load_feed(spark, f"{output_dir}/csv", f"{output_dir}/daily"))
+    return describe_days(load_feed(read_feed_csv(spark, f"{output_dir}/csv"), f"{output_dir}/daily"))
 
 
 def dimension_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

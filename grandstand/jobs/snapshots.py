@@ -1,8 +1,6 @@
 """Stored snapshots of the wide table: building them, keeping them current and reporting from them.
 
-A snapshot holds each distinct row once, with n_copies. A delivery that was sent a thousand times would
-otherwise fill it with a billion rows per player, one for each combination of engagement, roster and
-standings copies. ``read_snapshot`` spells the copies out again.
+A snapshot holds the compact form of the table; ``read_snapshot`` gives its flat rows.
 """
 
 from __future__ import annotations
@@ -16,11 +14,12 @@ from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_objects
 from grandstand.functions.numeric import or_zero
 from grandstand.operators.aggregates import distinct_days, group_by_each
-from grandstand.operators.copies import count_copies, expand_copies
+from grandstand.operators.copies import count_copies
 from grandstand.operators.joins import enrich
+from grandstand.operators.reshape import unpack
 from grandstand.plans.feed import dated_deliveries, entity_table
 from grandstand.plans.scores import mean_score, scored
-from grandstand.plans.wide_table import counted_wide_table, widen
+from grandstand.plans.wide_table import compact_wide_table, spell_out, widen
 from grandstand.sources.schemas import DAILY_TABLES, DIMENSION_TABLES
 from grandstand.sources.tables import (
     read_if_stored,
@@ -47,7 +46,7 @@ LOADED_DELIVERIES = "loaded_deliveries"
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a stored wide table, copies included."""
-    return expand_copies(spark.read.parquet(path))
+    return spell_out(spark.read.parquet(path))
 
 
 def breakdowns(snapshot: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def breakdowns(snapshot: DataFrame) -> DataFrame:
     """
     dimensions = [name for family in REPORT_DIMENSIONS for name in family]
     n_copies, score = F.col("n_copies"), F.col("target_avg")
-    families = snapshot.groupingSets(REPORT_DIMENSIONS, *dimensions).agg(
+    families = unpack(snapshot).groupingSets(REPORT_DIMENSIONS, *dimensions).agg(
         F.sum(n_copies).alias("n_rows"),
         F.sum(F.when(F.isnotnull(score), n_copies)).alias("n_scores"),
         F.sum(score * n_copies).alias("score_sum"),
@@ -69,12 +68,12 @@ def breakdowns(snapshot: DataFrame) -> DataFrame:
 def engagement_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table as a snapshot, and write a table for each breakdown of its mean engagement."""
     output_dir = output_dir or fresh_folder(spark, "report")
-    snapshot = store(counted_wide_table(spark, data_dir), f"{output_dir}/{WIDE_SNAPSHOT}")
+    snapshot = store(compact_wide_table(spark, data_dir), f"{output_dir}/{WIDE_SNAPSHOT}")
     return store(breakdowns(snapshot), f"{output_dir}/breakdowns", partition_by="dimension")
 
 
 def _widen_feed(feed: DataFrame, data_dir: str) -> DataFrame:
-    """The counted wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
+    """The compact wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
     dimensions = read_tables(feed.sparkSession, data_dir, DIMENSION_TABLES)
     daily = {entity: entity_table(feed, entity) for entity in DAILY_TABLES}
     return widen(scored(count_copies(daily["engagement"])), dimensions | daily).hint("rebalance", "data_date")
@@ -112,7 +111,7 @@ def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
     """Build the wide table from the whole feed, store it by day, and return its distinct rows with n_copies."""
     output_dir = output_dir or fresh_folder(spark, "feed-snapshot")
     wide = _widen_feed(read_json_table(spark, data_dir, "daily_feed"), data_dir)
-    return store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date")
+    return unpack(store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date"))
 
 
 def wide_snapshot_update(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def allow_skew_split(lookup: DataFrame) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a side of a join distributed when its files compress so well that Spark would take it for small."""
+    return rows.hint("merge")
+
+
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow lookup of at most ``n_rows``: broadcast if they are few, else shuffled and split."""
     return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else allow_skew_split(lookup)

@@ -36,6 +36,16 @@ def suffix_columns(rows: DataFrame, suffix: str, keep: Sequence[str]) -> DataFra
     return rows.withColumnsRenamed({name: name + suffix for name in rows.columns if name not in keep})
 
 
+def pack(rows: DataFrame, name: str, keep: Sequence[str]) -> DataFrame:
+    """Gather all columns but those to keep in one struct."""
+    return rows.select(*keep, F.struct(*(column for column in rows.columns if column not in keep)).alias(name))
+
+
+def unpack(rows: DataFrame) -> DataFrame:
+    """Put the fields of every struct column in its place."""
+    return rows.select(*(f"{name}.*" if kind.startswith("struct") else name for name, kind in rows.dtypes))
+
+
 def two_perspectives(rows: DataFrame, roles: Mapping[str, str], flag: str) -> DataFrame:
     """Show each row about two parties once from either side, in one scan.
 

@@ -36,15 +36,6 @@ def appearances(box_scores: DataFrame) -> DataFrame:
     )
 
 
-def stats_per_day(box_scores: DataFrame) -> DataFrame:
-    """Each player's appearances and all summed statistics per day.
-
-    In a single aggregate, the two distinct counts would send all thirty sums through two shuffles, three
-    times each.
-    """
-    return appearances(box_scores).join(day_totals(box_scores), PLAYER_DAY)
-
-
 def game_days(box_scores: DataFrame) -> DataFrame:
     """The days on which a player played for a known team, with that team: the smallest id if several."""
     return box_scores.where(F.isnotnull("team_id")).groupBy(*PLAYER_DAY).agg(F.min("team_id").alias("game_team_id"))
@@ -59,4 +50,6 @@ def player_game_pitching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's games, teams and thirty summed statistics per day."""
-    return stats_per_day(read_table(spark, data_dir, "player_box_scores"))
+    lines = read_table(spark, data_dir, "player_box_scores")
+    # In one aggregate, the two distinct counts would send all sums through two shuffles, three times each.
+    return appearances(lines).join(day_totals(lines), PLAYER_DAY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import group_known, nulls_last
+from grandstand.operators.joins import never_broadcast
 from grandstand.operators.sequences import with_run_number
 from grandstand.plans.scores import PLAYER_DAY, mean_score, tally
 from grandstand.sources.tables import read_table
@@ -13,7 +14,7 @@ from grandstand.sources.tables import read_table
 
 def listings(rosters: DataFrame) -> DataFrame:
     """Every known team that listed a player on a day, with the number of such rows as n_listings."""
-    return group_known(rosters, *PLAYER_DAY, "team_id").agg(F.count("*").alias("n_listings"))
+    return never_broadcast(group_known(rosters, *PLAYER_DAY, "team_id").agg(F.count("*").alias("n_listings")))
 
 
 def roster_teams(rosters: DataFrame) -> DataFrame:

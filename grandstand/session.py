@@ -21,6 +21,8 @@ SETTINGS = {
     ),
     # Recording the Python call site of every expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The reports share most of their stages, whose generated code is then compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark removes a checkpoint of its own once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

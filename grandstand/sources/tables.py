@@ -34,11 +34,11 @@ def read_as_stored(spark: SparkSession, data_dir: str, names: Iterable[str]) ->
 def spread_for_parsing(table: DataFrame) -> DataFrame:
     """A freshly read table of JSON text, in enough partitions to keep every core parsing.
 
-    JSON compresses so well that a few file splits can hold minutes of parsing. A table that already has a
-    split per core is not shuffled. The first column must be the row's id.
+    JSON compresses so well and so unevenly that one file split can hold most of the parsing. A table with
+    several splits per core evens that out by itself and is not shuffled. The first column must be the row's id.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
+    if table.rdd.getNumPartitions() >= 2 * cores:
         return table
     return table.repartition(cores, table.columns[0])
 

@@ -8,21 +8,25 @@ from grandstand.session import build_session
 from tests.messy_league import messy_tables
 from tests.support import sample_dir, write_tables
 
+# The tests generate thousands of classes, and Hadoop starts a process for every local file it writes.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -Djdk.lang.Process.launchMechanism=VFORK"
 # The scaling tests read task metrics from the event log; these bulky events are left out of it.
-PLAN_EVENTS = ("SparkListenerSQLExecutionStart", "SparkListenerSQLAdaptiveExecutionUpdate")
+PLAN_EVENTS = (
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny tasks, for which the optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
         "spark.eventLog.enabled": "true",
         "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
         "spark.eventLog.compress": "false",
         "spark.eventLog.rolling.enabled": "false",
-        "spark.eventLog.excludedPatterns": ",".join(f"org.apache.spark.sql.execution.ui.{name}" for name in PLAN_EVENTS),
+        "spark.eventLog.excludedPatterns": ",".join(PLAN_EVENTS),
         # Compressed, a small pile of copies would look like no data at all to the skew handling.
         "spark.shuffle.compress": "false",
         "spark.sql.shuffle.partitions": "4",

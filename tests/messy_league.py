@@ -16,7 +16,9 @@ from tests.support import day, moment
 
 PLAYERS = range(1, 31)
 TEAMS = range(1, 7)
-TEXTS = ["Owls", "owls", "Owls ", 'The "Nine", Inc.', "Zéro", "Zéro", "two\nlines", "\\", "N/A", "", None]
+# The last team has no row at all.
+TEAM_NAMES = ["Owls", "Owls", "owls", "", None]
+TEXTS = ["Owls", "owls", "Owls ", 'The "Nine", Inc.', "Ze\u0301ro", "Z\u00e9ro", "two\nlines", "\\", "N/A", "", None]
 SEASON_DATES = ("02-15", "04-01", "07-10", "07-15", "09-30", "10-05", "10-31")
 # Every boundary of a season with the days beside it, in years whose seasons are complete, partial and absent.
 DAYS = [
@@ -38,7 +40,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     games = _games(dice)
     return {
         "seasons": _seasons(),
-        "teams": [{"team_id": team, "team_name": name} for team, name in zip(TEAMS, ["Owls", "Owls", "owls", "", None])],
+        "teams": [{"team_id": team, "team_name": name} for team, name in zip(TEAMS, TEAM_NAMES)],
         "players": [_player(dice, player) for player in PLAYERS if player % 9],
         "engagement": _with_copies(dice, _engagement(dice)),
         "rosters": _with_copies(dice, [_listing(dice) for _ in range(4000)]),
@@ -107,7 +109,7 @@ def _listing(dice: Random) -> dict:
         "data_date": dice.choice(DAYS),
         "player_id": dice.choice([*PLAYERS, 99]),
         "team_id": dice.choice([None, *TEAMS]),
-        "status_code": dice.choice(["A", "A", "a", "D10", "\U0001f3df", "Ａ", None]),
+        "status_code": dice.choice(["A", "A", "a", "D10", "\U0001f3df", "\uff21", None]),
         "status": dice.choice(TEXTS),
     }
 

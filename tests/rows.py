@@ -49,7 +49,9 @@ def delivery(number: int, feed_date: str | None, received: str = "2022-05-01", *
     return header | {f"{entity}_json": _text(records) for entity, records in cells.items()}
 
 
-def response(number: int, date: str, body: object, status: int | None = 200, fetched: str = "2024-02-01", **ids) -> dict:
+def response(
+    number: int, date: str, body: object, status: int | None = 200, fetched: str = "2024-02-01", **ids: int
+) -> dict:
     """A row of a crawl log; ``ids`` names the league_id or the game_pk."""
     request = {"fetch_id": number, "request_date": day(date), "fetched_at": moment(fetched), **ids}
     return request | {"status_code": status, "body": _text(body)}

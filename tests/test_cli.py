@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -24,9 +25,9 @@ def test_every_parameter_of_a_command_can_be_set_and_is_explained(name, capsys):
     assert all("--" + parameter.replace("_", "-") in shown for parameter in parameters)
 
 
-def test_a_report_is_shown_without_an_output_folder(spark, messy, capsys):
-    run(spark, "gameday_comparison", "--input", messy)
-    assert "|gameday|flag|n_rows|" in capsys.readouterr().out
+def test_a_report_is_shown_in_the_given_order_without_an_output_folder(spark, messy, capsys):
+    run(spark, "monthly_target_means", "--input", messy, "--sort", "quarter:desc", "month", "--show", "3")
+    assert re.findall(r"^\|(\w+)", capsys.readouterr().out, re.MULTILINE) == ["month", "10", "11", "7"]
 
 
 def test_a_report_is_written_as_parquet_or_csv(spark, messy, out):

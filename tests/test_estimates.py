@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -44,7 +46,7 @@ def test_quantiles_are_scores_of_nearly_the_right_rank(spark, data_dir):
     """
     groups = {(position, year): values for position, year, values in query(data_dir, scores)}
     found = estimates.approx_score_quantiles(spark, data_dir).collect()
-    assert sorted(row[:3] for row in found) == sorted((*key, percent) for key in groups for percent in (25, 50, 75, 95, 99))
+    assert sorted((row[:2], row.percent) for row in found) == sorted(product(groups, (25, 50, 75, 95, 99)))
     for position, year, percent, n_rows, value in found:
         values = groups[position, year]
         ranks = np.flatnonzero(np.abs(np.array(values) - value) < 1e-9) + 1

@@ -60,6 +60,24 @@ def test_the_reports_run_on_loaded_csv_files_with_corrections_applied(spark, tmp
     assert_rows(trends.daily_target_means(spark, out), [(day("2022-05-01"), 3.0, None, None, None, 3.0)])
 
 
+def test_a_plain_day_table_and_files_with_other_headers_load(spark, tmp_path, out):
+    files = {
+        "seasons": "lastDate1stHalf,seasonId\n2022-07-17,2022\n",
+        "teams": "id,venue,teamName\n3,Old Park,Owls\n",
+        "players": "playerId,DOB,height\n7,1990-04-08,74\n",
+        "daily_feed": 'date,fans,playerBoxScores\n20220501,"[{""playerId"": 7, ""target1"": 2}]",\n',
+    }
+    for name, content in files.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+    with pytest.raises(ValueError, match="no column season_year"):
+        loading.csv_load(spark, str(tmp_path), out)
+    rename = {"seasonId": "season_year", "id": "team_id", "date": "feed_date", "fans": "engagement"}
+    assert_rows(loading.csv_load(spark, str(tmp_path), out, rename), [("engagement", day("2022-05-01"), 1, 1, 0, 0)])
+    assert_rows(spark.table("dim_teams"), [(3, "Owls", None, None)])
+    assert_rows(spark.table("dim_seasons").select("season_year", "last_date_1st_half"), [(2022, day("2022-07-17"))])
+    assert_rows(spark.table("dim_players").select("player_id", "dob"), [(7, day("1990-04-08"))])
+
+
 def test_the_quarantine_keeps_the_raw_values(spark, tmp_path, out):
     data_dir = write_tables(tmp_path / "in", daily_feed=[delivery(1, "May 1", games="[{", rosters=[])])
     loading.feed_quarantine(spark, data_dir, out)
@@ -84,7 +102,7 @@ def test_inference_keeps_every_field_with_a_type_that_loses_nothing(spark, tmp_p
     late = [{"gamePk": 2, "GamePk": True, "speed": 88.5, "mixed": "N/A", "pitch.zone": {"x": 1}, "dataDate": "soon"}]
     feed = [delivery(1, "20220501", events=early), delivery(2, "20220502", events=late), delivery(3, "x", events=late)]
     columns = inference.feed_unnest_inferred(spark, write_tables(tmp_path / "in", daily_feed=feed), out)
-    described = {row.field: row for row in columns.where("entity = 'events'").collect()}
+    described = columns.where("entity = 'events'").select("field", "column_name", "data_type").collect()
     expected = {
         "feed_date": ("date", [day("2022-05-01"), day("2022-05-02")]),
         "gamePk": ("bigint", [1, 2]),
@@ -98,8 +116,7 @@ def test_inference_keeps_every_field_with_a_type_that_loses_nothing(spark, tmp_p
         "dataDate": ("string", [None, "soon"]),
     }
     rows = spark.read.parquet(f"{out}/inferred/events.parquet").orderBy("data_date").collect()
-    found = {field: (column.data_type, [row[column.column_name] for row in rows]) for field, column in described.items()}
-    assert found == expected
+    assert {field: (data_type, [row[name] for row in rows]) for field, name, data_type in described} == expected
 
 
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
@@ -112,8 +129,8 @@ def test_inference_loads_as_many_records_as_the_declared_schemas(spark, request,
 
 def test_the_profile_also_writes_types_and_previews(spark, sample, out):
     profile.table_profile(spark, sample, out)
-    types = spark.read.parquet(f"{out}/profile/columns").where("table_name = 'teams'").select("column_name", "data_type")
-    assert_rows(types, TABLES["teams"].items())
+    columns = spark.read.parquet(f"{out}/profile/columns").where("table_name = 'teams'")
+    assert_rows(columns.select("column_name", "data_type"), TABLES["teams"].items())
     assert_rows(spark.read.parquet(f"{out}/profile/previews").groupBy("table_name").count().select("count"), [(5,)] * 9)
 
 
@@ -171,8 +188,9 @@ def test_a_refresh_leaves_other_days_alone_and_survives_a_stop(spark, tmp_path,
     days = snapshots.wide_snapshot_update(spark, whole, out).drop("data_date")
     assert_rows(days, [(1, 1, "kept"), (1, 2, "rebuilt"), (0, 2, "added")])
     assert kept_files and files_under(f"{out}/feed_snapshot/data_date=2022-05-01") == kept_files
-    in_one_go = snapshots.feed_to_wide_snapshot(spark, whole, str(tmp_path / "other"))
-    assert_rows(spark.read.parquet(f"{out}/feed_snapshot").select(*in_one_go.columns), in_one_go)
+    snapshots.feed_to_wide_snapshot(spark, whole, f"{tmp_path}/other")
+    in_one_go = snapshots.read_snapshot(spark, f"{tmp_path}/other/feed_snapshot")
+    assert_rows(snapshots.read_snapshot(spark, f"{out}/feed_snapshot"), in_one_go)
 
     all_files = files_under(out)
     snapshots.wide_snapshot_update(spark, whole, out)
@@ -181,5 +199,6 @@ def test_a_refresh_leaves_other_days_alone_and_survives_a_stop(spark, tmp_path,
 
 def test_a_delivery_sent_a_thousand_times_takes_one_snapshot_row(spark, tmp_path, out):
     cells = {"engagement": scores((7, 1)), "rosters": [{"playerId": 7, "teamId": 2}]}
-    data_dir = write_tables(tmp_path / "in", daily_feed=[delivery(number, "20220501", **cells) for number in range(1000)])
-    assert_rows(snapshots.feed_to_wide_snapshot(spark, data_dir, out).select("player_id", "n_copies"), [(7, 1000 * 1000)])
+    feed = [delivery(number, "20220501", **cells) for number in range(1000)]
+    snapshot = snapshots.feed_to_wide_snapshot(spark, write_tables(tmp_path / "in", daily_feed=feed), out)
+    assert_rows(snapshot.select("player_id", "n_copies"), [(7, 1000 * 1000)])

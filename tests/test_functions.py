@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import pytest
@@ -66,7 +67,7 @@ def test_only_a_starter_with_nine_hitless_innings_has_a_no_hitter(evaluate):
 
 
 def test_a_streak_is_the_letter_and_digits_only(evaluate):
-    codes = ["W3", "W012", "L3", "w3", "W", "W3 ", "W3\n", "W٣", "W-1", "", None]
+    codes = ["W3", "W012", "L3", "w3", "W", "W3 ", "W3\n", "W\u0663", "W-1", "", None]
     assert evaluate(baseball.streak_length("W"), "streak_code string", *codes) == [3.0, 12.0, *[None] * 9]
 
 
@@ -81,8 +82,9 @@ def test_whole_years_are_cut_toward_zero(evaluate):
 
 
 def test_each_day_of_a_backward_or_open_span_is_none(evaluate):
-    days = calendar.each_day(F.lit(day("2020-02-28")), F.col("a"))
-    assert evaluate(days, "a date", day("2020-02-29"), day("2020-02-01"), None) == [day("2020-02-28"), day("2020-02-29")]
+    first, last = day("2020-02-28"), day("2020-02-29")
+    days = calendar.each_day(F.lit(first), F.col("a"))
+    assert evaluate(days, "a date", last, day("2020-02-01"), None) == [first, last]
 
 
 def test_no_day_is_one_of_none(evaluate):
@@ -105,6 +107,33 @@ def test_a_list_of_objects_holds_nothing_else(evaluate):
     assert sizes == [*good.values(), *[None] * len(bad)]
 
 
+def damaged(text: str) -> list[str]:
+    """The text cut off at every place, and with every character dropped or replaced by punctuation."""
+    edits = ["", *'{}[],:"\\ 0\n']
+    cuts = [(text[:place], text[place + 1 :]) for place in range(len(text))]
+    return [start for start, _ in cuts] + [start + edit + rest for start, rest in cuts for edit in edits]
+
+
+def loaded(text: str) -> object:
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def test_damaged_json_is_readable_exactly_if_python_can_read_it(evaluate):
+    document = '{"a": [10, {"b": "x"}], "c": -1.5e1, "d": null}'
+    texts = damaged(document) + damaged(f"[{document}, {{}}]")
+    values = list(map(loaded, texts))
+    objects = evaluate(json_values.parse_object(F.col("a")).isNotNull(), "a string", *texts)
+    lists = evaluate(json_values.parse_objects("a", "struct<a: int, c: double>").isNotNull(), "a string", *texts)
+    assert dict(zip(texts, objects)) == {text: isinstance(value, dict) for text, value in zip(texts, values)}
+    assert dict(zip(texts, lists)) == {
+        text: isinstance(value, list) and all(isinstance(element, dict) for element in value)
+        for text, value in zip(texts, values)
+    }
+
+
 @pytest.mark.parametrize(
     "read, expected",
     [

@@ -63,16 +63,18 @@ def test_performance_coefficients_are_the_least_squares_fit(spark, data_dir):
     cases = frame(data_dir, f"SELECT *, 1 AS intercept FROM {joined} WHERE target_avg IS NOT NULL")
     terms = ["intercept", *regression.PERFORMANCE_TERMS]
     fitted = np.linalg.lstsq(cases[terms].to_numpy(float), cases.target_avg)[0]
-    assert_rows(regression.performance_regression(spark, data_dir), [(*pair, len(cases)) for pair in zip(terms, fitted)])
+    expected = [(term, weight, len(cases)) for term, weight in zip(terms, fitted)]
+    assert_rows(regression.performance_regression(spark, data_dir), expected)
 
 
 def test_statistics_that_always_agree_have_no_unique_fit(spark, tmp_path):
     dice = np.random.default_rng(2)
     lines = [dict(zip(regression.PERFORMANCE_TERMS, dice.integers(0, 5, 6).tolist())) for _ in range(40)]
+    lines = [line | {"rbi": line["home_runs"]} for line in lines]
     data_dir = write_tables(
         tmp_path,
         engagement=[followed("2021-05-01", player, dice.uniform(0, 9)) for player in range(40)],
-        player_box_scores=[played("2021-05-01", n, **line | {"rbi": line["home_runs"]}) for n, line in enumerate(lines)],
+        player_box_scores=[played("2021-05-01", player, **line) for player, line in enumerate(lines)],
     )
     assert_rows(regression.performance_regression(spark, data_dir).drop("term"), [(None, 40)] * 7)
 
@@ -160,7 +162,8 @@ def test_a_forecast_does_not_see_the_targets_of_its_own_or_later_days(spark, mes
 
 def test_columns_that_matter_only_together_lead_the_ranking(spark, tmp_path):
     dice = np.random.default_rng(4)
-    days = [(f"2021-05-{date:02d}", player, *dice.integers(0, 2, 3).tolist()) for date in range(1, 21) for player in range(150)]
+    dates = [f"2021-05-{number:02d}" for number in range(1, 21)]
+    days = [(date, player, *dice.integers(0, 2, 3).tolist()) for date in dates for player in range(150)]
     data_dir = write_tables(
         tmp_path,
         engagement=[followed(date, player, 1.0 + 30 * homer * active) for date, player, homer, active, _ in days],

@@ -12,7 +12,8 @@ from tests.support import assert_rows, day, write_tables
 
 
 def test_every_boundary_day_falls_in_the_right_part_of_the_season(spark, messy):
-    found = {str(row.data_date): (row.season_part, row.in_season) for row in seasons.date_dimension(spark, messy).collect()}
+    days = seasons.date_dimension(spark, messy).collect()
+    found = {str(row.data_date): (row.season_part, row.in_season) for row in days}
     expected = {
         "2021-02-14": ("Offseason", False),
         "2021-02-15": ("Preseason", False),

@@ -24,10 +24,22 @@ from tests.support import day, write_rows, write_tables
 PILE = 20_000
 # These return a row per input row or per pair of them, or need other input than a data folder.
 NOT_FOR_PILES = {"engagement_wide_table", "team_game_sides", "archive_import", "csv_load"}
+# These only run plans that other commands run too.
+COVERED_BY_OTHERS = {
+    *("schedule_crawl_store", "schedule_flatten_csv", "game_flatten_csv", "schedule_flatten_resume"),
+    *("feed_to_wide_snapshot", "wide_snapshot_refresh", "engagement_immediate_drop", "team_top_ten_contribution"),
+    *("day_effects", "forecast_errors", "segment_centres"),
+}
 # These need each row beside its player before they can aggregate, so their hot key is split and not combined.
 SPLIT_AT_RUN_TIME = {"approx_score_quantiles", "demographic_engagement"}
 # As on large data, nothing is small enough to be broadcast unasked or to share a task.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# The sizes at which adaptive execution splits a partition, scaled down to these tables.
+SPLIT_SIZES = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.shuffle.partitions": "16",
+}
 
 
 def plan_of(rows: DataFrame, capsys) -> str:
@@ -41,7 +53,8 @@ def count_nodes(plan: str, node: str) -> int:
 
 def test_nothing_is_kept_on_executors_alone_joined_crosswise_or_run_in_python():
     unwanted = re.compile(r"localCheckpoint|crossJoin|toPandas|toLocalIterator|udf|InPandas")
-    assert not [file.name for file in Path(grandstand.__file__).parent.rglob("*.py") if unwanted.search(file.read_text())]
+    modules = Path(grandstand.__file__).parent.rglob("*.py")
+    assert not [module.name for module in modules if unwanted.search(module.read_text())]
 
 
 def test_scans_read_only_the_needed_columns(spark, messy, capsys):
@@ -109,7 +122,8 @@ def rows_received(spark, work: Callable[[], object]) -> list[int]:
             time.sleep(0.05)
             events += log.read()
     tasks = (json.loads(line) for line in events.split(end_mark)[0].splitlines() if '"SparkListenerTaskEnd"' in line)
-    return [task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks if "Task Metrics" in task]
+    measured = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
+    return [metrics["Shuffle Read Metrics"]["Total Records Read"] for metrics in measured]
 
 
 def largest_task(spark, name: str, data_dir: str, output_dir: str) -> int:
@@ -119,7 +133,7 @@ def largest_task(spark, name: str, data_dir: str, output_dir: str) -> int:
     return max(rows_received(spark, lambda: command(spark, data_dir, **options).write.save(None, "noop", "overwrite")))
 
 
-@pytest.mark.parametrize("name", [name for name in COMMANDS if name not in NOT_FOR_PILES | SPLIT_AT_RUN_TIME])
+@pytest.mark.parametrize("name", sorted(COMMANDS.keys() - NOT_FOR_PILES - COVERED_BY_OTHERS - SPLIT_AT_RUN_TIME))
 def test_a_pile_of_copies_never_reaches_one_task(spark, piled, out, settings, name):
     settings(AS_IF_LARGE)
     assert largest_task(spark, name, piled, out) < PILE
@@ -150,7 +164,5 @@ def crowded(tmp_path_factory):
     ],
 )
 def test_a_hot_join_key_is_split_over_several_tasks(spark, crowded, out, settings, name):
-    # The sizes from which adaptive execution splits a partition, scaled down to these tables.
-    sizes = ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    settings(AS_IF_LARGE | dict.fromkeys(sizes, "1k") | {"spark.sql.shuffle.partitions": "16"})
+    settings(AS_IF_LARGE | SPLIT_SIZES)
     assert largest_task(spark, name, crowded, out) < PILE

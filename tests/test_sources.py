@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,11 +16,12 @@ from tests.support import Stopped, assert_rows, day, files_under, moment, stop_a
 
 AWKWARD_TEXTS = [
     *(" padded ", " ", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "ends\\", "N/A", "null", "#note", "\t"),
-    *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "﻿mark", "Zéro \U0001f3df ", "x" * 300_000),
+    *("two\nlines", "two\r\nlines", "lone\rreturn", "\n", "\ufeffmark", "Z\u00e9ro \U0001f3df\u2028", "x" * 300_000),
+    *("".join(characters) for size in (1, 2, 3) for characters in product('",\\\n\r \0a', repeat=size)),
 ]
 
 
-@pytest.mark.parametrize("files", [1, len(AWKWARD_TEXTS)])
+@pytest.mark.parametrize("files", [1, 16])
 def test_csv_carries_any_text_through(spark, out, files):
     columns = {"first": "string", "id": "int", "at": "timestamp_ntz", "last": "string"}
     at = moment("2022-05-01T23:59:59.999999")
