@@ -23,7 +23,7 @@ from grandstand.sources.dated_folders import (
     replace_csv_days,
     write_csv_tree,
 )
-from grandstand.sources.tables import read_if_stored, read_json_table, read_table, spread_for_parsing, store
+from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store
 from grandstand.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
