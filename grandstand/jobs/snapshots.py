@@ -86,7 +86,8 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     cells of other days are not parsed. Returns each day's n_deliveries and action: added, rebuilt or kept.
     """
     record = f"{output_dir}/{LOADED_DELIVERIES}"
-    loaded = read_if_stored(feed.sparkSession, record, "delivery_id bigint, had_engagement boolean")
+    # An append also publishes the finished tasks of one that was killed, so the record can repeat itself.
+    loaded = read_if_stored(feed.sparkSession, record, "delivery_id bigint, had_engagement boolean").distinct()
     deliveries = materialize(enrich(dated_deliveries(feed).select("delivery_id", "data_date"), loaded, ["delivery_id"]))
     is_new = F.isnull("had_engagement")
     touched_days = distinct_days(deliveries.where(is_new), "data_date")

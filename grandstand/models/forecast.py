@@ -26,7 +26,7 @@ from grandstand.plans.scores import PLAYER_DAY, counted_days
 from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.tables import read_table, store
-from grandstand.sources.workspace import fresh_folder, materialize_columns
+from grandstand.sources.workspace import fresh_folder, materialize
 
 PREDICTIONS = ("pred1", "pred2", "pred3", "pred4")
 MAX_TARGET = 100.0
@@ -89,10 +89,9 @@ def _features() -> list[Column]:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player-day with its targets, their logarithms and the feature vector, set aside for several passes."""
-    values = F.array(*(or_zero(feature.cast("double")) for feature in _features()))
-    days = materialize_columns(_player_history(spark, data_dir).select(*PLAYER_DAY, *TARGETS, values.alias("features")))
-    return days.withColumn("features", array_to_vector("features"))
+    """Each player-day with its targets and its feature vector, set aside for several passes."""
+    vector = array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in _features())))
+    return materialize(_player_history(spark, data_dir).select(*PLAYER_DAY, *TARGETS, vector.alias("features")))
 
 
 def train(days: DataFrame) -> PipelineModel:

@@ -44,3 +44,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(lookup: DataFrame, n_rows: int) -> DataFrame:
     """Prepare a narrow lookup of at most ``n_rows``: broadcast if they are few, else shuffled and split."""
     return F.broadcast(lookup) if n_rows <= BROADCAST_ROWS else allow_skew_split(lookup)
+
+
+def enrich_salted(rows: DataFrame, dimension: DataFrame, key: str, salts: int) -> DataFrame:
+    """``enrich`` with a narrow dimension of which one member may own a large share of the rows.
+
+    A dimension that is counted and found small is broadcast. A larger one is repeated ``salts`` times, and
+    each partition of the rows meets one of the repeats, so a member's rows reach that many tasks.
+    """
+    if dimension.count() <= BROADCAST_ROWS:
+        return enrich(rows, F.broadcast(dimension), [key])
+    repeats = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    return enrich(salted, never_broadcast(repeats), [key, "salt"]).drop("salt")

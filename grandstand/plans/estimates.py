@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grandstand.operators.aggregates import group_known
 from grandstand.operators.profiling import SKETCH_BITS, column_cardinality
 from grandstand.operators.reshape import stack
-from grandstand.plans.players import POSITION
+from grandstand.plans.players import POSITION, engagement_with_player
 from grandstand.plans.scores import scored
 from grandstand.sources.tables import read_as_stored, read_table
 
@@ -37,8 +37,8 @@ def approx_team_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and upper tails of the daily scores per position and year."""
-    scores = scored(read_table(spark, data_dir, "engagement")).where(F.isnotnull("target_avg"))
-    rows = scores.join(read_table(spark, data_dir, "players"), "player_id").withColumn("year", F.year("data_date"))
+    scores = scored(engagement_with_player(spark, data_dir, POSITION))
+    rows = scores.where(F.isnotnull("target_avg")).withColumn("year", F.year("data_date"))
     values = F.percentile_approx("target_avg", [percent / 100 for percent in PERCENTS], RANK_ACCURACY)
     groups = group_known(rows, POSITION, "year").agg(
         F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(list(PERCENTS)), values).alias("quantiles")

@@ -14,17 +14,26 @@ from grandstand.plans.team_results import GAME_TEAM_DAY, as_game_team, standings
 from grandstand.sources.tables import read_table
 
 
+def _tallies_on_game_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tally per player-day of the dates on which anyone played.
+
+    The calendar bounds these dates, so they are broadcast and the offseason never enters a shuffle.
+    """
+    dates = read_table(spark, data_dir, "player_box_scores").select("data_date").distinct()
+    rows = read_table(spark, data_dir, "engagement").join(F.broadcast(dates), "data_date", "left_semi")
+    return tally(rows, *PLAYER_DAY)
+
+
 def days_with_stats(spark: SparkSession, data_dir: str, stats: Sequence[str]) -> DataFrame:
     """A tally per player-day that has a game line, with the day's sums of the named statistics."""
-    days = tally(read_table(spark, data_dir, "engagement"), *PLAYER_DAY)
-    return days.join(day_totals(read_table(spark, data_dir, "player_box_scores"), stats), PLAYER_DAY)
+    totals = day_totals(read_table(spark, data_dir, "player_box_scores"), stats)
+    return _tallies_on_game_dates(spark, data_dir).join(totals, PLAYER_DAY)
 
 
 def _team_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tally per team and day, of the players who played for the team."""
-    days = tally(read_table(spark, data_dir, "engagement"), *PLAYER_DAY)
-    played = days.join(game_days(read_table(spark, data_dir, "player_box_scores")), PLAYER_DAY)
-    return played.groupBy(*GAME_TEAM_DAY).agg(*pooled())
+    played = game_days(read_table(spark, data_dir, "player_box_scores"))
+    return _tallies_on_game_dates(spark, data_dir).join(played, PLAYER_DAY).groupBy(*GAME_TEAM_DAY).agg(*pooled())
 
 
 def _team_days_with_results(spark: SparkSession, data_dir: str) -> DataFrame:

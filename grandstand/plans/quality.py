@@ -11,6 +11,7 @@ from grandstand.functions.calendar import month_start
 from grandstand.operators.aggregates import repeated_keys
 from grandstand.operators.joins import allow_skew_split, enrich
 from grandstand.operators.reshape import stack
+from grandstand.plans.rosters import with_team_name
 from grandstand.plans.scores import PLAYER_DAY
 from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import DIMENSION_TABLES
@@ -46,7 +47,7 @@ def _player_day_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each distinct player-day with what the calendar, rosters, box scores and standings have for it."""
     team_day = ["data_date", "team_id"]
     listed = (
-        enrich(tables["rosters"].select(*PLAYER_DAY, "team_id").distinct(), tables["teams"], ["team_id"])
+        with_team_name(tables["rosters"].select(*PLAYER_DAY, "team_id").distinct(), tables["teams"])
         .groupBy(*PLAYER_DAY)
         .agg(F.bool_or(F.isnotnull("team_name")).alias("has_team_name"))
     )

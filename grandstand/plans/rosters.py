@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import group_known, nulls_last
-from grandstand.operators.joins import never_broadcast
+from grandstand.operators.joins import enrich_salted, never_broadcast
 from grandstand.operators.sequences import with_run_number
 from grandstand.plans.scores import PLAYER_DAY, mean_score, tally
 from grandstand.sources.tables import read_table
 
+# A team has thousands of roster rows, so this many repeats of the teams add little to a join with them.
+TEAM_SALTS = 256
+
+
+def with_team_name(roster_rows: DataFrame, teams: DataFrame) -> DataFrame:
+    """Add team_name to roster rows, of which a reserve pool can hold a large share."""
+    return enrich_salted(roster_rows, teams.select("team_id", "team_name"), "team_id", TEAM_SALTS)
+
 
 def listings(rosters: DataFrame) -> DataFrame:
     """Every known team that listed a player on a day, with the number of such rows as n_listings."""

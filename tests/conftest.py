@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from grandstand.operators import joins
 from grandstand.session import build_session
 from tests.messy_league import messy_tables
 from tests.support import sample_dir, write_tables
@@ -52,6 +53,13 @@ def settings(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(settings, monkeypatch):
+    """As on large data, nothing that grows is small enough to be broadcast or to share a task."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+
+
 @pytest.fixture
 def out(tmp_path):
     """A folder for a job's output."""

@@ -192,8 +192,11 @@ def test_a_refresh_leaves_other_days_alone_and_survives_a_stop(spark, tmp_path,
     in_one_go = snapshots.read_snapshot(spark, f"{tmp_path}/other/feed_snapshot")
     assert_rows(snapshots.read_snapshot(spark, f"{out}/feed_snapshot"), in_one_go)
 
+    # As after a kill in the middle of an append, the record lists its deliveries twice.
+    spark.read.parquet(f"{out}/loaded_deliveries").write.parquet(f"{out}/loaded_deliveries", mode="append")
     all_files = files_under(out)
-    snapshots.wide_snapshot_update(spark, whole, out)
+    days = snapshots.wide_snapshot_update(spark, whole, out).drop("data_date")
+    assert_rows(days, [(1, 1, "kept"), (1, 2, "kept"), (0, 2, "kept")])
     assert files_under(out) == all_files
 
 

@@ -32,8 +32,6 @@ COVERED_BY_OTHERS = {
 }
 # These need each row beside its player before they can aggregate, so their hot key is split and not combined.
 SPLIT_AT_RUN_TIME = {"approx_score_quantiles", "demographic_engagement"}
-# As on large data, nothing is small enough to be broadcast unasked or to share a task.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # The sizes at which adaptive execution splits a partition, scaled down to these tables.
 SPLIT_SIZES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -134,20 +132,20 @@ def largest_task(spark, name: str, data_dir: str, output_dir: str) -> int:
 
 
 @pytest.mark.parametrize("name", sorted(COMMANDS.keys() - NOT_FOR_PILES - COVERED_BY_OTHERS - SPLIT_AT_RUN_TIME))
-def test_a_pile_of_copies_never_reaches_one_task(spark, piled, out, settings, name):
-    settings(AS_IF_LARGE)
+def test_a_pile_of_copies_never_reaches_one_task(spark, piled, out, as_if_large, name):
     assert largest_task(spark, name, piled, out) < PILE
 
 
 @pytest.fixture(scope="module")
 def crowded(tmp_path_factory):
-    """One team lists and fields a crowd of players on one day, and one player has a pile of copies."""
+    """One team lists and fields a crowd of players on one day, and a player and a team line have piles of copies."""
     date, folder = "2021-07-10", tmp_path_factory.mktemp("crowded")
     tables = messy_tables()
     for player in range(1000, 1000 + PILE):
         tables["engagement"] += [followed(date, player, player / 1000), followed(date, 7777777, 1.0)]
         tables["rosters"].append(listed(date, player, 1))
         tables["player_box_scores"].append(played(date, player))
+        tables["team_box_scores"].append(team_line(date, 999, 1))
     tables["players"].append({"player_id": 7777777, "primary_position_name": "Pitcher"})
     for name, rows in tables.items():
         for part in range(8):
@@ -159,10 +157,11 @@ def crowded(tmp_path_factory):
     "name",
     [
         *sorted(SPLIT_AT_RUN_TIME),
+        "team_game_sides",
         *("engagement_wide_table", "player_day_table", "wide_join_coverage", "standings_rank_engagement"),
         *("team_season_win_ratio", "team_top_ten_players", "team_runs_engagement", "stream_team_engagement"),
     ],
 )
-def test_a_hot_join_key_is_split_over_several_tasks(spark, crowded, out, settings, name):
-    settings(AS_IF_LARGE | SPLIT_SIZES)
+def test_a_hot_join_key_is_split_over_several_tasks(spark, crowded, out, as_if_large, settings, name):
+    settings(SPLIT_SIZES)
     assert largest_task(spark, name, crowded, out) < PILE

@@ -14,3 +14,8 @@ from tests.support import assert_matches_statement
 def test_result_matches_its_statement(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_matches_statement(COMMANDS[name](spark, data_dir), name, data_dir)
+
+
+@pytest.mark.parametrize("name", ["demographic_engagement", "engagement_wide_table", "wide_join_coverage"])
+def test_salted_joins_give_the_same_result(spark, messy, as_if_large, name):
+    assert_matches_statement(COMMANDS[name](spark, messy), name, messy)
