@@ -45,6 +45,7 @@ def _latest_targets(records: DataFrame) -> DataFrame:
 
 
 def _latest_games(stored_and_new: DataFrame) -> DataFrame:
+    """Of a game's stored and new row, the later version with the days of both."""
     both_days = F.sort_array(F.array_distinct(F.flatten(F.collect_list("days"))))
     return latest_per_key(stored_and_new, ["game_pk"], _GAME_VERSION, days=both_days)
 

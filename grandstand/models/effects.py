@@ -61,7 +61,10 @@ def fit_effects(engagement: DataFrame, iterations: int = ITERATIONS) -> Effects:
 
 
 def player_day_effects(spark: SparkSession, data_dir: str, iterations: int = ITERATIONS) -> DataFrame:
-    """Each player's own level of engagement, free of the seasonal level of the days they were followed on."""
+    """Each player's own level of engagement, free of the seasonal level of the days they were followed on.
+
+    ``day_effects`` gives the other half of the fit, and ``fit_effects`` both at once.
+    """
     return fit_effects(read_table(spark, data_dir, "engagement"), iterations).players
 
 

@@ -19,7 +19,7 @@ def player_segments(spark: SparkSession, data_dir: str, count: int = SEGMENTS) -
     """Each player's segment, from the quiet majority (1) to the stars.
 
     A profile is the logarithm of one plus each mean target, so that a few stars do not take all segments.
-    Players who lack a target are left out.
+    Players who lack a target are left out. ``segment_centres`` gives each segment's centre and size.
     """
     means = target_means(read_table(spark, data_dir, "engagement"), "player_id")
     profiles = means.select("player_id", *(F.log1p(target).alias(level) for target, level in zip(TARGETS, LEVELS)))

@@ -42,7 +42,7 @@ def nulls_last(*columns: Column | str) -> Column:
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[dt.date]:
-    """The dates that occur in a column, for pruning files and folders. The calendar bounds their number."""
+    """The distinct dates in a column, for pruning files and folders. The calendar bounds their number."""
     return {row[0] for row in rows.select(day).dropna().distinct().collect()}
 
 

@@ -54,7 +54,10 @@ def gameday_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean engagement, players and player-days by the number of days since the player's last game."""
+    """Mean engagement, players and player-days by the number of days since the player's last game.
+
+    ``engagement_immediate_drop`` gives just the first days of this curve.
+    """
     return (
         _read_idle_days(spark, data_dir)
         .groupBy("days_since_last_game")

@@ -14,7 +14,7 @@ from grandstand.plans.scores import PLAYER_DAY, player_days
 from grandstand.plans.team_results import TEAM_GAME, game_sides
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.stored_table import StoredTable
-from grandstand.sources.tables import read_table, spread_for_parsing, stream_table
+from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store, stream_table
 from grandstand.sources.workspace import fresh_folder
 from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, log_and_recall, run_stream, set_aside
 
@@ -79,23 +79,28 @@ def _monthly_records(halves: DataFrame) -> DataFrame:
     return months.agg(*(total.alias(name) for name, total in zip(_RECORD, totals)))
 
 
+def _yearly_records(months: DataFrame) -> DataFrame:
+    years = months.groupBy("team_id", F.year("month_start").alias("year"))
+    return years.agg(*(F.sum(name).alias(name) for name in _RECORD))
+
+
 def stream_team_results(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Match games with their team box scores, whichever arrives first, and keep each team's yearly record.
 
-    The stored table holds a year's record as one row per month, so a batch recounts a month and not a year.
+    The records are also stored per month, so that a batch matches only the games of its months again.
     """
     folder = f"{output_dir or fresh_folder(spark, 'stream')}/team_results"
     columns = {"team_id": "bigint", "month_start": "date", **dict.fromkeys(_RECORD, "bigint")}
-    table = StoredTable(spark, folder, columns, ["team_id", "month_start"], dated_by="month_start", period="year")
+    months = StoredTable(spark, f"{folder}/months", columns, ["team_id", "month_start"], "month_start", period="year")
     sides = game_sides(stream_table(spark, data_dir, "games", pace.files_per_batch))
     lines = stream_table(spark, data_dir, "team_box_scores", pace.files_per_batch).select(*TEAM_GAME, "hits")
     outcome = ("is_home_team", "team_score", "opp_score", "team_winner", "opp_winner")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_monthly_records(log_and_recall(batch, folder, batch_id)))
+        months.upsert(_monthly_records(log_and_recall(batch, folder, batch_id)))
+        store(_yearly_records(months.read()), f"{folder}/rows")
 
     run_stream(sides.select(*TEAM_GAME, *outcome).unionByName(lines, allowMissingColumns=True), folder, pace, apply)
-    years = table.read().groupBy("team_id", F.year("month_start").alias("year"))
-    return years.agg(*(F.sum(name).alias(name) for name in _RECORD))
+    return read_if_stored(spark, f"{folder}/rows", _yearly_records(months.read()).schema)

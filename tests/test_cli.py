@@ -42,6 +42,11 @@ def test_a_job_takes_its_locations_and_span(spark, messy, out):
     assert {name.rpartition("/")[0] for name in files_under(f"{out}/processed_games")} == {"year=2023/month=12/day=31"}
 
 
+def test_a_stream_takes_its_pace(spark, messy, out):
+    run(spark, "stream_team_results", "--input", messy, "--output", out, "--files-per-batch", "1", "--show", "0")
+    assert_matches_statement(spark.read.parquet(f"{out}/team_results/rows"), "stream_team_results", messy)
+
+
 def test_a_job_needs_an_output_folder(capsys):
     with pytest.raises(SystemExit, match="2"):
         cli.build_parser().parse_args(["game_flatten_csv", "--input", "somewhere"])
