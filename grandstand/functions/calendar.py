@@ -55,10 +55,10 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
-def is_one_of(column: str, days: Collection[dt.date]) -> Column:
-    """Whether a date column holds one of the days, as a filter that prunes files and folders.
+def is_one_of(column: str, days: Collection[dt.date], compact: bool = False) -> Column:
+    """Whether a column of dates, or of ``compact`` yyyyMMdd text, holds one of the days.
 
-    Unlike ``isin``, this does not call into the JVM once per day.
+    The filter prunes files and folders. Unlike ``isin``, it does not call into the JVM once per day.
     """
-    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    listed = ", ".join(f"'{day}'".replace("-", "") if compact else f"DATE '{day}'" for day in sorted(days))
     return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)

@@ -92,7 +92,7 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     is_new = F.isnull("had_engagement")
     touched_days = distinct_days(deliveries.where(is_new), "data_date")
     if touched_days:
-        touched = dated_deliveries(spread_for_parsing(feed)).where(is_one_of("data_date", touched_days))
+        touched = spread_for_parsing(feed).where(is_one_of("feed_date", touched_days, compact=True))
         writer = _widen_feed(touched, data_dir).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output_dir}/{FEED_SNAPSHOT}", mode="overwrite", partitionBy="data_date")
         n_records = or_zero(F.array_size(parse_objects("engagement_json", "struct<>")))

@@ -87,9 +87,10 @@ def test_each_day_of_a_backward_or_open_span_is_none(evaluate):
     assert evaluate(days, "a date", last, day("2020-02-01"), None) == [first, last]
 
 
-def test_no_day_is_one_of_none(evaluate):
+def test_listed_days_are_found_as_dates_and_as_compact_text(evaluate):
     days = [day("2020-02-28"), day("2020-02-29")]
     assert evaluate(calendar.is_one_of("a", days[1:]), "a date", *days) == [False, True]
+    assert evaluate(calendar.is_one_of("a", days, compact=True), "a string", "20200229", "2020-02-29") == [True, False]
     assert evaluate(calendar.is_one_of("a", []), "a date", *days) == [False, False]
 
 
