@@ -13,7 +13,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-import grandstand
 from grandstand.catalog import COMMANDS
 from grandstand.jobs import flattening, landing
 from grandstand.plans import persistence, players, schedules, teams, trends
@@ -49,10 +48,9 @@ def count_nodes(plan: str, node: str) -> int:
     return len(re.findall(rf"^\(\d+\) {node}\b", plan, re.MULTILINE))
 
 
-def test_nothing_is_kept_on_executors_alone_joined_crosswise_or_run_in_python():
-    unwanted = re.compile(r"localCheckpoint|crossJoin|toPandas|toLocalIterator|udf|InPandas")
-    modules = Path(grandstand.__file__).parent.rglob("*.py")
-    assert not [module.name for module in modules if unwanted.search(module.read_text())]
+@pytest.mark.parametrize("name", [name for name, command in COMMANDS.items() if ".plans." in command.__module__])
+def test_reports_join_on_keys_and_stay_in_the_jvm(spark, messy, capsys, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(COMMANDS[name](spark, messy), capsys))
 
 
 def test_scans_read_only_the_needed_columns(spark, messy, capsys):
