@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_marker(spark: SparkSession, path: str, note: str) -> None:
     """Replace the one-line note at ``path``."""
     file_system, location = _locate(spark, path)
