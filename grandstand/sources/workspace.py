@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grandstand.sources.tables import store
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
@@ -34,6 +38,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files as soon as it ends, for actions whose result is stored."""
+    earlier = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+
+
 def materialize_columns(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet, for wide rows of which each reader needs a few columns."""
-    return store(rows, fresh_folder(rows.sparkSession, "columns"))
+    with releasing_shuffles(rows.sparkSession):
+        return store(rows, fresh_folder(rows.sparkSession, "columns"))
