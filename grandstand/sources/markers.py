@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark would read it under."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of the file or folder at ``path``."""
     file_system, location = _locate(spark, path)
