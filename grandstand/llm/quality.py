@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.text import constant, has_word, let, lines_of, text_or_empty, without_first, words_of
 
-N_BUCKETS = 1 << 14
+N_BUCKETS = 1 << 16
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 3
 
@@ -31,7 +31,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_score: float = -0.05
+    min_score: float = -0.1
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame, max_documents: int = 100_000) -> DataFrame:
@@ -50,7 +50,7 @@ def _ngram_hashes(hashes: Column) -> Column:
 
 
 def fit_log_ratios(
-    raw: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS, smoothing: float = 1.0
+    raw: DataFrame, trusted: DataFrame, n_buckets: int = N_BUCKETS, smoothing: float = 10.0
 ) -> list[float]:
     """For each bucket, the log of its probability in ``trusted`` over that in ``raw``.
 
@@ -74,7 +74,7 @@ def fit_log_ratios(
 
 
 def _score(hashes: Column, log_ratios: Sequence[float]) -> Column:
-    table = constant([round(ratio, 6) for ratio in log_ratios], "array<double>")
+    table = constant([round(ratio, 4) for ratio in log_ratios], "array<double>")
     total = F.aggregate(
         _ngram_hashes(hashes),
         F.lit(0.0),
