@@ -66,7 +66,10 @@ def _landmarks(words: Column, anchors: Sequence[str], phrases: Sequence[str]) ->
     starting_with = constant(by_first_word, "map<string, array<array<string>>>")
 
     def phrases_at(position: Column) -> Column:
-        found = F.filter(starting_with[words[position]], lambda run: F.slice(words, position + 1, F.size(run)) == run)
+        def follows(run: Column) -> Column:
+            return F.transform(run, lambda _, i: F.get(words, position + i)) == run
+
+        found = F.filter(starting_with[words[position]], follows)
         return F.transform(found, lambda run: F.struct(F.concat_ws(" ", run).alias("phrase"), position.alias("start")))
 
     def describe(marks: Column) -> Column:
