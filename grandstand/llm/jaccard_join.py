@@ -11,7 +11,6 @@ full join then covers every pair that is still in different groups, so no link b
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +29,7 @@ from grandstand.sources.workspace import materialize_columns
 
 # The suffix filter divides the shingles into 64 classes for each of these columns.
 PARITIES = tuple(f"parity_{word}" for word in range(4))
-# Central documents are tried first while the full join would look at more pairs per posting than this.
+# Further central documents are tried while the full join would look at more pairs per posting than this.
 PAIRS_PER_POSTING = 8
 # The full join cuts a shingle's postings into blocks of about this size, and deals out the pairs of blocks.
 BLOCK_POSTINGS = 500
@@ -150,13 +149,14 @@ def _linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
         if not links.isEmpty():
             groups = materialize_columns(connected_components(groups.union(links)))
 
-    postings, earlier_pairs = materialize_columns(_prefix_postings(sets, min_percent)), math.inf
+    postings, earlier_pairs = materialize_columns(_prefix_postings(sets, min_percent)), None
     while True:
         contested = materialize_columns(_contested(postings, groups))
         n_postings, n_pairs = contested.agg(F.count("*"), F.sum(F.col("n_outside").cast("double"))).first()
         if not n_postings:
             return groups
-        if n_pairs <= PAIRS_PER_POSTING * n_postings or n_pairs > earlier_pairs / 2:
+        # The first pass is always made: in a large corpus, even a huge group hardly moves the mean.
+        if earlier_pairs and not PAIRS_PER_POSTING * n_postings < n_pairs <= earlier_pairs / 2:
             compare(_all_candidates(contested, min_percent))
             return groups
         central = materialize_columns(_central(contested))
