@@ -104,7 +104,9 @@ def mark_exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS)
     names = _named(documents.select(text_key(), "text").select("text_key", F.inline(let(cut, placed))))
     n_rows = names.where(F.col("position.index") == 0).groupBy("text_key").agg(F.count("*").alias("n_rows"))
     texts = materialize_columns(_identities(names).join(n_rows, "text_key"))
-    groups = texts.groupBy("identity").agg(F.max("text_key.doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size"))
+    groups = texts.groupBy("identity").agg(
+        F.max("text_key.doc_id").alias("keep_id"), F.sum("n_rows").alias("group_size")
+    )
     verdicts = texts.join(allow_skew_split(groups), "identity")
     return unpack_row(
         documents.select(text_key(), whole_row()).join(verdicts, "text_key"),

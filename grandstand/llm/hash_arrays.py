@@ -83,7 +83,8 @@ class MappedTable:
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.shards:
             with pa.memory_map(f"{self.path}/{shard}.arrow") as file:
-                self.shards[shard] = [column.values.to_numpy() for column in pa.ipc.open_file(file).get_batch(0).columns]
+                content = pa.ipc.open_file(file).get_batch(0)
+                self.shards[shard] = [column.values.to_numpy() for column in content.columns]
         return self.shards[shard]
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:

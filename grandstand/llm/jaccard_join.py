@@ -47,7 +47,8 @@ def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
             n_prefix = np.maximum(n_shared - least_overlap + 1, 0)
             rows = np.repeat(np.arange(len(batch)), n_prefix)
             at, last = offsets[rows] + ranks_within(n_prefix), offsets[rows + 1] - 1
-            columns = {"token": tokens[at], "doc_id": batch["doc_id"].take(rows), "size": sizes[rows], "rest": last - at}
+            owners = batch["doc_id"].take(rows)
+            columns = {"token": tokens[at], "doc_id": owners, "size": sizes[rows], "rest": last - at}
             word, bit = np.divmod(hash_rows([tokens.view(np.uint64)]) % np.uint64(64 * len(PARITIES)), np.uint64(64))
             for number, name in enumerate(PARITIES):
                 so_far = np.bitwise_xor.accumulate((word == number).astype(np.uint64) << bit).view(np.int64)
@@ -131,7 +132,8 @@ def _all_candidates(contested: DataFrame, min_percent: int) -> DataFrame:
     def every_block(n_postings: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(n_postings) / BLOCK_POSTINGS) - 1))
 
-    left = contested.where("is_outside").withColumn("row", own_block("n_outside")).withColumn("column", every_block("n_all"))
+    outside = contested.where("is_outside")
+    left = outside.withColumn("row", own_block("n_outside")).withColumn("column", every_block("n_all"))
     right = contested.withColumn("row", every_block("n_outside")).withColumn("column", own_block("n_all"))
     return _candidates(left, right, ["token", "row", "column"], min_percent)
 

@@ -105,7 +105,8 @@ def _store_vocabulary(texts: DataFrame, table: str, n_shards: int) -> None:
     def store(shard: int, columns: np.ndarray) -> list[pa.RecordBatch]:
         hashes, _, (counts,) = _merge(columns[0], columns[:1], columns[1:])
         ranks = np.argsort(np.argsort(~counts, kind="stable")).astype(np.uint64)
-        write_shard(table, shard, hashes, np.array([FIRST_WORD_ID + ranks * n_shards + shard, counts]), _summary(counts))
+        ids = FIRST_WORD_ID + ranks * n_shards + shard
+        write_shard(table, shard, hashes, np.array([ids, counts]), _summary(counts))
         return []
 
     _run(map_shards(texts.mapInArrow(count, BLOCKS), n_shards, 2, store, BLOCKS))
@@ -212,7 +213,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 
 
 def _interpolate(counts: np.ndarray, context: Sequence, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
-    """Discounted counts, plus the lower order's probability for all that was discounted; after an unseen context, that."""
+    """Discounted counts, with what was discounted shared out by the lower order. An unseen context has only that."""
     total, *followers = context
     kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
     freed = sum(discount * n for discount, n in zip(discounts, followers))

@@ -56,7 +56,8 @@ def _share_out(children: DataFrame) -> DataFrame:
     tokens_left = F.col("parent_budget") - F.sum(capacity).over(so_far) + capacity
     weight_left = F.greatest(F.sum(weight).over(siblings) - F.sum(weight).over(so_far) + weight, weight)
     level = F.max("level").over(siblings)
-    shares = children.withColumn("level", tokens_left / weight_left).withColumn("share", F.least(capacity, level * weight))
+    levels = children.withColumn("level", tokens_left / weight_left)
+    shares = levels.withColumn("share", F.least(capacity, level * weight))
     # Rounding the running total keeps the sum of the shares.
     reached = shares.withColumn("reached", F.round(F.sum("share").over(so_far)).cast("long"))
     budget = F.col("reached") - F.lag("reached", default=0).over(siblings.orderBy(capacity / weight, "path"))
@@ -73,7 +74,8 @@ def plan_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
         F.coalesce(constant(dict(named), "map<string, double>")[F.col("path")[depth]], F.lit(1.0))
         for depth, named in enumerate(levels)
     ]
-    usable = leaves.where(F.least(*weights) > 0).withColumn("capacity", F.floor(F.col("available") * mixture.max_epochs))
+    capacity = F.floor(F.col("available") * mixture.max_epochs)
+    usable = leaves.where(F.least(*weights) > 0).withColumn("capacity", capacity)
     total = F.coalesce(F.lit(mixture.total_tokens), F.round(F.sum("available") * mixture.corpus_share).cast("long"))
     nodes = leaves.groupBy(F.slice("path", 1, 0).alias("path")).agg(total.alias("budget"))
     for depth, weight in enumerate(weights):

@@ -37,7 +37,8 @@ def _step(state: DataFrame, longest: int) -> DataFrame:
     # A gap with room for several of the longest pieces is offered in parts, so short pieces need few steps too.
     n_extra = F.when(is_gap, F.greatest(F.floor(size / longest) - 1, F.lit(0))).otherwise(0).cast("int")
     parts = F.array_append(F.array_repeat(F.lit(longest), n_extra), size - n_extra * longest)
-    brackets = state.select("is_gap", "id", F.explode(parts).alias("size"), F.when(is_gap, 1).otherwise(-1).alias("step"))
+    step = F.when(is_gap, 1).otherwise(-1)
+    brackets = state.select("is_gap", "id", F.explode(parts).alias("size"), step.alias("step"))
 
     rank = [F.desc("size"), F.desc("is_gap"), "id"]
     swept = with_total_before(brackets, rank, "step", "depth")
@@ -53,7 +54,9 @@ def _step(state: DataFrame, longest: int) -> DataFrame:
         F.when(is_placed, -size).otherwise(size).alias("size"),
         F.when(is_placed, F.struct("id", "size")).alias("piece"),
     )
-    return changes.groupBy("is_gap", "id").agg(F.sum(size).cast("int").alias("size"), F.collect_list("piece").alias("took"))
+    return changes.groupBy("is_gap", "id").agg(
+        F.sum(size).cast("int").alias("size"), F.collect_list("piece").alias("took")
+    )
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -84,7 +87,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     two named above are replaced.
     """
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("int"))
-    rows = materialize_columns(pieces.select(F.monotonically_increasing_id().alias("id"), size.alias("size"), whole_row()))
+    piece_id = F.monotonically_increasing_id()
+    rows = materialize_columns(pieces.select(piece_id.alias("id"), size.alias("size"), whole_row()))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "id")
     places = _place(rows.dropna(subset="size"), capacity).select(
         "id", "sequence_id", (F.sum("size").over(in_sequence) - F.col("size")).alias("offset")

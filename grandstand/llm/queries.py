@@ -101,14 +101,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page is allowed: by the longest site rule that fits it, else unless its URL is of an unwanted sort."""
+    """Whether each page is allowed: by the longest site rule that fits, else unless its URL is of an unwanted sort."""
     rules = [*site_rules(SITES), *(UrlRule("block", glob) for glob in UNWANTED_URLS)]
     judged = judge_urls(read_corpus_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict", "glob")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a trigram model of four fifths of the documents, and under its unigrams."""
+    """Each document's log10 probability under a trigram model of four fifths of the documents."""
     documents = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
     model = train_language_model(documents.where(~held_out))
@@ -144,7 +144,7 @@ def _span_list(spans: Column) -> Column:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the counts and a digest of the personal data recognised by format, and a list of all that is found."""
+    """Each document's spans of personal data, with counts and a digest of those recognised by their format."""
     recognised = F.filter("spans", lambda span: span["is_recognised"])
 
     def count(kind: str) -> Column:

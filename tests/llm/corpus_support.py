@@ -17,7 +17,7 @@ from grandstand.llm.corpus import TABLES
 from grandstand.statements import statement
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "One", "one", "a b", "\u00c9t\u00e9\u00a0\u0130\U0001f3df\u2003x\0y", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "One", "one", "a b", "\u00c9t\u00a0\u0130\U0001f3df\u2003x\0y", "x" * 70_000]
 # Names that the operators use for working columns and results.
 CLASHING_NAMES = ("row", "id", "size", "path", "count", "position", "site", "cut", "text_key", "score", "kind", "a.b")
 

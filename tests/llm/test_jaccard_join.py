@@ -16,7 +16,7 @@ from tests.support import assert_rows
 
 def by_all_pairs(texts: list[str], n_words: int, min_percent: int) -> list[tuple]:
     lists = [words(lowered(text)) for text in texts]
-    sets = [{tuple(found[i : i + n_words]) for i in range(max(len(found) - n_words + 1, bool(found)))} for found in lists]
+    sets = [{tuple(run[i : i + n_words]) for i in range(max(len(run) - n_words + 1, bool(run)))} for run in lists]
     components = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and components[a] != components[b]:

@@ -64,7 +64,8 @@ def test_scores_match_the_textbook(spark, corpus):
     for doc_id, text in texts.items():
         counts = [model.words[token] for token in tokens(text)]
         base = sum(math.log10((count + 0.5) / (n_tokens + 0.5 * (len(model.words) + 1))) for count in counts)
-        expected.append((doc_id, doc_id in held_out, len(counts), sum(map(bool, counts)), n_tokens, base, model.score(text)))
+        tallies = (len(counts), sum(map(bool, counts)), n_tokens)
+        expected.append((doc_id, doc_id in held_out, *tallies, base, model.score(text)))
     assert_rows(queries.language_model_scores(spark, corpus).drop("perplexity"), expected)
 
 

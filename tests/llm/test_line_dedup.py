@@ -15,7 +15,7 @@ def test_result_matches_its_statement(spark, corpus):
 def test_a_coarse_sketch_still_cuts_exactly_at_the_threshold(spark, as_if_large):
     spreads = [*range(285, 316), 20, 900]
     rows = [
-        {"doc_id": site, "source": f"site {site}", "text": "\n".join(f"on {n}" for n in spreads if (site + n) % 900 < n)}
+        {"doc_id": site, "source": str(site), "text": "\n".join(f"on {n}" for n in spreads if (site + n) % 900 < n)}
         for site in range(900)
     ]
     corpus = documents(spark, rows)

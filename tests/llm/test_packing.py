@@ -73,7 +73,8 @@ def test_any_mix_of_lengths_is_packed_in_few_steps(spark, monkeypatch, as_if_lar
 
 
 def test_pieces_that_cannot_be_placed_and_clashing_columns(spark):
-    pieces = spark.createDataFrame([(n, "a", "b", "c") for n in (None, 0, 9, 5, 3)], "length long, id string, size string, offset string")
+    rows = [(n, "a", "b", "c") for n in (None, 0, 9, 5, 3)]
+    pieces = spark.createDataFrame(rows, "length long, id string, size string, offset string")
     unplaced = [(n, "a", "b", None, None) for n in (None, 0, 9)]
     assert_rows(pack_best_fit(pieces, 8), [*unplaced, (5, "a", "b", 0, 0), (3, "a", "b", 5, 0)])
 

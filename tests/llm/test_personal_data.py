@@ -54,7 +54,8 @@ def test_formats_match_plain_python(spark, corpus):
 
 def test_formats_match_plain_python_on_jumbled_fragments(spark, tmp_path):
     dice = random.Random(3)
-    parts = [*"@._-+ ()a\u00e9\U0001f3df", "a@b.c", "1.2", "0255", "256", "4111 1111 1111 1111", "+1 555 010 99", "10.0.0.1"]
+    parts = [*"@._-+ ()a\u00e9\U0001f3df", "a@b.c", "1.2", "0255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 555 010 99", "10.0.0.1"]
     texts = ["".join(dice.choices(parts, k=40)) for _ in range(400)]
     assert_recognised(spark, write_corpus(tmp_path, documents=numbered(["a@b.c_d@e.f", *texts])))
 
@@ -81,7 +82,8 @@ def test_seeds_teach_patterns_whose_finds_teach_further_patterns(spark, as_if_la
 
 
 def test_given_seeds_can_start_a_new_kind(spark):
-    seeds = spark.createDataFrame([(f"AB-100{n}", "badge") for n in range(9)] + [(None, None)], "value string, kind string")
+    known = [(f"AB-100{n}", "badge") for n in range(9)] + [(None, None)]
+    seeds = spark.createDataFrame(known, "value string, kind string")
     assert discovered(spark, [f"badge AB-100{n}." for n in range(10)], seeds=seeds)["AB-1009"] == "badge"
 
 

@@ -26,7 +26,7 @@ def longest_site_rule(url: str | None) -> tuple:
 
 
 def test_the_longest_site_rule_wins(spark, corpus):
-    judged = queries.url_verdicts(spark, corpus).selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, null)")
+    judged = queries.url_verdicts(spark, corpus).selectExpr("* except (verdict, glob)", "nvl2(rule, verdict, null)")
     assert_rows(judged, [(row["page_id"], *longest_site_rule(row["url"])) for row in stored_rows(corpus, "pages")])
 
 
@@ -34,11 +34,11 @@ def test_the_longest_site_rule_wins(spark, corpus):
 def test_many_globs_at_once_match_like_regular_expressions(seed, monkeypatch):
     monkeypatch.setattr(url_filter, "STATE_WORDS_AT_ONCE", 5000)
     dice = random.Random(seed)
-    tokens = {"a": "a", "b": "b", "\u00e9": "\u00e9", "/": "/", "?": "[^/?]", r"\?": r"\?", "*a": "[^/?]*a", "**b": ".*b"}
+    tokens = {plain: plain for plain in "ab\u00e9/"} | {"?": "[^/?]", r"\?": r"\?", "*a": "[^/?]*a", "**b": ".*b"}
     rules = [dice.choices(list(tokens), k=dice.randint(2, 9)) for _ in range(150)] + [[], ["a"] * 200]
     texts = ["".join(dice.choices("aabb\u00e9/?", k=dice.randint(0, 12))) for _ in range(1500)] + ["a" * 200]
     patterns = [re.compile("".join(map(tokens.get, rule))) for rule in rules]
-    expected = [next((n for n, pattern in enumerate(patterns) if pattern.fullmatch(text)), len(rules)) for text in texts]
+    expected = [next((n for n, regex in enumerate(patterns) if regex.fullmatch(text)), len(rules)) for text in texts]
     assert GlobAutomaton(["".join(rule) for rule in rules]).first_matches(pa.array(texts)).tolist() == expected
 
 
@@ -55,7 +55,8 @@ def test_a_site_rule_is_not_fooled_by_paths_queries_or_longer_names(spark):
 
 
 def test_ties_repeated_rows_clashing_columns_and_no_rules(spark):
-    pages = spark.createDataFrame([(None, "x://h/p", "mine", "mine")] * 2, "page_id long, url string, host string, key string")
+    rows = [(None, "x://h/p", "mine", "mine")] * 2
+    pages = spark.createDataFrame(rows, "page_id long, url string, host string, key string")
     rules = [UrlRule("review", "**", "first"), UrlRule("block", "**", "second")]
     assert_rows(judge_urls(pages, rules), [(None, "h", "/p", "first", "**", "review")] * 2)
     assert_rows(judge_urls(pages, [], otherwise="block"), [(None, "h", "/p", None, None, "block")] * 2)
