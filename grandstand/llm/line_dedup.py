@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.rows import text_key, unpack_row, whole_row
 from grandstand.llm.text import has_word, let, lines_of, positions_of
-from grandstand.operators.joins import broadcast_if_small
+from grandstand.operators.joins import allow_skew_split, broadcast_if_small
 from grandstand.sources.workspace import materialize_columns
 
 MIN_SITES = 10
@@ -77,7 +77,7 @@ def remove_boilerplate(
 
     text = F.col("row.text")
     return unpack_row(
-        documents.select(text_key(), whole_row()).join(cuts, "text_key", "left"),
+        documents.select(text_key(), whole_row()).join(allow_skew_split(cuts), "text_key", "left"),
         text=F.when(F.col("cut").isNull(), text).otherwise(let(lines_of(text), rest)),
         n_lines_removed=F.coalesce(F.array_size("cut"), F.lit(0)).cast("long"),
     )
