@@ -105,6 +105,29 @@ def _candidates(files: DataFrame, index: Mapping[str, list[dict]], min_score: fl
     )
 
 
+def _verified(candidates: DataFrame, files: DataFrame, notices: Sequence[Notice], slack: int) -> DataFrame:
+    """The candidates among whose words all key phrases of their notice stand, with the notice's label."""
+    demands = [
+        {"label": notice.label, "length": len(_words(notice.text)), "phrases": [*{*map(_plain, notice.key_phrases)}]}
+        for notice in notices
+    ]
+    demand = constant(demands, "array<struct<label: string, length: int, phrases: array<string>>>")[F.col("notice")]
+    first, last = F.col("start") - slack, F.col("start") + demand["length"] + 2 * slack
+    # A file is cut into stretches so long that a candidate reaches into at most two, and meets only their phrases.
+    reach = max((each["length"] for each in demands), default=0) + 3 * slack
+    places = files.select("file_id", F.inline("places").alias("phrase", "place"))
+    return (
+        candidates.withColumn("phrase", F.explode(demand["phrases"]))
+        .withColumn("stretch", F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach))))
+        .join(places.withColumn("stretch", F.floor(F.col("place") / reach)), ["file_id", "phrase", "stretch"])
+        .where(F.col("place").between(first, last))
+        .groupBy(*candidates.columns)
+        .agg(F.collect_set("phrase").alias("found"))
+        .where(F.size("found") == F.size(demand["phrases"]))
+        .withColumn("label", demand["label"])
+    )
+
+
 def scan_licenses(
     documents: DataFrame,
     notices: Sequence[Notice] = NOTICES,
@@ -133,22 +156,10 @@ def scan_licenses(
         documents.select("doc_id", F.inline(landmarks)).withColumn("file_id", F.monotonically_increasing_id())
     )
 
-    demands = [
-        {"label": notice.label, "length": len(_words(notice.text)), "phrases": [*map(_plain, notice.key_phrases)]}
-        for notice in notices
-    ]
-    demand = constant(demands, "array<struct<label: string, length: int, phrases: array<string>>>")[F.col("notice")]
-
-    def stands_there(phrase: Column) -> Column:
-        first, last = F.col("start") - slack, F.col("start") + demand["length"] + 2 * slack
-        return F.exists("places", lambda place: place["start"].between(first, last) & (place["phrase"] == phrase))
-
     best = F.max(F.struct("score", (-F.col("start")).alias("earliness"), "start"))
     matches = (
-        _candidates(files, index, min_score, slack)
-        .join(files.where(F.size("places") > 0).select("file_id", "places"), "file_id")
-        .where(F.forall(demand["phrases"], stands_there))
-        .groupBy("file_id", demand["label"].alias("label"))
+        _verified(_candidates(files, index, min_score, slack), files, notices, slack)
+        .groupBy("file_id", "label")
         .agg(best.alias("best"))
         .groupBy("file_id")
         .agg(F.sort_array(F.collect_list(F.struct("label", "best.start", "best.score"))).alias("matches"))
