@@ -12,7 +12,7 @@ from grandstand.llm.language_model import score_documents, train_language_model
 from grandstand.llm.licenses import scan_licenses
 from grandstand.llm.line_dedup import remove_boilerplate
 from grandstand.llm.mixing import Mixture, mix_sources
-from grandstand.llm.packing import pack_best_fit
+from grandstand.llm.packing import assemble_sequences, pack_best_fit
 from grandstand.llm.personal_data import KINDS, find_personal_data
 from grandstand.llm.quality import fit_log_ratios, judge_quality, trusted_documents
 from grandstand.llm.tokenizing import token_pieces, tokenizer_file
@@ -77,9 +77,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_documents(spark, data_dir)).drop("matches")
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return token_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
-    pieces = token_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces(documents, tokenizer_dir)
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -88,6 +92,11 @@ def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed sequences themselves, with their token ids."""
+    return assemble_sequences(pack_best_fit(_pieces(read_documents(spark, data_dir), tokenizer_dir), SEQUENCE_TOKENS))
+
+
 def fit_quality(documents: DataFrame, data_dir: str) -> list[float]:
     """The log ratios between the documents that the data folder's labels call good and all of them."""
     labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
