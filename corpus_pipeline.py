@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.llm import cli
 from grandstand.llm.corpus import TABLES, read_documents
 from grandstand.llm.jaccard_join import drop_near_duplicates
 from grandstand.llm.mixing import mix_sources
@@ -69,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize_columns(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    cli.main([run])
