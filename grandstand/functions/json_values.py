@@ -1,18 +1,29 @@
 """Strict reading of JSON text. Nothing here fails on bad input, and a bad value spoils only itself.
 
 Nested documents are parsed to VARIANT, which keeps the JSON type of every value. Lists of flat records
-go through ``from_json``, which is several times faster on them.
+are parsed to structs, which is several times faster on them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from grandstand.functions.arrays import using
+
+# Only standard JSON, but with texts and numbers of any length.
+PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# A field name that no input can know.
+_END_MARK = uuid.uuid4().hex
 _WRITTEN_AS_TEXT = ("string", "date", "timestamp_ntz")
 
 
@@ -23,21 +34,26 @@ class Field(NamedTuple):
     data_type: str = "string"
 
 
-def using(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once however often the body mentions it."""
-    return F.transform(F.array(value), body)[0]
+def _whole_value(text: Column | str, data_type: str) -> Column:
+    # An object that repeats a field name is still JSON, and the last value counts. Only the session can allow that.
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Spark's parser stops after the first value and ignores the rest of the text. As the first of two fields,
+    # the text has to be exactly one value for the parser to find the end mark in second place.
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END_MARK}":null}}'))
+    names = F.array(F.lit("value"), F.lit(_END_MARK))
+    pair = F.from_json(wrapped, f"map<string, {data_type}>", PARSER_OPTIONS)
+    return using(pair, lambda parsed: F.when(F.map_keys(parsed) == names, parsed["value"]))
 
 
-def _whole_value(text: Column | str, parse_list: Callable[[Column], Column]) -> Column:
-    # Spark's parsers stop after the first value and ignore the rest of the text. As the first of two list
-    # elements, the text has to be exactly one value for the parser to find the empty list in second place.
-    pair = parse_list(F.concat(F.lit("["), text, F.lit(",[]]")))
-    return using(pair, lambda parsed: F.when(F.slice(parsed, 2, 2).cast("string") == "[[]]", parsed[0]))
+def parse_object(text: Column, only: Iterable[str] | None = None) -> Column:
+    """The text as VARIANT if it is one JSON object, else null.
 
-
-def parse_object(text: Column) -> Column:
-    """The text as VARIANT if it is one JSON object, else null."""
-    value = _whole_value(text, lambda pair: F.try_parse_json(pair).try_cast("array<variant>"))
+    Given ``only`` some top-level fields, the object has just those, null where absent, and the others are skipped.
+    """
+    if only is None:
+        value = _whole_value(text, "variant")
+    else:
+        value = F.to_variant_object(_whole_value(text, f"struct<{', '.join(f'`{name}`: variant' for name in only)}>"))
     return F.when(text.rlike(r"\A\s*\{"), value)
 
 
@@ -51,6 +67,11 @@ def elements(value: Column, path: str) -> Column:
     return F.coalesce(member(value, path, "array<variant>"), F.array().cast("array<variant>"))
 
 
+def fields_of(value: Column) -> Column:
+    """A VARIANT object as a map from its field names to their VARIANT values."""
+    return value.try_cast("map<string, variant>")
+
+
 def as_integer(value: Column) -> Column:
     """A VARIANT as BIGINT if it is a JSON integer. Quoted digits and fractions are not."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
@@ -79,7 +100,7 @@ def read_fields(value: Column, fields: Mapping[str, Field]) -> list[Column]:
 
 def parse_objects(text: Column | str, element_type: str) -> Column:
     """The text as an array of structs or maps if it is one JSON array of objects, else null."""
-    value = _whole_value(text, lambda pair: F.from_json(pair, f"array<array<{element_type}>>", _STRICT))
+    value = _whole_value(text, f"array<{element_type}>")
     return using(value, lambda objects: F.when(F.forall(objects, F.isnotnull), objects))
 
 

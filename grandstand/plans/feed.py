@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import compact_date
-from grandstand.functions.json_values import Field, parse_objects, parse_records, record_columns, using
+from grandstand.functions.json_values import Field, parse_objects, parse_records, record_columns
 from grandstand.operators.aggregates import latest_per_key
+from grandstand.operators.reshape import with_costly_column
 from grandstand.sources.schemas import FEED_ENTITIES, TABLES
 from grandstand.sources.tables import read_json_table
 from grandstand.sources.workspace import materialize
@@ -45,8 +46,22 @@ def _field_name(column: str) -> str:
     return first + "".join("UTC" if word == "utc" else word.capitalize() for word in rest)
 
 
-def _fields(entity: str, columns: Sequence[str]) -> dict[str, Field]:
-    return {column: Field(_field_name(column), TABLES[entity][column]) for column in columns}
+def _parse_cell(entity: str) -> Column:
+    columns = {name: data_type for name, data_type in TABLES[entity].items() if name != "data_date"}
+    fields = {name: Field(_field_name(name), data_type) for name, data_type in columns.items()}
+    records = parse_records(f"{entity}_json", fields)
+    return F.transform(records, lambda record: F.struct(*record_columns(record, fields)))
+
+
+def with_records(feed: DataFrame, entities: Sequence[str]) -> DataFrame:
+    """Add each entity's typed records as ``<entity>_records``, null for a null or unreadable cell.
+
+    This one parse decides both what is loaded and what is quarantined. A cell that is parsed already is left alone.
+    """
+    for entity in entities:
+        if f"{entity}_records" not in feed.columns:
+            feed = with_costly_column(feed, f"{entity}_records", _parse_cell(entity))
+    return feed
 
 
 def with_data_date(feed: DataFrame) -> DataFrame:
@@ -59,15 +74,11 @@ def dated_deliveries(feed: DataFrame) -> DataFrame:
     return with_data_date(feed).where(F.isnotnull("data_date"))
 
 
-def entity_records(feed: DataFrame, entity: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """All records of an entity's readable cells, with their day (null if invalid) and delivery order.
-
-    Only the fields behind ``columns`` are parsed; by default those of the entity's whole table.
-    """
-    fields = _fields(entity, columns or [name for name in TABLES[entity] if name != "data_date"])
-    records = F.posexplode(parse_records(f"{entity}_json", fields)).alias("position", "record")
-    spread = with_data_date(feed).select("data_date", "received_at", "delivery_id", records)
-    return spread.select("data_date", *record_columns(F.col("record"), fields), *DELIVERY_ORDER)
+def entity_records(feed: DataFrame, entity: str) -> DataFrame:
+    """All records of an entity's readable cells, with their day (null if invalid) and delivery order."""
+    records = F.posexplode(f"{entity}_records").alias("position", "record")
+    spread = with_records(with_data_date(feed), [entity]).select("data_date", "received_at", "delivery_id", records)
+    return spread.select("data_date", "record.*", *DELIVERY_ORDER)
 
 
 def entity_table(feed: DataFrame, entity: str) -> DataFrame:
@@ -88,6 +99,16 @@ def corrected_table(feed: DataFrame, entity: str) -> DataFrame:
     return records.select(*TABLES[entity])
 
 
+def _n_without_key(entity: str) -> Column:
+    return F.array_size(F.filter(F.col(f"{entity}_records")[RECORD_KEYS[entity]], F.isnull))
+
+
+def parsed_deliveries(feed: DataFrame, entities: Sequence[str] = FEED_ENTITIES) -> DataFrame:
+    """The feed ``with_records``, for storing: of the cells' text, only that of the faulty ones is kept."""
+    faulty = {f"{name}_json": F.when(~_n_without_key(name).eqNullSafe(0), F.col(f"{name}_json")) for name in entities}
+    return with_records(feed, entities).withColumns(faulty)
+
+
 def delivery_faults(feed: DataFrame, entities: Sequence[str] = FEED_ENTITIES) -> DataFrame:
     """One row (delivery_id, column_name, reason, n_bad, raw_value) per faulty column of a delivery.
 
@@ -104,18 +125,13 @@ def delivery_faults(feed: DataFrame, entities: Sequence[str] = FEED_ENTITIES) ->
         )
 
     def cell_fault(entity: str) -> Column:
-        cell, key = f"{entity}_json", RECORD_KEYS[entity]
-        keys = parse_records(cell, _fields(entity, [key]))[_field_name(key)]
-        unreadable = fault(cell, "unreadable", F.lit(1))
-        checked = using(
-            F.array_size(F.filter(keys, F.isnull)),
-            lambda n_bad: F.when(n_bad.isNull(), unreadable).when(n_bad > 0, fault(cell, "missing_key", n_bad)),
-        )
-        return F.when(F.isnotnull(cell), checked)
+        cell, n_bad = f"{entity}_json", _n_without_key(entity)
+        unreadable = F.when(F.isnotnull(cell) & n_bad.isNull(), fault(cell, "unreadable", F.lit(1)))
+        return unreadable.when(n_bad > 0, fault(cell, "missing_key", n_bad))
 
     date_fault = F.when(F.isnull("data_date"), fault("feed_date", "bad_date", F.lit(1)))
     faults = F.array_compact(F.array(date_fault, *map(cell_fault, entities)))
-    return with_data_date(feed).select("delivery_id", F.inline(faults))
+    return with_records(with_data_date(feed), entities).select("delivery_id", F.inline(faults))
 
 
 def cell_entities(feed: DataFrame) -> list[str]:

@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Dated folders cost time per day, not per byte, so small writes keep their parallelism.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # A document that repeats a field name is still JSON; the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Per-player stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -97,6 +97,8 @@ def test_listed_days_are_found_as_dates_and_as_compact_text(evaluate):
 def test_an_object_is_the_whole_text(evaluate):
     good = ["{}", ' {"a": [1]}\n']
     bad = ['{"a": 1} x', "{}{}", "{},{}", "{}]", '{"a": ', "{'a': 1}", "[{}]", "null", "7", "", None]
+    good += ['{"a": 1, "a": 2}', '{"a": [{"b": 1, "b": 2}]}', '{"a": %s}' % ("9" * 2000)]
+    bad += ['{"a":1},[]] junk', '{}, "value": {}', '{}, "b": null} junk']
     parsed = evaluate(json_values.parse_object(F.col("a")).isNotNull(), "a string", *good, *bad)
     assert parsed == [True] * len(good) + [False] * len(bad)
 
@@ -104,6 +106,7 @@ def test_an_object_is_the_whole_text(evaluate):
 def test_a_list_of_objects_holds_nothing_else(evaluate):
     good = {"[]": 0, ' [{}, {"a": "x"}] ': 2}
     bad = ["[{}, 1]", "[{}, null]", "[[{}]]", "{}", "[{}", "[{}] []", "[{}],[]", '["{}"]', "null", "", None]
+    bad += ['[{"a":1}],[]] junk', '[{}], "b": []']
     sizes = evaluate(F.array_size(json_values.parse_objects("a", "struct<a: int>")), "a string", *good, *bad)
     assert sizes == [*good.values(), *[None] * len(bad)]
 
@@ -129,6 +132,7 @@ def test_damaged_json_is_readable_exactly_if_python_can_read_it(evaluate):
     objects = evaluate(json_values.parse_object(F.col("a")).isNotNull(), "a string", *texts)
     lists = evaluate(json_values.parse_objects("a", "struct<a: int, c: double>").isNotNull(), "a string", *texts)
     assert dict(zip(texts, objects)) == {text: isinstance(value, dict) for text, value in zip(texts, values)}
+    assert evaluate(json_values.parse_object(F.col("a"), only=["c"]).isNotNull(), "a string", *texts) == objects
     assert dict(zip(texts, lists)) == {
         text: isinstance(value, list) and all(isinstance(element, dict) for element in value)
         for text, value in zip(texts, values)
