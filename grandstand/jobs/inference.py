@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.json_values import Field, parse_objects
@@ -13,11 +13,15 @@ from grandstand.operators.profiling import column_profile
 from grandstand.operators.reshape import stack
 from grandstand.plans.feed import cell_entities, dated_deliveries, untyped_records
 from grandstand.sources.parallel import for_each_table
+from grandstand.sources.schemas import quoted
 from grandstand.sources.tables import read_as_stored, spread_for_parsing, store, table_path
 from grandstand.sources.workspace import fresh_folder
 
-# Beyond this, field names are data rather than a schema, and do not belong in columns.
-MAX_FIELDS = 10_000
+# An entity's rarer fields, beyond this many, are data rather than a schema. They share the map column OTHER_FIELDS.
+MAX_COLUMNS = 500
+OTHER_FIELDS = "other_fields"
+# A double holds every integer up to this size, and not all beyond it.
+_EXACT_IN_DOUBLE = 2**53
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _UTC_TIME = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?"
@@ -46,52 +50,68 @@ def _lossless_type(kind: Column) -> Column:
 def _common_type(types: Collection[str]) -> str:
     if set(types) == {"bigint", "double"}:
         return "double"
-    return next(iter(types)) if len(types) == 1 else "string"
+    kinds = {kind.removeprefix("wide ") for kind in types}
+    return kinds.pop() if len(kinds) == 1 else "string"
 
 
 def _free_column_name(field: str, taken: Collection[str]) -> str:
     name = re.sub(r"\W|(?<=[a-z0-9])(?=[A-Z])", "_", field).lower() or "unnamed"
-    while name in taken or name == "data_date":
+    while name in taken or name in ("data_date", OTHER_FIELDS):
         name += "_"
     return name
 
 
-def infer_fields(feed: DataFrame) -> dict[str, dict[str, Field]]:
-    """Each entity's columns, from one pass over all records. Nested or mixed values are kept as text."""
+def infer_fields(feed: DataFrame, max_columns: int = MAX_COLUMNS) -> dict[str, dict[str, Field]]:
+    """Each entity's columns, from one pass over all records. Nested or mixed values are kept as text.
+
+    An entity with more than ``max_columns`` fields has columns for the most frequent, and OTHER_FIELDS for the rest.
+    """
+    value, kind = F.col("value"), F.col("kind")
     values = untyped_records(feed, "variant").select("entity", F.explode("record").alias("field", "value"))
-    text_type = F.when(F.col("kind") == "STRING", _text_type(F.col("value").cast("string"))).alias("text_type")
-    kinds = values.withColumn("kind", F.schema_of_variant("value")).select("entity", "field", "kind", text_type)
-    seen_types = F.collect_set(F.coalesce("text_type", _lossless_type(F.col("kind"))))
-    found = kinds.distinct().groupBy("entity", "field").agg(seen_types).limit(MAX_FIELDS + 1).collect()
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"The feed has more than {MAX_FIELDS} field names; feed_field_drift lists them.")
+    is_wide = ~value.try_cast("bigint").between(-_EXACT_IN_DOUBLE, _EXACT_IN_DOUBLE)
+    finer = F.when(kind == "STRING", _text_type(value.cast("string"))).when((kind == "BIGINT") & is_wide, "wide bigint")
+    kinds = values.withColumn("kind", F.schema_of_variant(value)).groupBy("entity", "field", kind, finer.alias("finer"))
+    seen_types = F.collect_set(F.coalesce("finer", _lossless_type(kind)))
+    fields = kinds.count().groupBy("entity", "field").agg(seen_types, F.sum("count").alias("n_values"))
+    rank = F.row_number().over(Window.partitionBy("entity").orderBy(F.desc("n_values"), "field"))
+    found = fields.withColumn("rank", rank).where(F.col("rank") <= max_columns + 1).collect()
+
     entities: dict[str, dict[str, Field]] = {entity: {} for entity in cell_entities(feed)}
-    for entity, field, types in sorted(found):
+    for entity, field, types, _, _ in sorted(row for row in found if row.rank <= max_columns):
         entities[entity][_free_column_name(field, entities[entity])] = Field(field, _common_type(types))
+    for row in found:
+        if row.rank > max_columns:
+            entities[row.entity][OTHER_FIELDS] = Field("*", "map<string,string>")
     return entities
 
 
-def _unnest(feed: DataFrame, entity: str, fields: Mapping[str, Field]) -> DataFrame:
+def _unnest(feed: DataFrame, entity: str, all_fields: Mapping[str, Field]) -> DataFrame:
+    cell, fields = f"{entity}_json", {name: field for name, field in all_fields.items() if name != OTHER_FIELDS}
+    paths = [field.path for field in fields.values()]
+
     def struct_of(names: Collection[str]) -> str:
         parsed_as = ("string" if kind in _TEMPORAL_LAYOUTS else kind for _, kind in fields.values())
-        members = (f"`{name.replace('`', '``')}`: {kind}" for name, kind in zip(names, parsed_as))
-        return f"struct<{', '.join(members)}>"
+        return f"struct<{', '.join(f'{quoted(name)}: {kind}' for name, kind in zip(names, parsed_as))}>"
 
     # Fields are renamed by position, because their own names may differ only in case.
-    records = parse_objects(f"{entity}_json", struct_of([field.path for field in fields.values()]))
-    renamed = F.explode(records.cast(f"array<{struct_of(fields)}>")).alias("record")
-    columns = (F.col("record")[name].cast(field.data_type).alias(name) for name, field in fields.items())
-    return dated_deliveries(feed).select("data_date", renamed).select("data_date", *columns)
+    readings = [parse_objects(cell, struct_of(paths)).cast(f"array<{struct_of(fields)}>").alias("record")]
+    columns = [F.col("record")[name].cast(field.data_type).alias(name) for name, field in fields.items()]
+    if OTHER_FIELDS in all_fields:
+        readings.append(parse_objects(cell, "map<string, string>").alias("texts"))
+        columns.append(F.map_filter("texts", lambda path, _: ~path.isin(paths)).alias(OTHER_FIELDS))
+    return dated_deliveries(feed).select("data_date", F.inline(F.arrays_zip(*readings))).select("data_date", *columns)
 
 
-def feed_unnest_inferred(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_unnest_inferred(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """Write a table for every JSON cell column, with all fields that ever appear and types from the data.
 
     Returns each column of the written tables with its JSON field, type and number of values.
     """
     output_dir = output_dir or fresh_folder(spark, "feed-inferred")
     feed = spread_for_parsing(read_as_stored(spark, data_dir, ["daily_feed"])["daily_feed"])
-    entities = infer_fields(feed)
+    entities = infer_fields(feed, max_columns)
 
     def written(entity: str) -> DataFrame:
         fields = entities[entity]

@@ -6,16 +6,18 @@ entity can never replace a dimension of the same name.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.operators.profiling import column_profile
 from grandstand.operators.reshape import stack
-from grandstand.plans.feed import corrected_table, delivery_faults, entity_table
-from grandstand.sources.csv_files import read_csv, read_csv_by_name, write_csv
+from grandstand.plans.feed import corrected_table, delivery_faults, entity_table, parsed_deliveries
+from grandstand.sources.csv_files import DECIMAL_NUMBER, read_csv_by_name, read_csv_inferred, write_csv
 from grandstand.sources.parallel import for_each_table
-from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES
+from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES, quoted
 from grandstand.sources.tables import publish_table, read_json_table, read_table, spread_for_parsing, store, table_path
 from grandstand.sources.workspace import fresh_folder, materialize_columns
 
@@ -29,26 +31,33 @@ def load_dimensions(
 ) -> dict[str, DataFrame]:
     """Load each ``<name>.csv`` of a folder, replacing the table of that name.
 
-    Seasons, teams and players have declared columns; those of any other dimension are taken from the data.
+    Seasons, teams and players have declared columns. Further columns and dimensions get their types from the data.
     """
 
-    def read(name: str) -> DataFrame:
+    def load(name: str) -> DataFrame:
         if name not in DIMENSION_TABLES:
-            return read_csv(spark, f"{csv_dir}/{name}.csv")
+            return _load_undeclared(spark, csv_dir, tables_dir, name)
         key, *_ = TABLES[name]
-        return read_csv_by_name(spark, f"{csv_dir}/{name}.csv", TABLES[name], key, rename)
+        rows = read_csv_by_name(spark, f"{csv_dir}/{name}.csv", TABLES[name], key, rename)
+        return publish_table(rows, f"dim_{name}", table_path(tables_dir, name))
 
-    return {name: publish_table(read(name), f"dim_{name}", table_path(tables_dir, name)) for name in names}
+    return {name: load(name) for name in names}
+
+
+def _load_undeclared(spark: SparkSession, csv_dir: str, tables_dir: str, name: str) -> DataFrame:
+    """Its folder has the prefix too, since a file such as awards can be named like an entity of the feed."""
+    table = "dim_" + re.sub(r"[^0-9A-Za-z]", "_", name)
+    return publish_table(read_csv_inferred(spark, f"{csv_dir}/{name}.csv"), table, table_path(tables_dir, table))
 
 
 def read_feed_csv(spark: SparkSession, csv_dir: str, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """A folder's ``daily_feed.csv``, read once and set aside by column so that an entity scans only its cells.
+    """A folder's ``daily_feed.csv``, parsed once and set aside by column so that an entity scans only its records.
 
     A plain day table, with just the date and the cells, gets a delivery id for each of its rows.
     """
     deliveries = read_csv_by_name(spark, f"{csv_dir}/daily_feed.csv", TABLES["daily_feed"], "feed_date", rename)
     identified = deliveries.withColumn("delivery_id", F.coalesce("delivery_id", F.monotonically_increasing_id()))
-    return materialize_columns(spread_for_parsing(identified))
+    return materialize_columns(parsed_deliveries(spread_for_parsing(identified)))
 
 
 def load_feed(
@@ -76,12 +85,18 @@ def describe_days(entities: Mapping[str, DataFrame]) -> DataFrame:
     return records.groupBy("entity", "data_date").agg(F.count("*").alias("n_records"), *distinct)
 
 
-def csv_load(spark: SparkSession, data_dir: str, output_dir: str, rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Turn the season, team, player and feed CSV files into a data folder that the reports can read.
+def csv_load(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    rename: Mapping[str, str] | None = None,
+    dimensions: Sequence[str] = DIMENSION_TABLES,
+) -> DataFrame:
+    """Turn the CSV files of the dimensions and of the feed into a data folder that the reports can read.
 
-    A record that was sent again or corrected is loaded once, in its latest version.
+    A record that was sent again or corrected is loaded once, in its latest version. Dimensions keep all their columns.
     """
-    load_dimensions(spark, data_dir, output_dir, rename=rename)
+    load_dimensions(spark, data_dir, output_dir, dimensions, rename)
     return describe_days(load_feed(read_feed_csv(spark, data_dir, rename), output_dir, corrected_table))
 
 
@@ -100,6 +115,32 @@ def dimension_csv_load(spark: SparkSession, data_dir: str, output_dir: str | Non
     return load_dimensions(spark, f"{output_dir}/csv", f"{output_dir}/dimensions")["players"]
 
 
+def _describe_columns(table: DataFrame) -> DataFrame:
+    texts = F.array(*(F.col(quoted(name)).cast("string") for name in table.columns))
+    distinct = table.select(F.posexplode(texts).alias("index", "text")).distinct()
+    facts = distinct.groupBy((F.col("index") + 1).alias("position")).agg(
+        F.count("text").alias("n_distinct"), F.bool_and(F.col("text").rlike(DECIMAL_NUMBER)).alias("is_number")
+    )
+    described = column_profile(table).join(facts, "position", "left").fillna({"n_distinct": 0, "is_number": False})
+    return described.select("column_name", "position", "n_rows", "n_filled", "n_distinct", "is_number", "data_type")
+
+
+def dimension_files_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dimensions: Sequence[str] = DIMENSION_TABLES
+) -> DataFrame:
+    """Load any CSV files as named tables, knowing only their names, and describe every column loaded.
+
+    A column of decimal numbers is loaded as numbers; it stays text only if a number would need more than 38 digits.
+    """
+    output_dir = output_dir or fresh_folder(spark, "dimension-files")
+
+    def load(name: str) -> DataFrame:
+        table = _load_undeclared(spark, data_dir, output_dir, name)
+        return _describe_columns(table).select(F.lit(name).alias("table_name"), "*")
+
+    return stack(for_each_table(spark, dimensions, load))
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set the feed's faulty dates and cells aside in a quarantine table, and list them with their reasons."""
     output_dir = output_dir or fresh_folder(spark, "quarantine")

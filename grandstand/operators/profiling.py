@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.numeric import nan_to_null
+from grandstand.sources.schemas import quoted
 
 # 2^14 registers give a distinct-count sketch a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
 
 def _values(rows: DataFrame) -> list[Column]:
-    columns = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns]
+    columns = [F.col(quoted(name)) for name in rows.columns]
     floating = [data_type in ("float", "double") for _, data_type in rows.dtypes]
     return [nan_to_null(column) if is_float else column for column, is_float in zip(columns, floating)]
 

@@ -144,6 +144,11 @@ TABLES["daily_feed"] = {
 }
 
 
+def quoted(name: str) -> str:
+    """A column name as Spark must be given it, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """The schema text that Spark's readers take."""
-    return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in columns.items())
