@@ -1,31 +1,50 @@
 """Merging the feed's new and corrected records into stored tables.
 
 A stored row remembers the delivery it came from, so deliveries can be applied in any order and any number
-of times. A table starts from the history in the data folder, which any delivery for the same day overrules.
+of times. Each run merges the deliveries that it has not applied yet and the history rows that the table still
+lacks, so history may arrive late. Any delivery for the same day overrules the history.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import latest_per_key
-from grandstand.operators.joins import enrich
+from grandstand.operators.joins import broadcast_if_small, enrich
 from grandstand.plans.feed import DELIVERY_ORDER, entity_records, usable_record
 from grandstand.plans.scores import PLAYER_DAY, counted_days
 from grandstand.sources.schemas import TABLES, TARGETS
 from grandstand.sources.stored_table import StoredTable
-from grandstand.sources.tables import read_json_table, read_table, store
+from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store
 from grandstand.sources.workspace import fresh_folder, materialize
 
 _GAME_VERSION = ("data_date", *DELIVERY_ORDER)
 
 
-def _usable_records(spark: SparkSession, data_dir: str, output_dir: str, entity: str) -> DataFrame:
-    """The entity's records that have a day and a key. The others are set aside."""
-    records = materialize(entity_records(read_json_table(spark, data_dir, "daily_feed"), entity))
-    store(records.where(~usable_record(entity)), f"{output_dir}/set_aside/{entity}")
-    return records.where(usable_record(entity))
+@contextmanager
+def _new_records(spark: SparkSession, data_dir: str, output_dir: str, entity: str) -> Iterator[DataFrame]:
+    """The entity's records with a day and a key in the deliveries not applied yet; the others are set aside.
+
+    The deliveries are recorded as applied when the block has ended, so a run that stops is simply repeated.
+    """
+    record = f"{output_dir}/applied_deliveries/{entity}"
+    applied = read_if_stored(spark, record, "delivery_id bigint")
+    feed = read_table(spark, data_dir, "daily_feed")
+    new_ids = materialize(feed.select("delivery_id").join(applied, "delivery_id", "left_anti"))
+    n_new, first, last = new_ids.agg(F.count("*"), F.min("delivery_id"), F.max("delivery_id")).first()
+    # The range lets the scan skip the files of earlier deliveries.
+    candidates = spread_for_parsing(feed).where(F.col("delivery_id").between(first, last))
+    deliveries = candidates.join(broadcast_if_small(new_ids, n_new), "delivery_id", "left_semi")
+    records = materialize(entity_records(deliveries, entity))
+    if n_new:
+        store(records.where(~usable_record(entity)), f"{output_dir}/set_aside/{entity}/n_earlier={applied.count()}")
+    yield records.where(usable_record(entity))
+    if n_new:
+        new_ids.write.parquet(record, mode="append")
 
 
 def stored_engagement(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -40,6 +59,12 @@ def stored_games(spark: SparkSession, output_dir: str) -> StoredTable:
     return StoredTable(spark, f"{output_dir}/current_games", columns, ["game_pk"], dated_by="data_date")
 
 
+def _not_among(distinct_rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """An anti join, written so that Spark cannot move it before the removal of copies."""
+    found = enrich(distinct_rows, others.select(*keys, F.lit(True).alias("is_found")), keys)
+    return found.where(F.isnull("is_found")).drop("is_found")
+
+
 def _latest_targets(records: DataFrame) -> DataFrame:
     return latest_per_key(records, PLAYER_DAY, DELIVERY_ORDER)
 
@@ -69,10 +94,10 @@ def engagement_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     output_dir = output_dir or fresh_folder(spark, "engagement-upsert")
     table = stored_engagement(spark, output_dir)
     history = counted_days(read_table(spark, data_dir, "engagement")).select(*PLAYER_DAY, *TARGETS)
-    new = _latest_targets(_usable_records(spark, data_dir, output_dir, "engagement"))
-    if not table.created:
-        new = new.unionByName(history.join(new, PLAYER_DAY, "left_anti"), allowMissingColumns=True)
-    table.merge(new, _latest_targets)
+    unseen = _not_among(history, table.read(), PLAYER_DAY)
+    with _new_records(spark, data_dir, output_dir, "engagement") as records:
+        new = _latest_targets(records)
+        table.merge(new.unionByName(_not_among(unseen, new, PLAYER_DAY), allowMissingColumns=True), _latest_targets)
     return _with_action(table.read(), history).select(*PLAYER_DAY, *TARGETS, "action")
 
 
@@ -83,11 +108,12 @@ def games_feed_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output_dir = output_dir or fresh_folder(spark, "games-upsert")
     table = stored_games(spark, output_dir)
-    versions = _usable_records(spark, data_dir, output_dir, "games")
-    if not table.created:
-        versions = versions.unionByName(read_table(spark, data_dir, "games"), allowMissingColumns=True)
+    seen = table.read().select("game_pk", F.explode("days").alias("data_date"))
+    unseen = _not_among(read_table(spark, data_dir, "games").distinct(), seen, ["game_pk", "data_date"])
     days = F.sort_array(F.collect_set("data_date"))
-    table.merge(latest_per_key(versions, ["game_pk"], _GAME_VERSION, days=days), _latest_games)
+    with _new_records(spark, data_dir, output_dir, "games") as records:
+        versions = records.unionByName(unseen, allowMissingColumns=True)
+        table.merge(latest_per_key(versions, ["game_pk"], _GAME_VERSION, days=days), _latest_games)
 
     return table.read().select(
         *("game_pk", "data_date", "game_type", "home_id", "away_id", "home_score", "away_score"),

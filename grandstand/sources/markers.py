@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """The paths of those of the names that are in the folder, found without listing it."""
+    file_system, _ = _locate(spark, folder)
+    locate = spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in (f"{folder}/{name}" for name in names) if file_system.exists(locate(path))]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with the scheme and host that Spark would read it under."""
     file_system, location = _locate(spark, path)

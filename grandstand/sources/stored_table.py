@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import datetime as dt
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grandstand.functions.calendar import is_one_of
 from grandstand.operators.aggregates import distinct_days
-from grandstand.sources.markers import exists, read_marker, write_marker
+from grandstand.sources.markers import existing, read_marker, write_marker
 from grandstand.sources.schemas import ddl
-from grandstand.sources.tables import no_rows
+from grandstand.sources.tables import no_rows, store
 from grandstand.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """One row per key under ``<folder>/rows``, in a subfolder per month or year of the column ``dated_by``.
+    """One row per key under ``<folder>/rows``, in a subfolder per day, month or year of the column ``dated_by``.
 
-    An update rewrites only the periods it touches. Their new content is first written in full to
+    An update lists, reads and rewrites only the periods it touches. Their new content is first written in full to
     ``<folder>/staged`` and noted as pending, so that the next use of the table can finish a replacement
     that was stopped halfway. A table has one writer at a time.
     """
@@ -44,52 +44,59 @@ class StoredTable:
         self._publish_pending()
         return self._scan("rows").drop("period")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, which have one row per key, in place of any stored rows with their keys."""
-        self._update(rows, lambda stored, new: stored.join(new, list(self.keys), "left_anti").unionByName(new))
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert the rows, which have one row per key, in place of any stored rows with their keys.
 
-    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> None:
-        """Add rows with one row per key; ``settle`` reduces a key's stored and new row to one."""
-        self._update(rows, lambda stored, new: settle(stored.unionByName(new)))
+        Returns all rows of the periods touched, which can be read until the next update.
+        """
+        return self._update(rows, lambda stored, new: stored.join(new, list(self.keys), "left_anti").unionByName(new))
 
-    def _update(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+    def merge(self, rows: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Like ``upsert``, but ``settle`` reduces a key's stored and new row to one."""
+        return self._update(rows, lambda stored, new: settle(stored.unionByName(new)))
+
+    def _update(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        new = rows.select(*self.columns)
         if not self.created:
-            self._write(self._filed(rows), "rows", "static")
+            self._write(new, "static")
             write_marker(self.spark, f"{self.folder}/created", ddl(self.columns))
-            return
+            return new
         self._publish_pending()
-        new = materialize(rows.select(*self.columns))
-        stored = self._scan("rows")
+        new = materialize(new)
         touched = distinct_days(new, self._period_start())
         if self.dated_by not in self.keys:
             # A new date can move a key out of the period that holds it now.
-            touched |= distinct_days(stored.join(new, list(self.keys), "left_semi"), "period")
-        if touched:
-            combined = combine(stored.where(is_one_of("period", touched)).drop("period"), new)
-            self._write(self._filed(combined), "staged", "static")
-            write_marker(self.spark, f"{self.folder}/pending", " ".join(map(str, sorted(touched))))
-            self._publish_pending()
+            touched |= distinct_days(self._scan("rows").join(new, list(self.keys), "left_semi"), "period")
+        if not touched:
+            return new
+        staged = store(combine(self._read_periods(touched), new), f"{self.folder}/staged")
+        write_marker(self.spark, f"{self.folder}/pending", " ".join(map(str, sorted(touched))))
+        self._publish_pending()
+        return staged
 
     def _publish_pending(self) -> None:
         pending = read_marker(self.spark, f"{self.folder}/pending").split()
         if not pending:
             return
-        staged = self._scan("staged")
-        self._write(staged, "rows", "dynamic")
-        for period in pending:
-            if not exists(self.spark, f"{self.folder}/staged/period={period}"):
-                staged.drop("period").limit(0).write.parquet(f"{self.folder}/rows/period={period}", mode="overwrite")
+        staged = self._scan("staged").drop("period")
+        self._write(staged, "dynamic")
+        if self.dated_by not in self.keys:
+            for emptied in set(pending) - set(map(str, distinct_days(staged, self._period_start()))):
+                store(staged.limit(0), f"{self.folder}/rows/period={emptied}")
         write_marker(self.spark, f"{self.folder}/pending", "")
 
     def _period_start(self) -> Column:
-        return F.trunc(self.dated_by, self.period).alias("period")
-
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns, self._period_start()).hint("rebalance", "period")
+        return (F.col(self.dated_by) if self.period == "day" else F.trunc(self.dated_by, self.period)).alias("period")
 
     def _scan(self, part: str) -> DataFrame:
         return self.spark.read.schema(ddl({**self.columns, "period": "date"})).parquet(f"{self.folder}/{part}")
 
-    def _write(self, rows: DataFrame, part: str, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(f"{self.folder}/{part}", mode="overwrite", partitionBy="period")
+    def _read_periods(self, periods: Collection[dt.date]) -> DataFrame:
+        folders = existing(self.spark, f"{self.folder}/rows", (f"period={period}" for period in periods))
+        schema = ddl(self.columns)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        filed = rows.select(*self.columns, self._period_start()).hint("rebalance", "period")
+        writer = filed.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(f"{self.folder}/rows", mode="overwrite", partitionBy="period")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from grandstand.plans import trends
 from grandstand.sources.csv_files import write_csv
 from grandstand.sources.schemas import DIMENSION_TABLES, FEED_ENTITIES, TABLES
 from grandstand.sources.tables import read_table, store, table_path
+from tests.messy_league import messy_tables
 from tests.rows import delivery, followed, game
 from tests.support import (
     Stopped,
@@ -65,6 +67,7 @@ def test_a_plain_day_table_and_files_with_other_headers_load(spark, tmp_path, ou
         "seasons": "lastDate1stHalf,seasonId\n2022-07-17,2022\n",
         "teams": "id,venue,teamName\n3,Old Park,Owls\n",
         "players": "playerId,DOB,height\n7,1990-04-08,74\n",
+        "awards": "awardId,playerId\nMVP,7\n",
         "daily_feed": 'date,fans,playerBoxScores\n20220501,"[{""playerId"": 7, ""target1"": 2}]",\n',
     }
     for name, content in files.items():
@@ -72,10 +75,12 @@ def test_a_plain_day_table_and_files_with_other_headers_load(spark, tmp_path, ou
     with pytest.raises(ValueError, match="no column season_year"):
         loading.csv_load(spark, str(tmp_path), out)
     rename = {"seasonId": "season_year", "id": "team_id", "date": "feed_date", "fans": "engagement"}
-    assert_rows(loading.csv_load(spark, str(tmp_path), out, rename), [("engagement", day("2022-05-01"), 1, 1, 0, 0)])
-    assert_rows(spark.table("dim_teams"), [(3, "Owls", None, None)])
+    days = loading.csv_load(spark, str(tmp_path), out, rename, [*DIMENSION_TABLES, "awards"])
+    assert_rows(days, [("engagement", day("2022-05-01"), 1, 1, 0, 0)])
+    assert_rows(spark.table("dim_teams"), [(3, "Owls", None, None, "Old Park")])
+    assert_rows(spark.table("dim_awards"), [("MVP", 7)])
     assert_rows(spark.table("dim_seasons").select("season_year", "last_date_1st_half"), [(2022, day("2022-07-17"))])
-    assert_rows(spark.table("dim_players").select("player_id", "dob"), [(7, day("1990-04-08"))])
+    assert_rows(spark.table("dim_players").select("player_id", "dob", "height"), [(7, day("1990-04-08"), 74)])
 
 
 def test_the_quarantine_keeps_the_raw_values(spark, tmp_path, out):
@@ -85,6 +90,39 @@ def test_the_quarantine_keeps_the_raw_values(spark, tmp_path, out):
     assert_rows(spark.read.parquet(f"{out}/quarantine"), expected)
 
 
+def test_every_cell_is_loaded_or_quarantined(spark, tmp_path, out, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    cells = [
+        [{"gamePk": 0, "description": "x" * 21_000_000}],
+        '[{"gamePk": 9, "gamePk": 1, "description": {"a": 1, "a": 2}, "inning": 4}]',
+        '[{"gamePk": 2}],[]] junk',
+    ]
+    feed = [delivery(number, "20220501", events=cell) for number, cell in enumerate(cells)]
+    loading.daily_feed_unnest(spark, write_tables(tmp_path / "in", daily_feed=feed), out)
+    loaded = spark.table("daily_events").selectExpr("game_pk", "inning", "length(description)")
+    assert_rows(loaded, [(0, None, 21_000_000), (1, 4, None)])
+    assert_rows(spark.read.parquet(f"{out}/daily/quarantine"), [(2, "events_json", "unreadable", 1, cells[2])])
+
+
+def test_dimension_files_lose_no_digit_and_no_text(spark, tmp_path, out):
+    wide, too_wide = "9" * 30, "9" * 40
+    content = f'id,a.b,wide,too wide,note,none\n1,0.10,{wide},{too_wide},1,\n1,-2,1,1,N/A,""\n'
+    (tmp_path / "prize-money.csv").write_text(content)
+    (tmp_path / "blank.csv").write_text("id\n")
+    described = loading.dimension_files_import(spark, str(tmp_path), out, ["prize-money", "blank"])
+    expected = [
+        ("id", 1, 2, 2, 1, True, "bigint"),
+        ("a.b", 2, 2, 2, 2, True, "decimal(3,2)"),
+        ("wide", 3, 2, 2, 2, True, "decimal(30,0)"),
+        ("too wide", 4, 2, 2, 2, True, "string"),
+        ("note", 5, 2, 2, 2, False, "string"),
+        ("none", 6, 2, 0, 0, False, "string"),
+    ]
+    assert_rows(described, [("prize-money", *row) for row in expected] + [("blank", "id", 1, 0, 0, 0, False, "string")])
+    first = spark.table("dim_prize_money").where("note = '1'")
+    assert_rows(first, [(1, Decimal("0.10"), Decimal(wide), too_wide, "1", None)])
+
+
 def test_dimensions_are_available_by_name_with_their_types(spark, sample, out):
     loading.dimension_csv_load(spark, sample, out)
     for name in DIMENSION_TABLES:
@@ -119,6 +157,18 @@ def test_inference_keeps_every_field_with_a_type_that_loses_nothing(spark, tmp_p
     assert {field: (data_type, [row[name] for row in rows]) for field, name, data_type in described} == expected
 
 
+def test_inference_loses_nothing_to_many_field_names_or_wide_integers(spark, tmp_path, out):
+    events = [{"gamePk": 1, f"note {number}": number} for number in range(10_001)]
+    awards = [{"amount": 9007199254740993}, {"amount": 0.5}]
+    data_dir = write_tables(tmp_path / "in", daily_feed=[delivery(1, "20220501", events=events, awards=awards)])
+    inference.feed_unnest_inferred(spark, data_dir, out, max_columns=2)
+    loaded = spark.read.parquet(f"{out}/inferred/events.parquet")
+    assert loaded.columns == ["data_date", "game_pk", "note_0", "other_fields"]
+    assert_rows(loaded.selectExpr("explode(other_fields)"), [(f"note {n}", str(n)) for n in range(1, 10_001)])
+    amounts = spark.read.parquet(f"{out}/inferred/awards.parquet").select("amount")
+    assert_rows(amounts, [("9007199254740993",), ("0.5",)])
+
+
 @pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
 def test_inference_loads_as_many_records_as_the_declared_schemas(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
@@ -156,6 +206,16 @@ def test_a_late_delivery_for_an_older_day_does_not_undo_a_made_up_game(spark, tm
         assert_rows(current, [(day("2022-06-01"), 3, "feed", n_days)])
 
 
+@pytest.mark.parametrize("upsert", [upserts.engagement_feed_upsert, upserts.games_feed_upsert])
+def test_late_history_is_merged_and_a_run_with_nothing_new_writes_nothing(spark, tmp_path, messy, out, upsert):
+    earlier = {name: messy_tables()[name][::2] for name in ("engagement", "games", "daily_feed")}
+    upsert(spark, write_tables(tmp_path / "earlier", **earlier), out)
+    assert_matches_statement(upsert(spark, messy, out), upsert.__name__, messy)
+    all_files = files_under(out)
+    assert_matches_statement(upsert(spark, messy, out), upsert.__name__, messy)
+    assert files_under(out) == all_files
+
+
 def test_the_report_stores_the_whole_wide_table_and_a_table_per_breakdown(spark, sample, messy, out):
     snapshots.engagement_report(spark, sample, out)
     assert_matches_statement(snapshots.engagement_report(spark, messy, out), "engagement_report", messy)
