@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from grandstand.jobs import crawl_run, flattening, inference, landing, loading, profile, snapshots, upserts
+from grandstand.jobs import archive, crawl_run, flattening, inference, landing, loading, profile, snapshots, upserts
 from grandstand.models import baseline, effects, forecast, importance, regression, segments, strength
 from grandstand.plans import (
     activity,
@@ -36,9 +36,12 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
         crawl_run.crawl_to_clean_run,
         landing.schedule_crawl_store,
         landing.game_crawl_store,
-        landing.archive_import,
+        landing.crawl_landing_update,
+        archive.archive_import,
         flattening.schedule_flatten_csv,
         flattening.game_flatten_csv,
+        flattening.game_flatten_backfill,
+        flattening.game_document_fields,
         flattening.schedule_flatten_update,
         flattening.schedule_flatten_resume,
     ),
@@ -54,6 +57,7 @@ SECTIONS: dict[str, tuple[Command, ...]] = {
     "Loading": (
         loading.csv_load,
         loading.dimension_csv_load,
+        loading.dimension_files_import,
         loading.daily_feed_unnest,
         inference.feed_unnest_inferred,
         upserts.engagement_feed_upsert,

@@ -43,12 +43,14 @@ OPTIONS = {
     "count": (int, "how many to return"),
     "days_after": (int, "the last day after a game to show"),
     "days_around": (int, "the days to show on either side of a move"),
+    "dimensions": (lambda text: text.split(","), "the files to load, such as seasons,teams,players,awards"),
     "first_day": (dt.date.fromisoformat, "the first requested day to cover"),
     "iterations": (int, "the number of iterations"),
     "jdbc_properties": (_properties_file, "a file of name=value lines for the database connection"),
     "jdbc_url": (str, "also replace the table in this database"),
     "last_day": (dt.date.fromisoformat, "the last requested day to cover"),
-    "league_id": (int, "the league whose schedules the archive holds"),
+    "league_id": (int, "the league of the schedules that are not filed under one"),
+    "max_columns": (int, "the most fields of an entity that become columns; the others share a map"),
     "max_lag": (int, "the greatest lag"),
     "min_cases": (int, "the fewest days that a player must have to be fitted"),
     "min_idle_days": (int, "the days without a game from which a player counts as long inactive"),

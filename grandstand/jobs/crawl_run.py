@@ -50,10 +50,10 @@ def _run_stage(spark: SparkSession, marker: str, inputs: str, stage: Callable[[]
 def land_indexed_games(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Land the documents of the games that the published index lists."""
     listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
-    GAMES.land(spark, data_dir, output_dir, only=listed)
+    GAMES.land(read_table(spark, data_dir, GAMES.log), output_dir, only=listed)
 
 
-def account_for_days(spark: SparkSession, output_dir: str) -> DataFrame:
+def account_for_days(spark: SparkSession, output_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Per requested day, how many requests, documents and games reached each stage of a finished run."""
     schedules = SCHEDULES.read_outcomes(spark, output_dir)
     listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
@@ -63,7 +63,7 @@ def account_for_days(spark: SparkSession, output_dir: str) -> DataFrame:
         "n_documents": schedules.where(is_saved()).select(*SCHEDULE_REQUEST).distinct(),
         "n_listed": listed,
         "n_landed": listed.join(saved, GAME_REQUEST),
-        "n_flattened": read_flat_games(spark, output_dir),
+        "n_flattened": read_flat_games(spark, output_dir, first_day, last_day).join(listed, GAME_REQUEST, "left_semi"),
     }
     reached = stack(rows.select("request_date", F.lit(name).alias("stage")) for name, rows in stages.items())
     return reached.groupBy("request_date").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
@@ -79,19 +79,20 @@ def crawl_to_clean_run(
 ) -> DataFrame:
     """Land, index and flatten schedules and games in order, and account per day for how far the games got.
 
-    A failed stage is tried once more. A restart skips the stages that have finished, unless the logs or
-    the spans have changed since.
+    A failed stage is tried once more. A restart skips each stage that has finished, unless a log or span that
+    it depends on has changed since. Landing and flattening then rewrite only the days that the change touches.
     """
     output_dir = output_dir or fresh_folder(spark, "crawl-run")
-    logs = (_fingerprint(read_table(spark, data_dir, crawl.log)) for crawl in (SCHEDULES, GAMES))
-    inputs = " ".join(map(str, (*logs, start_year, first_day, last_day)))
-    stages = {
-        "land_schedules": lambda: SCHEDULES.land(spark, data_dir, output_dir),
-        "publish_index": lambda: publish_index(spark, output_dir),
-        "land_games": lambda: land_indexed_games(spark, data_dir, output_dir),
-        "flatten_schedules": lambda: write_flat_schedules(spark, output_dir, output_dir, start_year),
-        "flatten_games": lambda: write_flat_games(spark, output_dir, output_dir, first_day, last_day),
-    }
-    for name, stage in stages.items():
-        _run_stage(spark, f"{output_dir}/stages/{name}", inputs, stage)
-    return account_for_days(spark, output_dir)
+    schedules = read_table(spark, data_dir, SCHEDULES.log)
+    schedule_log, game_log = _fingerprint(schedules), _fingerprint(read_table(spark, data_dir, GAMES.log))
+
+    def run(name: str, stage: Callable[[], object], *inputs: object) -> None:
+        _run_stage(spark, f"{output_dir}/stages/{name}", " ".join(map(str, (schedule_log, *inputs))), stage)
+
+    span = (first_day, last_day)
+    run("land_schedules", lambda: SCHEDULES.land(schedules, output_dir))
+    run("publish_index", lambda: publish_index(spark, output_dir))
+    run("land_games", lambda: land_indexed_games(spark, data_dir, output_dir), game_log)
+    run("flatten_schedules", lambda: write_flat_schedules(spark, output_dir, output_dir, start_year), start_year)
+    run("flatten_games", lambda: write_flat_games(spark, output_dir, output_dir, *span), game_log, *span)
+    return account_for_days(spark, output_dir, *span)

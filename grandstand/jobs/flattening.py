@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import is_one_of
 from grandstand.functions.json_values import parse_object
-from grandstand.jobs.landing import GAMES, SCHEDULES
-from grandstand.operators.aggregates import distinct_days, latest_per_key
-from grandstand.plans.game_documents import GAME_LABELS, LINEUPS, flatten_games
-from grandstand.plans.responses import FETCH_ORDER, SCHEDULE_REQUEST, is_saved, triage_schedules
+from grandstand.jobs.landing import GAMES, SCHEDULES, Landing, fetched_before
+from grandstand.operators.aggregates import distinct_days
+from grandstand.plans.game_documents import FLAT_GAME_SECTIONS, GAME_LABELS, LINEUPS, flatten_games, game_fields
+from grandstand.plans.responses import FETCH_ORDER, SCHEDULE_REQUEST, is_saved, triage_schedules, with_action
 from grandstand.plans.schedules import FLAT_SCHEDULE_COLUMNS, charted_games, flatten_schedules, game_entries
 from grandstand.sources.dated_folders import (
     blank_csv_day,
     gather_by_day,
+    json_day_versions,
     read_csv_tree,
     replace_csv_days,
-    write_csv_tree,
 )
-from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store
+from grandstand.sources.markers import exists, read_marker, write_marker
+from grandstand.sources.schemas import ddl
+from grandstand.sources.tables import no_rows, read_if_stored, read_table, spread_for_parsing, store
 from grandstand.sources.workspace import fresh_folder, materialize
 
 log = logging.getLogger(__name__)
@@ -33,35 +37,88 @@ FIRST_SCHEDULE_YEAR = 2002
 FIRST_GAME_DAY = dt.date(2021, 2, 1)
 LAST_GAME_DAY = dt.date(2023, 12, 31)
 
-FLAT_SCHEDULES = "processed_schedules"
-FLAT_GAMES = "processed_games"
 FINISHED_SCHEDULES = "finished_schedules"
 
 
-def _write_flat(documents: DataFrame, flatten: Callable[[DataFrame], DataFrame], output_dir: str, tree: str) -> None:
-    """Write the readable documents' flat rows, and a report of the files that hold unreadable ones."""
-    unreadable = F.isnull("document")
-    seen = Observation()
-    counted = documents.observe(seen, F.count_if(unreadable).alias("n_unreadable"))
-    write_csv_tree(flatten(counted.where(~unreadable)), f"{output_dir}/{tree}")
-    report = documents.where(unreadable).groupBy("request_date", "file").agg(F.count("*").alias("n_unreadable"))
-    if seen.get["n_unreadable"]:
-        log.warning("%s: skipped %d unreadable documents", tree, seen.get["n_unreadable"])
-    else:
-        # The count from the write saves a second scan of the landing folder.
-        report = report.limit(0)
-    store(report, f"{output_dir}/reports/{tree}")
-
-
-def read_flat_schedules(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The flat schedule rows. No text is null when written, so a null from CSV was empty text."""
-    return read_csv_tree(spark, f"{output_dir}/{FLAT_SCHEDULES}", FLAT_SCHEDULE_COLUMNS).fillna("")
-
-
-def read_flat_games(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The flat game rows, with their lineups as arrays again."""
-    columns = {"request_date": "date", "game_pk": "bigint", **dict.fromkeys((*GAME_LABELS, *LINEUPS), "string")}
-    rows = read_csv_tree(spark, f"{output_dir}/{FLAT_GAMES}", columns).fillna("")
+@dataclass(frozen=True)
+class FlatTree:
+    """A dated CSV tree that is made from the landed documents of a crawl, or from some ``sections`` of them."""
+
+    folder: str
+    crawl: Landing
+    flatten: Callable[[DataFrame], DataFrame]
+    columns: Mapping[str, str]
+    sections: Sequence[str] | None = None
+
+    def update(
+        self, spark: SparkSession, landing_dir: str, output_dir: str, first_day: dt.date, last_day: dt.date
+    ) -> None:
+        """Replace the days of the range whose landed files have changed since they were flattened, and no others.
+
+        The days are noted as flattened after they are written, so a run that stops is simply repeated.
+        """
+        record = f"{output_dir}/flattened/{self.folder}"
+        flattened = json.loads(read_marker(spark, record) or "{}")
+        changed = {
+            day: version
+            for day, version in json_day_versions(spark, f"{landing_dir}/{self.crawl.folder}").items()
+            if first_day <= day <= last_day and flattened.get(str(day)) != version
+        }
+        if changed:
+            documents = self.crawl.read_documents(spark, landing_dir, self.sections)
+            self._replace(documents.where(is_one_of("request_date", changed)), changed, output_dir)
+            write_marker(spark, record, json.dumps(flattened | {str(day): version for day, version in changed.items()}))
+
+    def read(
+        self, spark: SparkSession, output_dir: str, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max
+    ) -> DataFrame:
+        """The flat rows of a range of days. No text is null when written, so a null from CSV was empty text."""
+        if not exists(spark, f"{output_dir}/{self.folder}"):
+            return no_rows(spark, ddl(self.columns))
+        return read_csv_tree(spark, f"{output_dir}/{self.folder}", self.columns, first_day, last_day).fillna("")
+
+    def _replace(self, documents: DataFrame, days: Collection[dt.date], output_dir: str) -> None:
+        """Write the readable documents' flat rows, and a report of the files that hold unreadable ones."""
+        spark, tree, unreadable = documents.sparkSession, f"{output_dir}/{self.folder}", F.isnull("document")
+        read, written = Observation(), Observation()
+        rows = self.flatten(documents.observe(read, F.count_if(unreadable).alias("n_unreadable")).where(~unreadable))
+        replace_csv_days(rows.observe(written, F.collect_set("request_date").cast("string").alias("days")), tree)
+        filled_days = set(written.get["days"].strip("[]").split(", "))
+        for day in days:
+            if str(day) not in filled_days:
+                blank_csv_day(spark, tree, day, self.columns)
+
+        # The count from the write mostly saves a second scan of the landing folder.
+        n_unreadable, path = read.get["n_unreadable"], f"{output_dir}/reports/{self.folder}"
+        if n_unreadable or exists(spark, path):
+            log.warning("%s: skipped %d unreadable documents", self.folder, n_unreadable)
+            report = documents.where(unreadable).groupBy("request_date", "file").agg(F.count("*").alias("n_unreadable"))
+            other_days = read_if_stored(spark, path, report.schema).where(~is_one_of("request_date", days))
+            store(materialize(other_days.union(report) if n_unreadable else other_days), path)
+
+
+def _flatten_games_for_csv(documents: DataFrame) -> DataFrame:
+    return flatten_games(documents).withColumns({name: F.to_json(name) for name in LINEUPS})
+
+
+_GAME_KEY = {"request_date": "date", "game_pk": "bigint"}
+_GAME_COLUMNS = _GAME_KEY | {"fetch_id": "bigint"} | dict.fromkeys((*GAME_LABELS, *LINEUPS), "string")
+
+FLAT_SCHEDULES = FlatTree("processed_schedules", SCHEDULES, flatten_schedules, FLAT_SCHEDULE_COLUMNS)
+FLAT_GAMES = FlatTree("processed_games", GAMES, _flatten_games_for_csv, _GAME_COLUMNS, FLAT_GAME_SECTIONS)
+GAME_FIELDS = FlatTree("processed_game_fields", GAMES, game_fields, _GAME_KEY | {"field": "string", "value": "string"})
+
+
+def read_flat_schedules(spark: SparkSession, output_dir: str, start_year: int = dt.MINYEAR) -> DataFrame:
+    """The flat schedule rows from the start year on."""
+    return FLAT_SCHEDULES.read(spark, output_dir, dt.date(start_year, 1, 1))
+
+
+def read_flat_games(
+    spark: SparkSession, output_dir: str, first_day: dt.date = dt.date.min, last_day: dt.date = dt.date.max
+) -> DataFrame:
+    """The flat game rows of a range of days. CSV holds the lineups as JSON text; here they are arrays again."""
+    rows = FLAT_GAMES.read(spark, output_dir, first_day, last_day)
     return rows.withColumns({name: F.from_json(name, "array<bigint>") for name in LINEUPS})
 
 
@@ -69,8 +126,7 @@ def write_flat_schedules(
     spark: SparkSession, landing_dir: str, output_dir: str, start_year: int = FIRST_SCHEDULE_YEAR
 ) -> None:
     """Flatten the schedules that are already landed, from the start year on."""
-    documents = SCHEDULES.read_documents(spark, landing_dir).where(F.year("request_date") >= start_year)
-    _write_flat(documents, flatten_schedules, output_dir, FLAT_SCHEDULES)
+    FLAT_SCHEDULES.update(spark, landing_dir, output_dir, dt.date(start_year, 1, 1), dt.date.max)
 
 
 def write_flat_games(
@@ -80,10 +136,8 @@ def write_flat_games(
     first_day: dt.date = FIRST_GAME_DAY,
     last_day: dt.date = LAST_GAME_DAY,
 ) -> None:
-    """Flatten the games that are already landed, within a range of days. CSV holds lineups as JSON text."""
-    documents = GAMES.read_documents(spark, landing_dir).where(F.col("request_date").between(first_day, last_day))
-    as_text = {name: F.to_json(name) for name in LINEUPS}
-    _write_flat(documents, lambda readable: flatten_games(readable).withColumns(as_text), output_dir, FLAT_GAMES)
+    """Flatten the games that are already landed, within a range of days."""
+    FLAT_GAMES.update(spark, landing_dir, output_dir, first_day, last_day)
 
 
 def schedule_flatten_csv(
@@ -91,9 +145,9 @@ def schedule_flatten_csv(
 ) -> DataFrame:
     """Land the schedule documents and flatten them to CSV, one row per game and at-bat."""
     output_dir = output_dir or fresh_folder(spark, "schedule-flatten")
-    SCHEDULES.land(spark, data_dir, output_dir)
+    SCHEDULES.land(read_table(spark, data_dir, SCHEDULES.log), output_dir)
     write_flat_schedules(spark, output_dir, output_dir, start_year)
-    return read_flat_schedules(spark, output_dir)
+    return read_flat_schedules(spark, output_dir, start_year)
 
 
 def game_flatten_csv(
@@ -103,11 +157,51 @@ def game_flatten_csv(
     first_day: dt.date = FIRST_GAME_DAY,
     last_day: dt.date = LAST_GAME_DAY,
 ) -> DataFrame:
-    """Land the game documents and flatten them to CSV, one row per game without its bulky sections."""
+    """Land the game documents and flatten them to CSV, one row per game without its bulky sections.
+
+    Returns the rows of the range of days. The files of all other days stay as they are.
+    """
     output_dir = output_dir or fresh_folder(spark, "game-flatten")
-    GAMES.land(spark, data_dir, output_dir)
+    GAMES.land(read_table(spark, data_dir, GAMES.log), output_dir)
     write_flat_games(spark, output_dir, output_dir, first_day, last_day)
-    return read_flat_games(spark, output_dir)
+    return read_flat_games(spark, output_dir, first_day, last_day).drop("fetch_id")
+
+
+def game_flatten_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stopped_on: dt.date = dt.date(2023, 1, 1),
+    first_day: dt.date = dt.date(2022, 1, 1),
+    last_day: dt.date = LAST_GAME_DAY,
+) -> DataFrame:
+    """Flatten the games as they were known before a given day, then one range of days again from all responses.
+
+    Returns the whole CSV tree, with the number of the run that each row's day belongs to.
+    """
+    output_dir = output_dir or fresh_folder(spark, "game-backfill")
+    responses = read_table(spark, data_dir, GAMES.log)
+    GAMES.land(responses.where(fetched_before(stopped_on)), f"{output_dir}/first_run")
+    write_flat_games(spark, f"{output_dir}/first_run", output_dir, FIRST_GAME_DAY, stopped_on - dt.timedelta(days=1))
+    GAMES.land(responses.where(F.col("request_date").between(first_day, last_day)), output_dir)
+    write_flat_games(spark, output_dir, output_dir, first_day, last_day)
+    rows = read_flat_games(spark, output_dir)
+    run_number = F.when(F.col("request_date").between(first_day, last_day), 2).otherwise(1).alias("run_number")
+    return rows.select(*_GAME_KEY, run_number, *rows.drop(*_GAME_KEY).columns)
+
+
+def game_document_fields(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: dt.date = FIRST_GAME_DAY,
+    last_day: dt.date = LAST_GAME_DAY,
+) -> DataFrame:
+    """Land the game documents and flatten them to CSV, one row per top-level field but the four bulky sections."""
+    output_dir = output_dir or fresh_folder(spark, "game-fields")
+    GAMES.land(read_table(spark, data_dir, GAMES.log), output_dir)
+    GAME_FIELDS.update(spark, output_dir, output_dir, first_day, last_day)
+    return GAME_FIELDS.read(spark, output_dir, first_day, last_day)
 
 
 def update_flat_schedules(responses: DataFrame, output_dir: str, start_year: int = FIRST_SCHEDULE_YEAR) -> DataFrame:
@@ -122,9 +216,10 @@ def update_flat_schedules(responses: DataFrame, output_dir: str, start_year: int
     finished = read_if_stored(responses.sparkSession, record, described.schema).where(in_span)
     new_days = distinct_days(responses.where(in_span).join(finished, "fetch_id", "left_anti"), "request_date")
     new = materialize(described.where(is_one_of("request_date", new_days)).join(finished, "fetch_id", "left_anti"))
-    documents = materialize(_current_with_action(finished, new))
+    current = with_action(finished.where(is_saved()), new.where(is_saved()), SCHEDULE_REQUEST)
+    documents = materialize(current.select(*SCHEDULE_REQUEST, "fetch_id", "action", "n_games", "filled"))
     if new_days:
-        _rewrite_changed_days(responses, documents, f"{output_dir}/{FLAT_SCHEDULES}")
+        _rewrite_changed_days(responses, documents, f"{output_dir}/{FLAT_SCHEDULES.folder}")
         new.write.parquet(record, mode="append")
     return documents.drop("filled")
 
@@ -137,13 +232,6 @@ def _describe(responses: DataFrame) -> DataFrame:
     return triage_schedules(responses).select(*SCHEDULE_REQUEST, *FETCH_ORDER, "outcome", *facts)
 
 
-def _current_with_action(finished: DataFrame, new: DataFrame) -> DataFrame:
-    both = finished.withColumn("written", F.lit(True)).unionByName(new.withColumn("written", F.lit(False)))
-    current = latest_per_key(both.where(is_saved()), SCHEDULE_REQUEST, FETCH_ORDER, known=F.bool_or("written"))
-    action = F.when(F.col("written"), "kept").when(F.col("known"), "replaced").otherwise("added")
-    return current.select(*SCHEDULE_REQUEST, "fetch_id", action.alias("action"), "n_games", "filled")
-
-
 def _rewrite_changed_days(responses: DataFrame, documents: DataFrame, tree: str) -> None:
     changed_days = distinct_days(documents.where(F.col("action") != "kept"), "request_date")
     on_changed_day = is_one_of("request_date", changed_days)

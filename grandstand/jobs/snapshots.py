@@ -109,7 +109,11 @@ def _snapshot_days(days: DataFrame, output_dir: str) -> DataFrame:
 
 
 def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the wide table from the whole feed, store it by day, and return its distinct rows with n_copies."""
+    """Build the wide table from the whole feed, store it by day, and return its distinct rows with n_copies.
+
+    Every delivery counts, so one that was sent again doubles its day's box score sums. To count it once, load the
+    feed with csv_load and run engagement_report on the result.
+    """
     output_dir = output_dir or fresh_folder(spark, "feed-snapshot")
     wide = _widen_feed(read_json_table(spark, data_dir, "daily_feed"), data_dir)
     return unpack(store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date"))

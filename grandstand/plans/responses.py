@@ -58,3 +58,11 @@ def current_documents(triaged: DataFrame, request: Sequence[str], *extracts: Col
     """
     saved = triaged.where(is_saved()).select(*request, *FETCH_ORDER, *extracts)
     return latest_per_key(saved, request, FETCH_ORDER)
+
+
+def with_action(stored: DataFrame, offered: DataFrame, request: Sequence[str]) -> DataFrame:
+    """Each request's latest document of both, and what taking it does to the stored ones: kept, replaced or added."""
+    both = stored.withColumn("is_stored", F.lit(True)).unionByName(offered.withColumn("is_stored", F.lit(False)))
+    current = latest_per_key(both, request, [*FETCH_ORDER, "is_stored"], is_known=F.bool_or("is_stored"))
+    action = F.when(F.col("is_stored"), "kept").when(F.col("is_known"), "replaced").otherwise("added")
+    return current.withColumn("action", action).drop("is_stored", "is_known")

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from grandstand.jobs import crawl_run, flattening, landing
+from grandstand.jobs import archive, crawl_run, flattening, landing
 from tests.rows import response, schedule
 from tests.support import Stopped, assert_rows, day, files_under, rows_of, stop_at, write_tables
 
@@ -87,12 +87,52 @@ def test_games_meet_their_at_bats_only_within_a_document(spark, logs, out):
     assert_rows(flat, first + second)
 
 
-def test_a_rerun_with_another_span_leaves_no_earlier_rows(spark, logs, out):
+def test_a_narrower_span_returns_only_its_rows_and_leaves_the_other_days_alone(spark, logs, out):
     assert flattening.schedule_flatten_csv(spark, logs, out, start_year=2001).count() == 8
-    assert flattening.schedule_flatten_csv(spark, logs, out).count() == 7
     assert flattening.game_flatten_csv(spark, logs, out).count() == 2
+    all_files = files_under(out)
+    assert flattening.schedule_flatten_csv(spark, logs, out).count() == 7
     games = flattening.game_flatten_csv(spark, logs, out, last_day=day(MAY_1))
     assert_rows(games, [(day(MAY_1), 11, "N/A", "N/A", "N/A", "F", "N/A", [4, 4], [], [], [])])
+    assert files_under(out) == all_files
+
+
+def test_one_new_response_rewrites_one_day(spark, tmp_path, logs, out):
+    flattening.game_flatten_csv(spark, logs, out)
+    before = files_under(out)
+    only_new = write_tables(tmp_path / "new", game_responses=[response(7, MAY_2, {}, game_pk=13)])
+    assert_rows(flattening.game_flatten_csv(spark, only_new, out).select("game_pk"), [(11,), (13,), (77,)])
+    changed = {str(Path(name).parent) for name, _ in before.items() ^ files_under(out).items() if "day=" in name}
+    assert changed == {f"{tree}/year=2021/month=05/day=02" for tree in ("games", "processed_games")}
+
+
+def test_a_stopped_landing_loses_nothing_and_older_responses_replace_nothing(spark, tmp_path, logs, out, monkeypatch):
+    landing.game_crawl_store(spark, logs, out)
+    newer = response(7, MAY_1, {"version": 2}, fetched="2024-02-01T00:00:00.000002", game_pk=12)
+    stop_at(monkeypatch, landing, "replace_json_days")
+    with pytest.raises(Stopped):
+        landing.game_crawl_store(spark, write_tables(tmp_path / "newer", game_responses=[newer]), out)
+    # As after a kill between the removal of the day's old files and the arrival of its new ones.
+    for file in Path(out, "games/year=2021/month=05/day=01").iterdir():
+        file.unlink()
+    older = response(8, MAY_1, {"version": 1}, fetched="2024-02-01T00:00:00.000001", game_pk=12)
+    failed = response(9, MAY_1, None, status=500, game_pk=11)
+    landing.game_crawl_store(spark, write_tables(tmp_path / "older", game_responses=[older, failed]), out)
+    expected = {"games/2021/05/01/11.json": json.loads(GAMES[1]["body"]), "games/2021/05/01/12.json": {"version": 2}}
+    assert landed(f"{out}/games/year=2021/month=05/day=01") == expected
+
+
+def test_every_field_of_a_game_document_is_kept_in_a_plain_session(spark, tmp_path, out, settings):
+    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+    body = (
+        '{"a": 1, "a": {"b": [1, "x"]}, "A": "", "": null, "gamePk": 5, "scoreboard": {"gamePk": 6}, "away_lineup": 7,'
+        ' "home_lineup": [1, null], "home_team_data": [{"p": 1, "p": "%s"}]}' % ("x" * 21_000_000)
+    )
+    data_dir = write_tables(tmp_path / "in", game_responses=[response(1, MAY_1, body, game_pk=11)])
+    expected = {"a": '{"b":[1,"x"]}', "A": "", "": "N/A", "gamePk": "6", "team_id": "N/A", "team_name": "N/A"}
+    expected |= dict.fromkeys(("away_lineup", "away_pitcher_lineup", "home_pitcher_lineup"), "[]")
+    fields = flattening.game_document_fields(spark, data_dir, out).select("field", "value")
+    assert_rows(fields, [*expected.items(), ("home_lineup", "[1,null]")])
 
 
 def test_foreign_files_are_ignored_and_broken_ones_reported(spark, logs, out):
@@ -129,6 +169,12 @@ def test_an_update_rewrites_only_changed_days_and_a_third_run_nothing(spark, tmp
     assert files_under(out) == all_files
 
 
+def test_a_day_that_lost_its_games_loses_its_flat_rows(spark, tmp_path, logs, later_logs, out):
+    flattening.schedule_flatten_csv(spark, logs, out)
+    in_one_go = flattening.schedule_flatten_csv(spark, later_logs, str(tmp_path / "whole"))
+    assert_rows(flattening.schedule_flatten_csv(spark, later_logs, out), in_one_go)
+
+
 def test_an_update_that_stopped_in_mid_write_is_made_good(spark, tmp_path, logs, later_logs, out, monkeypatch):
     flattening.schedule_flatten_update(spark, logs, out)
     stop_at(monkeypatch, flattening, "blank_csv_day")
@@ -177,11 +223,19 @@ def test_an_archive_of_single_files_feeds_the_crawl_run(spark, tmp_path, out):
         "games/2021/05/01/11.json": json.dumps({"game_status": "F"}),
         "games/2021/05/01/12.json": '{"game_status": "F',
         "games/notes.json": "{}",
+        "schedules/7/2021/5/1.json": "{}",
     }
     for name, content in files.items():
-        path = tmp_path / "archive" / name
+        path = tmp_path / "old archive" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(content)
-    imported = landing.archive_import(spark, str(tmp_path / "archive"), str(tmp_path / "logs"))
-    assert_rows(imported, [("schedule_responses", day(MAY_1), 1), ("game_responses", day(MAY_1), 2)])
-    assert_rows(crawl_run.crawl_to_clean_run(spark, str(tmp_path / "logs"), out), [(day(MAY_1), 1, 1, 2, 1, 1)])
+    imported = archive.archive_import(spark, str(tmp_path / "old archive"), str(tmp_path / "logs"), league_id=3)
+    expected = {
+        "schedules/2021/5/1.json": ("schedule", day(MAY_1), 3, "imported"),
+        "schedules/7/2021/5/1.json": ("schedule", day(MAY_1), 7, "imported"),
+        "games/2021/05/01/11.json": ("game", day(MAY_1), 11, "imported"),
+        "games/2021/05/01/12.json": ("game", day(MAY_1), 12, "unreadable"),
+        "games/notes.json": (None, None, None, "misplaced"),
+    }
+    assert_rows(imported, [(key, *request, len(files[key]), outcome) for key, (*request, outcome) in expected.items()])
+    assert_rows(crawl_run.crawl_to_clean_run(spark, str(tmp_path / "logs"), out), [(day(MAY_1), 2, 1, 2, 1, 1)])

@@ -37,10 +37,21 @@ def test_a_csv_that_does_not_fit_its_schema_is_refused(spark, tmp_path, content)
         csv_files.read_csv(spark, str(tmp_path / "table.csv"), {"a": "int", "b": "int"}).collect()
 
 
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_one_large_file_is_read_in_parallel_unless_its_cells_hold_line_breaks(spark, out, settings, line_breaks):
+    texts = [text for text in AWKWARD_TEXTS if line_breaks or not {"\n", "\r"} & set(text)]
+    columns, rows = {"id": "int", "cell": "string"}, list(enumerate(texts * 3))
+    csv_files.write_csv(spark.createDataFrame(rows, ddl(columns)).coalesce(1), out)
+    settings({"spark.sql.files.maxPartitionBytes": "100k"})
+    loaded = csv_files.read_csv_by_name(spark, out, columns, "id")
+    assert_rows(loaded, rows)
+    assert (loaded.selectExpr("spark_partition_id()").distinct().count() == 1) == line_breaks
+
+
 def test_a_crowded_day_is_written_by_several_tasks_and_a_quiet_one_by_one(spark, out):
     rows = [(day("2021-04-09" if number < 300 else "2021-04-10"), number) for number in range(306)]
     documents = spark.createDataFrame(rows, "request_date date, id int")
-    dated_folders.write_json_tree(dated_folders.gather_by_day(documents, documents.where("id > 0"), per_file=10), out)
+    dated_folders.replace_json_days(dated_folders.gather_by_day(documents, documents.where("id > 0"), per_file=10), out)
     assert len(files_under(f"{out}/year=2021/month=04/day=09")) > 2
     assert len(files_under(f"{out}/year=2021/month=04/day=10")) == 1
     assert_rows(dated_folders.read_json_tree(spark, out, {"id": "int"}).select("request_date", "id"), rows[1:])
@@ -103,7 +114,7 @@ def test_an_upsert_moves_a_key_and_leaves_other_months_alone(table, update, out)
 
 def test_an_upsert_that_stopped_halfway_is_finished_by_the_next_read(table, update, monkeypatch):
     # June is replaced at this point, and May still holds the moved key.
-    stop_at(monkeypatch, stored_table, "exists")
+    stop_at(monkeypatch, stored_table, "store", calls=[2])
     with pytest.raises(Stopped):
         table.upsert(update)
     assert_rows(table.read(), UPDATED)
