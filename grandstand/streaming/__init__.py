@@ -2,8 +2,8 @@
 
 No row is ever too late, so there are no watermarks. Where the memory that this takes is of the size of the
 result, it is Spark's aggregation state. Where every input row must be remembered, to recognise a copy, a
-correction or the other half of a match, the rows go to a Parquet log instead and the months that a batch
-touches are summarized again from there.
+correction or the other half of a match, one settled row per key goes to a table filed by day instead. A batch
+reads only the days that it touches, and months and years are summed from the totals of their days.
 
 Each job takes ``(spark, data_dir, output_dir, pace)``, and returns its table once the stream has stopped.
 """

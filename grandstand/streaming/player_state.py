@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import nulls_last
@@ -13,34 +13,65 @@ from grandstand.sources.workspace import fresh_folder
 from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream
 
 
+def _day_bit(day: str) -> Column:
+    return F.expr(f"shiftleft(1L, day({day}) - 1)")
+
+
+def _last_day(day_bits: Column) -> Column:
+    """The latest day of ``month`` whose bit is set, if any is."""
+    return F.when(day_bits != 0, F.date_add("month", F.length(F.bin(day_bits)) - 1))
+
+
+def _idle_state(partial_states: DataFrame) -> DataFrame:
+    """Merge each player's rows into one, whose idle_months hold a bit for every day of data after the last game."""
+    latest = [F.max(name).alias(name) for name in ("last_date", "last_game_date")]
+    players = (
+        partial_states.select("player_id", "last_date", "last_game_date", F.inline_outer("idle_months"))
+        .groupBy("player_id", "month")
+        .agg(*latest, F.bit_or("days").alias("days"))
+        .groupBy("player_id")
+        .agg(*latest, F.collect_list(F.struct("month", "days")).alias("idle_months"))
+    )
+
+    def after_last_game(entry: Column) -> Column:
+        month, game_month = entry["month"], F.trunc("last_game_date", "month")
+        later_bits = F.when(month < game_month, 0).when(month == game_month, -2 * _day_bit("last_game_date"))
+        return entry.withField("days", entry["days"].bitwiseAND(later_bits.otherwise(-1)))
+
+    idle = F.filter(F.transform("idle_months", after_last_game), lambda entry: entry["days"] != 0)
+    n_idle = F.aggregate("idle_months", F.lit(0), lambda so_far, entry: so_far + F.bit_count(entry["days"]))
+    return players.withColumn("idle_months", idle).withColumn("days_since_last_game", n_idle)
+
+
 def stream_player_idle_state(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Keep each player's last game day and the number of days of data since.
 
     A game counts once its day has an engagement row too, and either may arrive first. The state is
-    therefore two sets of days per player, which the calendar bounds.
+    therefore two bitmaps of days per player and month, and a new day changes only those of its month.
     """
     folder = f"{output_dir or fresh_folder(spark, 'stream')}/player_idle_state"
     followed = stream_table(spark, data_dir, "engagement", pace.files_per_batch)
     played = stream_table(spark, data_dir, "player_box_scores", pace.files_per_batch).where(F.isnotnull("team_id"))
-    state = (
-        followed.select(*PLAYER_DAY)
-        .unionByName(played.select("player_id", F.col("data_date").alias("game_date")), allowMissingColumns=True)
-        .groupBy("player_id")
-        .agg(F.collect_set("data_date").alias("days"), F.collect_set("game_date").alias("game_days"))
-        .withColumn("last_game_date", F.array_max(F.array_intersect("days", "game_days")))
-    )
-    idle_days = F.filter("days", lambda day: F.isnull("last_game_date") | (day > F.col("last_game_date")))
-    players = state.where(F.size("days") > 0).select(
-        "player_id",
-        F.array_max("days").alias("last_date"),
-        "last_game_date",
-        F.size(idle_days).alias("days_since_last_game"),
+    month, bit = F.trunc("data_date", "month").alias("month"), _day_bit("data_date")
+    months = (
+        followed.select("player_id", month, bit.alias("days"))
+        .unionByName(played.select("player_id", month, bit.alias("game_days")), allowMissingColumns=True)
+        .groupBy("player_id", "month")
+        .agg(F.bit_or("days").alias("days"), F.bit_or("game_days").alias("game_days"))
+        .where(F.isnotnull("days"))
+        .select(
+            "player_id",
+            _last_day(F.col("days")).alias("last_date"),
+            _last_day(F.col("days").bitwiseAND(F.col("game_days"))).alias("last_game_date"),
+            F.array(F.struct("month", "days")).alias("idle_months"),
+        )
     )
-    table = StoredTable(spark, folder, dict(players.dtypes), ["player_id"], dated_by="last_date")
-    run_stream(players, folder, pace, lambda batch, _: table.upsert(batch))
-    return table.read()
+    columns = dict(months.dtypes) | {"days_since_last_game": "int"}
+    table = StoredTable(spark, folder, columns, ["player_id"], dated_by="last_date")
+    run_stream(months, folder, pace, lambda batch, _: table.merge(_idle_state(batch), _idle_state))
+    return table.read().drop("idle_months")
 
 
 def stream_current_roster(

@@ -6,10 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from grandstand.functions.calendar import is_one_of
-from grandstand.operators.aggregates import distinct_days
 from grandstand.sources.tables import store
 
 
@@ -28,7 +25,7 @@ class Pace:
 UNTIL_CAUGHT_UP = Pace()
 
 
-def run_stream(rows: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, int], None]) -> None:
+def run_stream(rows: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFrame, int], object]) -> None:
     """Call ``apply`` with the new or changed rows of every batch and the batch's id.
 
     After a stop, Spark repeats the last batch under the same id, so ``apply`` must be idempotent. It gets
@@ -49,14 +46,3 @@ def run_stream(rows: DataFrame, folder: str, pace: Pace, apply: Callable[[DataFr
 def set_aside(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Keep a batch's unusable input for inspection."""
     store(rows, f"{folder}/set_aside/batch_id={batch_id}")
-
-
-def log_and_recall(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Add a batch to the log, and return all logged rows of the months in which it has a data_date.
-
-    The rows are written by the tasks that hold them, one file per month, without a shuffle.
-    """
-    filed = rows.withColumn("period", F.trunc("data_date", "month"))
-    batch = store(filed, f"{folder}/log/batch_id={batch_id}", partition_by="period")
-    logged = rows.sparkSession.read.schema(filed.schema).parquet(f"{folder}/log")
-    return logged.where(is_one_of("period", distinct_days(batch, "period"))).select(*rows.columns)

@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import month_start
 from grandstand.functions.numeric import sum_or_zero
 from grandstand.operators.aggregates import latest_per_key
-from grandstand.plans.feed import DELIVERY_ORDER, delivery_faults, entity_records, usable_record
+from grandstand.plans.feed import DELIVERY_ORDER, delivery_faults, entity_records, parsed_deliveries, usable_record
 from grandstand.plans.rosters import listings
-from grandstand.plans.scores import PLAYER_DAY, player_days
+from grandstand.plans.scores import PLAYER_DAY, mean_score, player_days
 from grandstand.plans.team_results import TEAM_GAME, game_sides
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.stored_table import StoredTable
-from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store, stream_table
+from grandstand.sources.tables import read_table, spread_for_parsing, store, stream_table
 from grandstand.sources.workspace import fresh_folder
-from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, log_and_recall, run_stream, set_aside
+from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, set_aside
 
+_TEAM_DAY = ["data_date", "team_id"]
 _RECORD = ("n_games", "wins", "losses", "runs_scored", "runs_allowed", "hits")
 
 
+def _table_of(rows: DataFrame, folder: str, keys: Sequence[str], period: str) -> StoredTable:
+    """A table for rows like these, filed by their first key."""
+    return StoredTable(rows.sparkSession, folder, dict(rows.dtypes), keys, dated_by=keys[0], period=period)
+
+
 def stream_feed_daily_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -29,11 +37,14 @@ def stream_feed_daily_means(
     columns = {"data_date": "date", "n_players": "bigint", **dict.fromkeys(TARGETS, "double")}
     table = StoredTable(spark, folder, columns, ["data_date"], dated_by="data_date", period="year")
 
+    def latest(records: DataFrame) -> DataFrame:
+        return latest_per_key(records, PLAYER_DAY, DELIVERY_ORDER)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        deliveries = spread_for_parsing(batch)
+        deliveries = store(parsed_deliveries(spread_for_parsing(batch), ["engagement"]), f"{folder}/last_parsed")
         set_aside(delivery_faults(deliveries, ["engagement"]), folder, batch_id)
-        records = entity_records(deliveries, "engagement").where(usable_record("engagement"))
-        current = latest_per_key(log_and_recall(records, folder, batch_id), PLAYER_DAY, DELIVERY_ORDER)
+        records = latest(entity_records(deliveries, "engagement").where(usable_record("engagement")))
+        current = _table_of(records, f"{folder}/records", PLAYER_DAY, "day").merge(records, latest)
         means = (F.avg(target).alias(target) for target in TARGETS)
         table.upsert(current.groupBy("data_date").agg(F.count("*").alias("n_players"), *means))
 
@@ -54,19 +65,24 @@ def stream_team_engagement(
         first, last = batch.agg(F.min("data_date"), F.max("data_date")).first()
         rosters = read_table(spark, data_dir, "rosters").where(F.col("data_date").between(first, last))
         listed = player_days(batch).join(listings(rosters), PLAYER_DAY).select(*PLAYER_DAY, "team_id", "target_avg")
-        by_month = listed.select("*", month_start("data_date")).hint("rebalance", "month_start")
-        months = log_and_recall(by_month, folder, batch_id).distinct().groupBy("team_id", "month_start")
-        table.upsert(months.agg(F.count("*").alias("n_rows"), F.avg("target_avg").alias("target_avg")))
+        settled = _table_of(listed, f"{folder}/listed", [*PLAYER_DAY, "team_id"], "day").upsert(listed)
+        days = settled.groupBy(*_TEAM_DAY).agg(
+            F.count("*").alias("n_rows"),
+            F.count("target_avg").alias("n_scores"),
+            F.sum("target_avg").alias("score_sum"),
+        )
+        all_days = _table_of(days, f"{folder}/days", _TEAM_DAY, "month").upsert(days)
+        months = all_days.groupBy("team_id", month_start("data_date"))
+        table.upsert(months.agg(F.sum("n_rows").alias("n_rows"), mean_score()))
 
     run_stream(stream_table(spark, data_dir, "engagement", pace.files_per_batch), folder, pace, apply)
     return table.read()
 
 
-def _monthly_records(halves: DataFrame) -> DataFrame:
-    """Match the logged sides with the logged box scores, and total them per team and month."""
-    distinct = halves.distinct()
-    sides = distinct.where(F.isnotnull("is_home_team")).drop("hits")
-    lines = distinct.where(F.isnull("is_home_team")).select(*TEAM_GAME, "hits")
+def _daily_records(halves: DataFrame) -> DataFrame:
+    """Match the distinct sides with the distinct box scores, and total them per team and day."""
+    sides = halves.where(F.isnotnull("is_home_team")).drop("hits")
+    lines = halves.where(F.isnull("is_home_team")).select(*TEAM_GAME, "hits")
     totals = (
         F.count("*"),
         F.count_if("team_winner"),
@@ -75,13 +91,14 @@ def _monthly_records(halves: DataFrame) -> DataFrame:
         F.sum("opp_score"),
         sum_or_zero("hits"),
     )
-    months = sides.join(lines, TEAM_GAME).groupBy("team_id", month_start("data_date"))
-    return months.agg(*(total.alias(name) for name, total in zip(_RECORD, totals)))
+    days = sides.join(lines, TEAM_GAME).groupBy(*_TEAM_DAY)
+    return days.agg(*(total.alias(name) for name, total in zip(_RECORD, totals)))
 
 
-def _yearly_records(months: DataFrame) -> DataFrame:
-    years = months.groupBy("team_id", F.year("month_start").alias("year"))
-    return years.agg(*(F.sum(name).alias(name) for name in _RECORD))
+def _summed_records(records: DataFrame, period: str) -> DataFrame:
+    """The records of each team and period, dated by the period's first day."""
+    periods = records.groupBy(F.trunc("data_date", period).alias("data_date"), "team_id")
+    return periods.agg(*(F.sum(name).alias(name) for name in _RECORD))
 
 
 def stream_team_results(
@@ -89,18 +106,21 @@ def stream_team_results(
 ) -> DataFrame:
     """Match games with their team box scores, whichever arrives first, and keep each team's yearly record.
 
-    The records are also stored per month, so that a batch matches only the games of its months again.
+    The records are also stored per day and month, so that a batch matches only the games of its days again.
     """
     folder = f"{output_dir or fresh_folder(spark, 'stream')}/team_results"
-    columns = {"team_id": "bigint", "month_start": "date", **dict.fromkeys(_RECORD, "bigint")}
-    months = StoredTable(spark, f"{folder}/months", columns, ["team_id", "month_start"], "month_start", period="year")
+    columns = {"data_date": "date", "team_id": "bigint", "year": "int", **dict.fromkeys(_RECORD, "bigint")}
+    years = StoredTable(spark, folder, columns, _TEAM_DAY, dated_by="data_date", period="year")
     sides = game_sides(stream_table(spark, data_dir, "games", pace.files_per_batch))
     lines = stream_table(spark, data_dir, "team_box_scores", pace.files_per_batch).select(*TEAM_GAME, "hits")
     outcome = ("is_home_team", "team_score", "opp_score", "team_winner", "opp_winner")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        months.upsert(_monthly_records(log_and_recall(batch, folder, batch_id)))
-        store(_yearly_records(months.read()), f"{folder}/rows")
+        halves = _table_of(batch, f"{folder}/halves", batch.columns, "day")
+        days = _daily_records(halves.merge(batch.distinct(), lambda rows: rows.distinct()))
+        months = _summed_records(_table_of(days, f"{folder}/days", _TEAM_DAY, "month").upsert(days), "month")
+        all_months = _table_of(months, f"{folder}/months", _TEAM_DAY, "year").upsert(months)
+        years.upsert(_summed_records(all_months, "year").withColumn("year", F.year("data_date")))
 
     run_stream(sides.select(*TEAM_GAME, *outcome).unionByName(lines, allowMissingColumns=True), folder, pace, apply)
-    return read_if_stored(spark, f"{folder}/rows", _yearly_records(months.read()).schema)
+    return years.read().drop("data_date")
