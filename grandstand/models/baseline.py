@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grandstand.operators.joins import enrich
 from grandstand.operators.quantiles import summarize, value_counts
-from grandstand.plans.scores import by_target, scored
+from grandstand.plans.scores import by_target, counted_days, scored
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.tables import read_table
 
@@ -47,19 +47,21 @@ def baseline_backtest(spark: SparkSession, data_dir: str, test_from: dt.date = T
 
     A player without earlier values of a target gets the level of all players together.
     """
-    rows = scored(read_table(spark, data_dir, "engagement"))
-    training = rows.where(F.col("data_date") < test_from)
+    engagement = read_table(spark, data_dir, "engagement")
+    training = scored(engagement.where(F.col("data_date") < test_from))
     own = player_levels(training).select("player_id", F.struct(*TARGETS).alias("own"))
     overall = _cautious_level(F.col("mean_value"), F.col("median")).alias("overall")
     cases = [
         F.struct(F.lit(target).alias("target"), F.col(target).alias("value"), F.col("own")[target].alias("own"))
         for target in TARGETS
     ]
-    tested = enrich(rows.where(F.col("data_date") >= test_from), own, ["player_id"]).select(F.inline(F.array(*cases)))
-    error = F.coalesce("own", "overall") - F.col("value")
+    later_days = counted_days(engagement.where(F.col("data_date") >= test_from))
+    tested = enrich(later_days, own, ["player_id"]).select("n_copies", F.inline(F.array(*cases)))
+    error, n_values = (F.coalesce("own", "overall") - F.col("value")) * F.col("n_copies"), F.sum("n_copies")
+    mae, bias = F.sum(F.abs(error)) / n_values, F.sum(error) / n_values
     return (
         enrich(tested, F.broadcast(overall_levels(training).select("target", overall)), ["target"])
         .where(F.isnotnull("value"))
         .groupBy("target", F.isnull("own").alias("is_new"))
-        .agg(F.count("*").alias("n_values"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"))
+        .agg(n_values.alias("n_values"), mae.alias("mae"), bias.alias("bias"))
     )

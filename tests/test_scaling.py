@@ -15,19 +15,21 @@ from pyspark.sql import DataFrame
 
 from grandstand.catalog import COMMANDS
 from grandstand.jobs import flattening, landing
-from grandstand.plans import persistence, players, schedules, teams, trends
+from grandstand.plans import persistence, players, responses, schedules, team_results, teams, trends
+from grandstand.sources.tables import read_table
+from grandstand.streaming import player_state, summaries
 from tests.messy_league import messy_tables
 from tests.rows import delivery, followed, game, listed, played, response, schedule, team_line
 from tests.support import day, write_rows, write_tables
 
 PILE = 20_000
 # These return a row per input row or per pair of them, or need other input than a data folder.
-NOT_FOR_PILES = {"engagement_wide_table", "team_game_sides", "archive_import", "csv_load"}
+NOT_FOR_PILES = {"engagement_wide_table", "team_game_sides", "archive_import", "csv_load", "dimension_files_import"}
 # These only run plans that other commands run too.
 COVERED_BY_OTHERS = {
     *("schedule_crawl_store", "schedule_flatten_csv", "game_flatten_csv", "schedule_flatten_resume"),
     *("feed_to_wide_snapshot", "wide_snapshot_refresh", "engagement_immediate_drop", "team_top_ten_contribution"),
-    *("day_effects", "forecast_errors", "segment_centres"),
+    *("day_effects", "forecast_errors", "segment_centres", "game_flatten_backfill", "game_document_fields"),
 }
 # These need each row beside its player before they can aggregate, so their hot key is split and not combined.
 SPLIT_AT_RUN_TIME = {"approx_score_quantiles", "demographic_engagement"}
@@ -93,6 +95,8 @@ def piled(tmp_path_factory):
     }
     for name, row in piles.items():
         tables[name] += [row] * PILE
+    # Models learn from the days before August 2021 and are tested on the rest, so there is a pile on either side.
+    tables["engagement"] += [followed("2021-09-01", 99, 1.0, 2.0, 3.0, 4.0)] * PILE
     tables["players"].append({"player_id": 99, "player_name": "Piled", "primary_position_name": "Pitcher"})
     cells = {"engagement": [{"playerId": 99}], "rosters": [{"playerId": 99}], "games": [{"gamePk": 999}]}
     for number in range(1000, 1000 + PILE):
@@ -102,8 +106,8 @@ def piled(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("piled"), **tables)
 
 
-def rows_received(spark, work: Callable[[], object]) -> list[int]:
-    """The shuffled rows that each task of the work read, from the session's event log."""
+def task_metrics(spark, work: Callable[[], object]) -> list[dict]:
+    """The metrics of each task of the work, from the session's event log."""
     log_file = next(Path(spark.conf.get("spark.eventLog.dir")).glob("local-*"))
     start, end_mark = log_file.stat().st_size, uuid.uuid4().hex
     work()
@@ -118,8 +122,12 @@ def rows_received(spark, work: Callable[[], object]) -> list[int]:
             time.sleep(0.05)
             events += log.read()
     tasks = (json.loads(line) for line in events.split(end_mark)[0].splitlines() if '"SparkListenerTaskEnd"' in line)
-    measured = (task["Task Metrics"] for task in tasks if "Task Metrics" in task)
-    return [metrics["Shuffle Read Metrics"]["Total Records Read"] for metrics in measured]
+    return [task["Task Metrics"] for task in tasks if "Task Metrics" in task]
+
+
+def rows_received(spark, work: Callable[[], object]) -> list[int]:
+    """The shuffled rows that each task of the work read."""
+    return [metrics["Shuffle Read Metrics"]["Total Records Read"] for metrics in task_metrics(spark, work)]
 
 
 def largest_task(spark, name: str, data_dir: str, output_dir: str) -> int:
@@ -163,3 +171,54 @@ def crowded(tmp_path_factory):
 def test_a_hot_join_key_is_split_over_several_tasks(spark, crowded, out, as_if_large, settings, name):
     settings(SPLIT_SIZES)
     assert largest_task(spark, name, crowded, out) < PILE
+
+
+def test_the_product_of_two_piles_leaves_several_tasks(spark, tmp_path):
+    date = "2021-07-10"
+    piles = {"games": [game(date, 9, 1, 4, 2, 1)] * 2000, "team_box_scores": [team_line(date, 9, 1)] * 2000}
+    sides = team_results.team_game_sides(spark, write_tables(tmp_path, **piles))
+    sizes = [size for _, size in sides.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert sum(sizes) == 2000 * 2000 and max(sizes) < sum(sizes) / 2
+
+
+def test_a_document_with_very_many_games_is_flattened_without_comparing_all_pairs(spark, tmp_path):
+    keys = range(1, 60_001)
+    document = schedule(*keys, wpa=[{"gamePk": key, "wpaValues": [{"atBatIndex": key}]} for key in reversed(keys)])
+    data_dir = write_tables(tmp_path, schedule_responses=[response(1, "2021-07-10", document, league_id=1)])
+    flat = schedules.flatten_schedules(responses.triage_schedules(read_table(spark, data_dir, "schedule_responses")))
+    matched = []
+    tasks = task_metrics(spark, lambda: matched.append(flat.where("game_pk = at_bat_index").count()))
+    assert matched == [len(keys)] and sum(task["Executor CPU Time"] for task in tasks) < 60e9
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [
+        summaries.stream_feed_daily_means,
+        summaries.stream_team_engagement,
+        summaries.stream_team_results,
+        player_state.stream_player_idle_state,
+    ],
+)
+def test_one_more_day_does_not_read_the_earlier_days_of_a_stream(spark, tmp_path, out, stream):
+    def arrive(name: str, dates: list[str], ids: range) -> None:
+        rows = [(date, number) for date in dates for number in ids]
+        tables = {
+            "engagement": [followed(date, player, 1.0) for date, player in rows],
+            "rosters": [listed(date, player, 1) for date, player in rows],
+            "player_box_scores": [played(date, player) for date, player in rows],
+            "games": [game(date, number, 1, 2, 1, 0) for date, number in rows],
+            "team_box_scores": [team_line(date, number, 1) for date, number in rows],
+            "daily_feed": [
+                delivery(int(date[-2:]), date.replace("-", ""), engagement=[{"playerId": player} for player in ids])
+                for date in dates
+            ],
+        }
+        for table, content in tables.items():
+            write_rows(tmp_path / f"{table}.parquet" / f"{name}.parquet", table, content)
+
+    arrive("earlier", [f"2021-05-{number:02d}" for number in range(1, 31)], range(300))
+    stream(spark, str(tmp_path), out)
+    arrive("later", ["2021-05-31"], range(1))
+    tasks = task_metrics(spark, lambda: stream(spark, str(tmp_path), out))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 30 * 300 / 4
