@@ -15,7 +15,7 @@ from grandstand.sources.schemas import TARGETS
 from grandstand.statements import statement
 from tests.messy_league import messy_tables
 from tests.rows import followed, listed, played
-from tests.support import assert_rows, day, frame, query, write_tables
+from tests.support import assert_rows, day, frame, query, sample_dir, write_tables
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -177,6 +177,14 @@ def test_columns_that_matter_only_together_lead_the_ranking(spark, tmp_path):
     assert ranking[0].held_out_r2 > 0.5
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_ranking_names_each_columns_family_and_beats_a_constant_on_new_players(spark, scale):
+    ranking = importance.engagement_driver_ranking(spark, sample_dir(scale)).collect()
+    families = {family: {row.column_name for row in ranking if row.family == family} for family in importance.FAMILIES}
+    assert len(ranking) == 55 and families == {family: set(names) for family, names in importance.FAMILIES.items()}
+    assert ranking[0].held_out_r2 > 0
+
+
 @pytest.mark.parametrize(
     "model",
     [
