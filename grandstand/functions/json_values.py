@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grandstand.functions.arrays import using
@@ -34,9 +34,16 @@ class Field(NamedTuple):
     data_type: str = "string"
 
 
+def accepting_repeated_fields(rows: DataFrame) -> DataFrame:
+    """The same rows, in whose JSON an object may repeat a field name; the last value counts.
+
+    Spark allows this only by a setting of the session, which stays on because the rows are parsed later.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
 def _whole_value(text: Column | str, data_type: str) -> Column:
-    # An object that repeats a field name is still JSON, and the last value counts. Only the session can allow that.
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value and ignores the rest of the text. As the first of two fields,
     # the text has to be exactly one value for the parser to find the end mark in second place.
     wrapped = F.concat(F.lit('{"value":'), text, F.lit(f',"{_END_MARK}":null}}'))

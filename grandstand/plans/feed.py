@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import compact_date
-from grandstand.functions.json_values import Field, parse_objects, parse_records, record_columns
+from grandstand.functions.json_values import (
+    Field,
+    accepting_repeated_fields,
+    parse_objects,
+    parse_records,
+    record_columns,
+)
 from grandstand.operators.aggregates import latest_per_key
 from grandstand.operators.reshape import with_costly_column
 from grandstand.sources.schemas import FEED_ENTITIES, TABLES
@@ -60,7 +66,7 @@ def with_records(feed: DataFrame, entities: Sequence[str]) -> DataFrame:
     """
     for entity in entities:
         if f"{entity}_records" not in feed.columns:
-            feed = with_costly_column(feed, f"{entity}_records", _parse_cell(entity))
+            feed = with_costly_column(accepting_repeated_fields(feed), f"{entity}_records", _parse_cell(entity))
     return feed
 
 
@@ -143,7 +149,8 @@ def untyped_records(feed: DataFrame, value_type: str) -> DataFrame:
     """One row (entity, data_date, record) per dated record of any entity, as a map from its field names."""
     cells = [F.col(f"{entity}_json").alias(entity) for entity in cell_entities(feed)]
     records = F.explode(parse_objects("cell", f"map<string, {value_type}>")).alias("record")
-    return dated_deliveries(feed).unpivot("data_date", cells, "entity", "cell").select("entity", "data_date", records)
+    deliveries = dated_deliveries(accepting_repeated_fields(feed))
+    return deliveries.unpivot("data_date", cells, "entity", "cell").select("entity", "data_date", records)
 
 
 def feed_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grandstand.functions.json_values import member, parse_object
+from grandstand.functions.json_values import accepting_repeated_fields, member, parse_object
 from grandstand.operators.aggregates import latest_per_key
 from grandstand.operators.reshape import with_costly_column
 
@@ -21,8 +21,8 @@ UNKNOWN_GAME_ERROR = "Invalid Game PK."
 
 
 def _with_document(responses: DataFrame) -> DataFrame:
-    answered = F.col("status_code") == HTTP_OK
-    return with_costly_column(responses, "document", F.when(answered, parse_object(F.col("body"))))
+    document = F.when(F.col("status_code") == HTTP_OK, parse_object(F.col("body")))
+    return with_costly_column(accepting_repeated_fields(responses), "document", document)
 
 
 def triage_schedules(responses: DataFrame) -> DataFrame:

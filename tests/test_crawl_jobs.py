@@ -122,8 +122,7 @@ def test_a_stopped_landing_loses_nothing_and_older_responses_replace_nothing(spa
     assert landed(f"{out}/games/year=2021/month=05/day=01") == expected
 
 
-def test_every_field_of_a_game_document_is_kept_in_a_plain_session(spark, tmp_path, out, settings):
-    settings({"spark.sql.variant.allowDuplicateKeys": "false"})
+def test_every_field_of_a_game_document_is_kept_in_a_plain_session(spark, tmp_path, out):
     body = (
         '{"a": 1, "a": {"b": [1, "x"]}, "A": "", "": null, "gamePk": 5, "scoreboard": {"gamePk": 6}, "away_lineup": 7,'
         ' "home_lineup": [1, null], "home_team_data": [{"p": 1, "p": "%s"}]}' % ("x" * 21_000_000)
@@ -131,7 +130,7 @@ def test_every_field_of_a_game_document_is_kept_in_a_plain_session(spark, tmp_pa
     data_dir = write_tables(tmp_path / "in", game_responses=[response(1, MAY_1, body, game_pk=11)])
     expected = {"a": '{"b":[1,"x"]}', "A": "", "": "N/A", "gamePk": "6", "team_id": "N/A", "team_name": "N/A"}
     expected |= dict.fromkeys(("away_lineup", "away_pitcher_lineup", "home_pitcher_lineup"), "[]")
-    fields = flattening.game_document_fields(spark, data_dir, out).select("field", "value")
+    fields = flattening.game_document_fields(spark.newSession(), data_dir, out).select("field", "value")
     assert_rows(fields, [*expected.items(), ("home_lineup", "[1,null]")])
 
 

@@ -17,7 +17,7 @@ from tests.support import day, moment
 def evaluate(spark):
     def on_rows(expression, schema, *rows):
         frame = spark.createDataFrame([row if isinstance(row, tuple) else (row,) for row in rows], schema)
-        return [row[0] for row in frame.select(expression).collect()]
+        return [row[0] for row in json_values.accepting_repeated_fields(frame).select(expression).collect()]
 
     return on_rows
 
