@@ -2,12 +2,16 @@
 
 A corpus has about as many n-grams as words, and as rows of their own they would take several times the room of the
 text. A task therefore sends each shard one block of all the rows it has for it, and Spark shuffles the blocks.
+With so many shards that a block would hold only a few rows, the rows go to a range of shards first and are dealt out
+again there, so the cost per row stays the same however large the corpus is.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from grandstand.llm.arrays import run_offsets
 BLOCKS = "shard int, block binary"
 # As many rows as one task handles in some 200 MB.
 SHARD_ROWS = 750_000
+# Dealing to more shards than this at once would cost more than a further shuffle.
+MAX_FAN_OUT = 10_000
 
 
 def shards_for(spark: SparkSession, n_rows: float) -> int:
@@ -35,9 +41,27 @@ def group_by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, list[tu
     return order, [(int(shards[order[start]]), slice(start, end)) for start, end in zip(edges, edges[1:])]
 
 
+def _range_sizes(n_shards: int) -> list[int]:
+    """To within how many shards each shuffle brings a row. The last brings it to its own."""
+    n_shuffles = max(1, math.ceil(math.log(n_shards, MAX_FAN_OUT)))
+    fan_out = math.ceil(n_shards ** (1 / n_shuffles))
+    return [fan_out**power for power in reversed(range(n_shuffles))]
+
+
 def deal(keys: np.ndarray, n_shards: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """Rows of unsigned integer columns as ``BLOCKS``, each row for the shard of its hash key."""
-    order, parts = group_by_shard(keys, n_shards)
+    """Rows of unsigned integer columns as ``BLOCKS`` for ``map_shards``, each row for the shard of its hash key."""
+    return _send(keys % np.uint64(n_shards), _range_sizes(n_shards)[0], columns)
+
+
+def _send(shards: np.ndarray, range_size: int, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """Within a range, the sending task's number picks the receiver, and the rows take their shard along."""
+    if range_size == 1:
+        return _pack(shards, columns)
+    return _pack(shards - shards % range_size + TaskContext.get().partitionId() % range_size, [shards, *columns])
+
+
+def _pack(receivers: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+    order, parts = group_by_shard(receivers, int(receivers.max(initial=0)) + 1)
     widths = bytes(max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns)
     # The n-th bytes of a column's values are alike, so each such plane is compressed with a code of its own.
     planes = [
@@ -86,4 +110,11 @@ def map_shards(
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(TaskContext.get().partitionId(), _unpack(batches, n_columns))
 
+    def forward(range_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards, *columns = _unpack(batches, 1 + n_columns)
+        yield _send(shards, range_size, columns)
+
+    for wider, narrower in pairwise(_range_sizes(n_shards)):
+        ranges = blocks.repartitionById(math.ceil(n_shards / wider) * wider, "shard")
+        blocks = ranges.mapInArrow(partial(forward, narrower), BLOCKS)
     return blocks.repartitionById(n_shards, "shard").mapInArrow(task, schema)

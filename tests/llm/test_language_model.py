@@ -72,6 +72,7 @@ def test_scores_match_the_textbook(spark, corpus):
 @pytest.mark.parametrize("order", [2, 5])
 def test_other_orders_in_many_shards_after_storing_and_loading(spark, out, monkeypatch, order):
     monkeypatch.setattr(blocks, "SHARD_ROWS", 700)
+    monkeypatch.setattr(blocks, "MAX_FAN_OUT", order)
     monkeypatch.setattr(arrays, "CHUNK_BYTES", 1000)
     dice = random.Random(order)
     training = [*ODD_TEXTS, *(prose(dice, dice.randint(0, 40), 60) for _ in range(200)), *["a copy of a copy"] * 4]
