@@ -10,12 +10,11 @@ import json
 import posixpath
 import uuid
 from collections.abc import Sequence
-from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
@@ -31,6 +30,15 @@ def _heads_and_tails(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(48)).astype(np.int64), (hashes >> np.uint64(16)).astype(np.uint32)
 
 
+def _is_mounted(folder: str) -> bool:
+    return folder.startswith("file:")
+
+
+def _locate(folder: str) -> tuple[FileSystem, str]:
+    path = folder.removeprefix("file:")
+    return (LocalFileSystem(), path) if path.startswith("/") else FileSystem.from_uri(path.replace("s3a://", "s3://"))
+
+
 def write_shard(table: str, shard: int, hashes: np.ndarray, values: np.ndarray, summary: Sequence[int]) -> None:
     """Store ascending hashes with their columns of values. A task that is run again replaces the file in one move."""
     codes, distinct = pd.factorize(hash_rows(values))
@@ -43,7 +51,7 @@ def write_shard(table: str, shard: int, hashes: np.ndarray, values: np.ndarray,
     lists = {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     content = pa.record_batch(lists, metadata={"summary": json.dumps([int(value) for value in summary])})
 
-    file_system, folder = FileSystem.from_uri(table)
+    file_system, folder = _locate(table)
     file_system.create_dir(folder)
     unfinished = f"{folder}/_{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream, pa.ipc.new_file(stream, content.schema) as writer:
@@ -53,24 +61,20 @@ def write_shard(table: str, shard: int, hashes: np.ndarray, values: np.ndarray,
 
 def read_summary(table: str, shard: int) -> list[int]:
     """The summary that was stored with a shard, without its arrays."""
-    file_system, folder = FileSystem.from_uri(table)
+    file_system, folder = _locate(table)
     with file_system.open_input_file(f"{folder}/{shard}.arrow") as file:
         return json.loads(pa.ipc.open_file(file).schema.metadata[b"summary"])
 
 
-def _is_mounted(folder: str) -> bool:
-    return urlparse(folder).scheme in ("", "file")
-
-
 def make_mappable(spark: SparkSession, folder: str) -> None:
-    """Only files can be mapped, so a folder in a remote store is fetched once by each executor that runs a task."""
+    """Only files can be mapped, so each executor fetches a folder of a remote store once. Its name must be unique."""
     if not _is_mounted(folder):
         spark.sparkContext.addFile(folder, recursive=True)
 
 
 def mappable_path(folder: str) -> str:
     """Where a task finds a folder after ``make_mappable``."""
-    return FileSystem.from_uri(folder)[1] if _is_mounted(folder) else SparkFiles.get(posixpath.basename(folder))
+    return _locate(folder)[1] if _is_mounted(folder) else SparkFiles.get(posixpath.basename(folder))
 
 
 class MappedTable:

@@ -11,8 +11,10 @@ start symbols. Below the highest order, an n-gram's count is the number of disti
 from __future__ import annotations
 
 import json
+import posixpath
+import uuid
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -40,9 +42,12 @@ BYTES_PER_SHUFFLED_WORD = 24
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A stored model. The lists have an entry for each order from 1 up; a model of no texts has none."""
+    """A stored model, whose tables are ``<stem>-words`` and ``<stem>-order-<n>``.
 
-    folder: str
+    The lists have an entry for each order from 1 up; a model of no texts has none.
+    """
+
+    stem: str
     n_tokens: int
     n_distinct: int
     n_shards: list[int]
@@ -136,14 +141,14 @@ def _for_lower_order(ids: np.ndarray, counts: np.ndarray, is_highest: bool) -> t
 
 
 def _store_ngrams(
-    folder: str, n_shards: Sequence[int], n: int, shard: int, columns: np.ndarray
+    stem: str, n_shards: Sequence[int], n: int, shard: int, columns: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     hashes, ids, values = _merge(hash_rows(columns[:n]), columns[:n], columns[n:])
     is_highest = n == len(n_shards)
     if not is_highest:
         # The third value arrives as the part of the sum that repeated followers make up.
         values[2] = values[1] - values[2]
-    write_shard(f"{folder}/order-{n}", shard, hashes, values, _summary(values[0]))
+    write_shard(f"{stem}-order-{n}", shard, hashes, values, _summary(values[0]))
     if n > 1:
         yield _merge_and_deal(*_for_lower_order(ids, values[0], is_highest), n_shards[n - 2])
 
@@ -168,16 +173,18 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
         raise ValueError("Kneser-Ney smoothing needs an order of 2 or more.")
     spark = documents.sparkSession
     folder = qualified(spark, folder or fresh_folder(spark, "language-model"))
+    # Under new names, an earlier model in the folder stays whole until this one is finished.
+    stem = f"{folder}/{uuid.uuid4().hex}"
     texts = documents.select(text_or_empty().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    model = LanguageModel(folder, 0, 0, [], [], []) if n_bytes is None else _count(texts, n_bytes, order, folder)
+    model = LanguageModel(stem, 0, 0, [], [], []) if n_bytes is None else _count(texts, n_bytes, order, stem)
     write_marker(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
 
-def _count(texts: DataFrame, n_bytes: int, order: int, folder: str) -> LanguageModel:
+def _count(texts: DataFrame, n_bytes: int, order: int, stem: str) -> LanguageModel:
     spark = texts.sparkSession
-    words, n_word_shards = f"{folder}/words", shards_for(spark, n_bytes / BYTES_PER_SHUFFLED_WORD)
+    words, n_word_shards = f"{stem}-words", shards_for(spark, n_bytes / BYTES_PER_SHUFFLED_WORD)
     _store_vocabulary(texts, words, n_word_shards)
     n_tokens, *by_count = _summed_summaries(spark, words, n_word_shards)
     n_shards = [n_word_shards] + [shards_for(spark, n_tokens)] * (order - 1)
@@ -195,13 +202,13 @@ def _count(texts: DataFrame, n_bytes: int, order: int, folder: str) -> LanguageM
     blocks = texts.mapInArrow(count, BLOCKS)
     for n in range(order, 0, -1):
         n_columns = n + (1 if n == order else N_VALUES)
-        blocks = map_shards(blocks, n_shards[n - 1], n_columns, partial(_store_ngrams, folder, n_shards, n), BLOCKS)
+        blocks = map_shards(blocks, n_shards[n - 1], n_columns, partial(_store_ngrams, stem, n_shards, n), BLOCKS)
     _run(blocks)
 
-    summaries = [_summed_summaries(spark, f"{folder}/order-{n}", n_shards[n - 1]) for n in range(1, order + 1)]
+    summaries = [_summed_summaries(spark, f"{stem}-order-{n}", n_shards[n - 1]) for n in range(1, order + 1)]
     total, n1, n2, *n_more = summaries[0]
     discounts = [_discounts(*summary[1:5]) for summary in summaries]
-    return LanguageModel(folder, n_tokens, sum(by_count), n_shards, discounts, [total, n1, n2, sum(n_more)])
+    return LanguageModel(stem, n_tokens, sum(by_count), n_shards, discounts, [total, n1, n2, sum(n_more)])
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
@@ -209,7 +216,8 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     description = read_marker(spark, f"{folder}/model.json")
     if not description:
         raise FileNotFoundError(f"There is no finished language model in {folder}.")
-    return LanguageModel(**json.loads(description) | {"folder": qualified(spark, folder)})
+    model = LanguageModel(**json.loads(description))
+    return replace(model, stem=f"{qualified(spark, folder)}/{posixpath.basename(model.stem)}")
 
 
 def _interpolate(counts: np.ndarray, context: Sequence, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
@@ -247,7 +255,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     like any other, other columns are ignored, and no rows give no rows.
     """
     order = len(model.n_shards)
-    locations = [f"{model.folder}/words", *(f"{model.folder}/order-{n}" for n in range(1, order + 1))]
+    locations = [f"{model.stem}-words", *(f"{model.stem}-order-{n}" for n in range(1, order + 1))]
     shapes = [*zip(model.n_shards[:1], [2]), *zip(model.n_shards, [N_VALUES] * (order - 1) + [1])]
     for location, _ in zip(locations, shapes):
         make_mappable(documents.sparkSession, location)

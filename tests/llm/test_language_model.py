@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from grandstand.llm import arrays, blocks, queries
+from grandstand.llm import arrays, blocks, hash_arrays, queries
 from grandstand.llm.hash_arrays import MappedTable, read_summary, write_shard
 from grandstand.llm.language_model import load_language_model, score_documents, train_language_model
 from tests.llm.corpus_support import ODD_TEXTS, documents, lowered, numbered, prose, stored_rows, words
@@ -85,6 +85,14 @@ def test_other_orders_in_many_shards_after_storing_and_loading(spark, out, monke
         assert sum(model.probability((*ngram[:-1], word)) for word in (*model.words, "unknown")) == pytest.approx(1)
 
 
+def test_models_in_a_remote_store_are_fetched_and_kept_apart(spark, monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_is_mounted", lambda folder: False)
+    for texts in (["a b c", "a b"], ["b a", "c c c"]):
+        corpus, model = documents(spark, numbered(texts)), KneserNey(texts, order=3)
+        scores = score_documents(corpus, train_language_model(corpus)).select("doc_id", "score")
+        assert_rows(scores, enumerate(map(model.score, texts)))
+
+
 def test_word_order_shows_in_held_out_perplexity(spark):
     dice = random.Random(6)
     texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in dice.choices(range(200), k=300)]
