@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,14 +39,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free an action's shuffle files as soon as it ends, for actions whose result is stored."""
-    earlier = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a SQL setting for the actions in the block."""
+    earlier = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, earlier)
+        spark.conf.set(name, earlier)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free an action's shuffle files as soon as it ends, for actions whose result is stored."""
+    return session_setting(spark, SHUFFLE_CLEANUP, "true")
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
