@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         first = F.least(_priority("node"), F.min(_priority("other")))["node"]
         leaders = materialize_columns(edges.groupBy("node").agg(first.alias("leader")))
         merges.append(leaders)
-        # Renaming one end and turning the edge round, twice, renames both.
+        # Renaming one end and reversing the edge, twice, renames both.
         for _ in range(2):
             edges = edges.join(leaders, "node").select("other", "leader").toDF("node", "other")
         edges = materialize_columns(edges.where("node != other").distinct())

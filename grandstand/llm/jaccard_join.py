@@ -1,12 +1,12 @@
-"""An exact Jaccard self-join on word shingles, whose result is the groups of linked documents.
+"""An exact Jaccard self-join on word shingles, which gives the linked documents as pairs or as groups.
 
 With every set ordered from rare to frequent, two similar sets share a shingle within a short prefix of each. Documents
 are joined on those prefix shingles, and a pair must pass a length, a positional and a suffix filter before its sets
 are compared, once (Xiao et al. 2008, "Efficient Similarity Joins for Near Duplicate Detection").
 
-A large group of near copies has too many pairs to list, and a pair within one group changes nothing. So each prefix
-shingle's most central document first meets the others that have it, which gathers such a group in linear time. The
-full join then covers every pair that is still in different groups, so no link between groups is lost.
+A large group of near copies has too many pairs to list, and a pair within one group changes nothing. So when groups
+are asked for, each prefix shingle's most central document first meets the others that have it, which gathers such a
+group in linear time. The full join then covers every pair that is still in different groups, so no link is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from grandstand.llm.rows import unpack_row, whole_row
 from grandstand.llm.shingles import profile_sets, shared_token_sets
 from grandstand.llm.text import text_or_empty
 from grandstand.operators.joins import allow_skew_split
+from grandstand.operators.reshape import with_costly_column
 from grandstand.sources.tables import no_rows
 from grandstand.sources.workspace import materialize_columns
 
@@ -34,6 +35,7 @@ PAIRS_PER_POSTING = 8
 # The full join cuts a shingle's postings into blocks of about this size, and deals out the pairs of blocks.
 BLOCK_POSTINGS = 500
 SETS_AT_ONCE = 1000
+GROUPS = "node long, component long"
 
 
 def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
@@ -86,9 +88,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     for side in ("first", "second"):
         pairs = pairs.join(sets.toDF(side, f"{side}_size", f"{side}_tokens"), side)
     overlap = F.size(F.array_intersect("first_tokens", "second_tokens")).cast("long")
-    return pairs.where(_is_enough(overlap, F.col("first_size") + F.col("second_size"), min_percent)).select(
-        "first", "second"
-    )
+    total_size = F.col("first_size") + F.col("second_size")
+    linked = with_costly_column(pairs, "overlap", overlap).where(_is_enough(F.col("overlap"), total_size, min_percent))
+    return linked.select("first", "second", (F.col("overlap") / (total_size - F.col("overlap"))).alias("similarity"))
 
 
 def _contested(postings: DataFrame, groups: DataFrame) -> DataFrame:
@@ -141,13 +143,13 @@ def _all_candidates(contested: DataFrame, min_percent: int) -> DataFrame:
 def _linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
     """The connected components of the links between distinct sets."""
     spark = sets.sparkSession
-    groups, compared = no_rows(spark, "node long, component long"), no_rows(spark, "first long, second long")
+    groups, compared = no_rows(spark, GROUPS), no_rows(spark, "first long, second long")
 
     def compare(candidates: DataFrame) -> None:
         nonlocal groups, compared
         pairs = materialize_columns(candidates.join(compared, ["first", "second"], "left_anti"))
         compared = compared.union(pairs)
-        links = materialize_columns(_verified(pairs, sets, min_percent))
+        links = materialize_columns(_verified(pairs, sets, min_percent).drop("similarity"))
         if not links.isEmpty():
             groups = materialize_columns(connected_components(groups.union(links)))
 
@@ -167,16 +169,8 @@ def _linked_groups(sets: DataFrame, min_percent: int) -> DataFrame:
         earlier_pairs = n_pairs
 
 
-def near_duplicate_groups(documents: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """One row per input row with doc_id, n_shingles and ``component_id``, the smallest id that links lead to.
-
-    A document's set holds its distinct runs of ``n_words`` words, with A-Z in lower case, as 64-bit hashes; fewer words
-    make one shingle. Two documents link if their Jaccard similarity is ``min_percent`` or more, so a tie links.
-
-    A null or empty text has an empty set and links with nothing. Texts of any length are read whole. Repeated rows get
-    the same result. An id that is null or stands for different sets names no document: its rows link with nothing
-    and keep it as their component. Other columns are ignored, and no rows give no rows.
-    """
+def _distinct_sets(documents: DataFrame, n_words: int, min_percent: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set size, each document's ``node``, and the sets of those nodes that can have a link."""
     if n_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity must be above 0 and at most 100 percent.")
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
@@ -194,6 +188,33 @@ def near_duplicate_groups(documents: DataFrame, n_words: int = 5, min_percent: i
 
     n_shingles = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     sets = shared_token_sets(texts, members.where("doc_id = node"), crowded, n_shingles, n_words, min_percent)
+    return profiles, members, sets
+
+
+def similar_pairs(documents: DataFrame, n_words: int = 5, min_percent: int = 80) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets as (first, second, similarity), and each document's set as (doc_id, set_id).
+
+    A set is named by the smallest id that has it, so copies are not spelled out in pairs. Sets, links and odd rows are
+    as in ``near_duplicate_groups``; rows that link with nothing by its rules have no set here.
+    """
+    _, members, sets = _distinct_sets(documents, n_words, min_percent)
+    postings = materialize_columns(_prefix_postings(sets, min_percent))
+    contested = materialize_columns(_contested(postings, no_rows(documents.sparkSession, GROUPS)))
+    links = _verified(_all_candidates(contested, min_percent), sets, min_percent)
+    return links, members.select("doc_id", F.col("node").alias("set_id"))
+
+
+def near_duplicate_groups(documents: DataFrame, n_words: int = 5, min_percent: int = 80) -> DataFrame:
+    """One row per input row with doc_id, n_shingles and ``component_id``, the smallest id that links lead to.
+
+    A document's set holds its distinct runs of ``n_words`` words, with A-Z in lower case, as 64-bit hashes; fewer words
+    make one shingle. Two documents link if their Jaccard similarity is ``min_percent`` or more, so a tie links.
+
+    A null or empty text has an empty set and links with nothing. Texts of any length are read whole. Repeated rows get
+    the same result. An id that is null or stands for different sets names no document: its rows link with nothing
+    and keep it as their component. Other columns are ignored, and no rows give no rows.
+    """
+    profiles, members, sets = _distinct_sets(documents, n_words, min_percent)
     grouped = members.drop("n_shingles").join(_linked_groups(sets, min_percent), "node", "left")
     component_id = F.coalesce("component", "node", "doc_id").alias("component_id")
     return profiles.join(grouped, "doc_id", "left").select("doc_id", "n_shingles", component_id)

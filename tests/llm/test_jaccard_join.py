@@ -9,14 +9,18 @@ import pytest
 
 from grandstand.llm import jaccard_join, queries, shingles
 from grandstand.llm.components import connected_components
-from grandstand.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from grandstand.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tests.llm.corpus_support import documents, lowered, numbered, prose, stated_rows, words
 from tests.support import assert_rows
 
 
-def by_all_pairs(texts: list[str], n_words: int, min_percent: int) -> list[tuple]:
+def shingle_sets(texts: list[str], n_words: int) -> list[set]:
     lists = [words(lowered(text)) for text in texts]
-    sets = [{tuple(run[i : i + n_words]) for i in range(max(len(run) - n_words + 1, bool(run)))} for run in lists]
+    return [{tuple(run[i : i + n_words]) for i in range(max(len(run) - n_words + 1, bool(run)))} for run in lists]
+
+
+def by_all_pairs(texts: list[str], n_words: int, min_percent: int) -> list[tuple]:
+    sets = shingle_sets(texts, n_words)
     components = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
         if sets[a] and components[a] != components[b]:
@@ -53,6 +57,18 @@ def test_no_link_is_lost_with_crowded_shingles_and_small_blocks(spark, monkeypat
     assert_rows(found, by_all_pairs(texts, n_words, min_percent))
 
 
+@pytest.mark.parametrize("min_percent", [60, 90])
+def test_the_filters_let_every_similar_pair_through(spark, min_percent):
+    texts = drifting_copies(random.Random(min_percent), 400)
+    sets = shingle_sets(texts, 2)
+    members = [(doc_id, sets.index(found)) for doc_id, found in enumerate(sets) if found]
+    pairs = combinations(sorted({set_id for _, set_id in members}), 2)
+    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    links, membership = similar_pairs(documents(spark, numbered(texts)), 2, min_percent)
+    assert_rows(links, [(a, b, both / either) for a, b, both, either in sizes if 100 * both >= min_percent * either])
+    assert_rows(membership, members)
+
+
 def test_a_large_group_of_near_copies_takes_few_comparisons_and_none_twice(spark, monkeypatch):
     compared, verify = [], jaccard_join._verified
 
