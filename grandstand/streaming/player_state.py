@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grandstand.operators.aggregates import nulls_last
-from grandstand.plans.scores import PLAYER_DAY
 from grandstand.sources.stored_table import StoredTable
 from grandstand.sources.tables import stream_table
 from grandstand.sources.workspace import fresh_folder
