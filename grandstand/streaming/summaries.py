@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import month_start
 from grandstand.functions.numeric import sum_or_zero
-from grandstand.operators.aggregates import latest_per_key
+from grandstand.operators.aggregates import distinct_days, latest_per_key
 from grandstand.plans.feed import DELIVERY_ORDER, delivery_faults, entity_records, parsed_deliveries, usable_record
 from grandstand.plans.rosters import listings
 from grandstand.plans.scores import PLAYER_DAY, mean_score, player_days
 from grandstand.plans.team_results import TEAM_GAME, game_sides
-from grandstand.sources.schemas import TARGETS
+from grandstand.sources.schemas import TARGETS, ddl
 from grandstand.sources.stored_table import StoredTable
-from grandstand.sources.tables import read_table, spread_for_parsing, store, stream_table
-from grandstand.sources.workspace import fresh_folder
+from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store, stream_table
+from grandstand.sources.workspace import fresh_folder, materialize
 from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, set_aside
 
 _TEAM_DAY = ["data_date", "team_id"]
@@ -109,8 +109,7 @@ def stream_team_results(
     The records are also stored per day and month, so that a batch matches only the games of its days again.
     """
     folder = f"{output_dir or fresh_folder(spark, 'stream')}/team_results"
-    columns = {"data_date": "date", "team_id": "bigint", "year": "int", **dict.fromkeys(_RECORD, "bigint")}
-    years = StoredTable(spark, folder, columns, _TEAM_DAY, dated_by="data_date", period="year")
+    columns = {"team_id": "bigint", "year": "int", **dict.fromkeys(_RECORD, "bigint")}
     sides = game_sides(stream_table(spark, data_dir, "games", pace.files_per_batch))
     lines = stream_table(spark, data_dir, "team_box_scores", pace.files_per_batch).select(*TEAM_GAME, "hits")
     outcome = ("is_home_team", "team_score", "opp_score", "team_winner", "opp_winner")
@@ -120,7 +119,9 @@ def stream_team_results(
         days = _daily_records(halves.merge(batch.distinct(), lambda rows: rows.distinct()))
         months = _summed_records(_table_of(days, f"{folder}/days", _TEAM_DAY, "month").upsert(days), "month")
         all_months = _table_of(months, f"{folder}/months", _TEAM_DAY, "year").upsert(months)
-        years.upsert(_summed_records(all_months, "year").withColumn("year", F.year("data_date")))
+        years = materialize(_summed_records(all_months, "year").withColumn("year", F.year("data_date")))
+        for start in distinct_days(years, "data_date"):
+            store(years.where(F.col("year") == start.year).select(*columns), f"{folder}/rows/year={start.year}")
 
     run_stream(sides.select(*TEAM_GAME, *outcome).unionByName(lines, allowMissingColumns=True), folder, pace, apply)
-    return years.read().drop("data_date")
+    return read_if_stored(spark, f"{folder}/rows", ddl(columns)).select(*columns)
