@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from grandstand.llm.rows import text_key, unpack_row, whole_row
 from grandstand.llm.text import let, lower_ascii, matches_of, text_or_empty
 from grandstand.operators.joins import allow_skew_split
-from grandstand.sources.workspace import materialize_columns
+from grandstand.sources.workspace import materialize_columns, session_setting
 
 BLOCK_CHARS = 1024
+# Spark chooses the ranges of a sort from a sample that it collects. Blocks are large keys, so it is kept small.
+SAMPLE_PER_RANGE = ("spark.sql.execution.rangeExchange.sampleSizePerPartition", "10")
 
 
 def normalised_text() -> Column:
@@ -51,11 +53,9 @@ def _named(blocks: DataFrame) -> DataFrame:
     that starts with the block on which the one before it ended continues that block's name.
     """
     schema = f"{blocks.select('text_key', 'position').schema.toDDL()}, run long, edge string"
-    runs = materialize_columns(
-        blocks.orderBy("block", "text_key", "position")
-        .mapInArrow(_number_runs, schema)
-        .withColumn("range_id", F.spark_partition_id())
-    )
+    numbered = blocks.orderBy("block", "text_key", "position").mapInArrow(_number_runs, schema)
+    with session_setting(blocks.sparkSession, *SAMPLE_PER_RANGE):
+        runs = materialize_columns(numbered.withColumn("range_id", F.spark_partition_id()))
     # One row per shuffle partition, whatever the size of the data.
     ranges = runs.groupBy("range_id").agg(
         F.min("edge").alias("first"), F.max("edge").alias("last"), F.max("run").alias("n_runs")
