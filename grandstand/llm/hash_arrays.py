@@ -78,7 +78,10 @@ def mappable_path(folder: str) -> str:
 
 
 class MappedTable:
-    """A table as a task reads it. Its pages are loaded on demand, shared by all workers of a machine, and evictable."""
+    """A table as a task reads it. Its pages are loaded on demand, shared by all workers of a machine, and evictable.
+
+    Where the path lies in a remote store, the shards that are asked for are read into memory instead.
+    """
 
     def __init__(self, path: str, n_shards: int, n_columns: int) -> None:
         self.path, self.n_shards, self.n_columns = path, n_shards, n_columns
@@ -86,7 +89,9 @@ class MappedTable:
 
     def _arrays(self, shard: int) -> list[np.ndarray]:
         if shard not in self.shards:
-            with pa.memory_map(f"{self.path}/{shard}.arrow") as file:
+            file_system, folder = _locate(self.path)
+            open_file = pa.memory_map if isinstance(file_system, LocalFileSystem) else file_system.open_input_file
+            with open_file(f"{folder}/{shard}.arrow") as file:
                 content = pa.ipc.open_file(file).get_batch(0)
                 self.shards[shard] = [column.values.to_numpy() for column in content.columns]
         return self.shards[shard]

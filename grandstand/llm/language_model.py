@@ -2,7 +2,8 @@
 
 Spark counts every n-gram of the training texts; none is pruned. The n-grams are sharded by their own hash after each
 task has merged its repeats, so no word or context is a hot key. A shard stores its counts as sorted hash arrays and
-passes on what the next lower order needs to know. Scoring maps those arrays into memory and shuffles nothing.
+passes on what the next lower order needs to know. Scoring maps those arrays into memory, and shuffles nothing unless
+the model is too large for one machine.
 
 Tokens are the words of a text, with A-Z in lower case, and then one end token. Each text starts from a context of
 start symbols. Below the highest order, an n-gram's count is the number of distinct tokens seen before it.
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from grandstand.llm.arrays import Words, hash_rows, hash_words, run_offsets, split_words, text_chunks
 from grandstand.llm.blocks import BLOCKS, deal, map_shards, shards_for
-from grandstand.llm.hash_arrays import MappedTable, make_mappable, mappable_path, read_summary, write_shard
+from grandstand.llm.hash_arrays import read_summary, write_shard
+from grandstand.llm.lookups import MAX_MAPPED_BYTES, Lookup, StoredTable, Tables, map_with_tables
 from grandstand.llm.text import text_or_empty
 from grandstand.sources.markers import qualified, read_marker, write_marker
 from grandstand.sources.workspace import fresh_folder, releasing_shuffles
@@ -117,6 +119,10 @@ def _store_vocabulary(texts: DataFrame, table: str, n_shards: int) -> None:
     _run(map_shards(texts.mapInArrow(count, BLOCKS), n_shards, 2, store, BLOCKS))
 
 
+def _word_lookup(table: str, n_shards: int) -> Lookup:
+    return Lookup([StoredTable(table, n_shards, 2)], lambda chunk, _: [hash_words(_tokens(chunk["text"]).distinct)])
+
+
 def _run(job: DataFrame) -> None:
     with releasing_shuffles(job.sparkSession):
         job.write.format("noop").mode("overwrite").save()
@@ -163,9 +169,13 @@ def _discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     return list(FALLBACK_DISCOUNTS)
 
 
-def train_language_model(documents: DataFrame, order: int = 3, folder: str | None = None) -> LanguageModel:
+def train_language_model(
+    documents: DataFrame, order: int = 3, folder: str | None = None, max_mapped_bytes: int = MAX_MAPPED_BYTES
+) -> LanguageModel:
     """Count a model on every row and store it in ``folder``, by default a new one in the shared working folder.
 
+    Workers map the whole vocabulary only if it takes at most ``max_mapped_bytes``; the model is the same either way.
+
     A null or empty text counts as an end token. Texts of any length are read whole, repeated rows all count, and no
     column but the text is read. A model of no rows gives every token the probability 1.
     """
@@ -177,29 +187,29 @@ def train_language_model(documents: DataFrame, order: int = 3, folder: str | Non
     stem = f"{folder}/{uuid.uuid4().hex}"
     texts = documents.select(text_or_empty().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
-    model = LanguageModel(stem, 0, 0, [], [], []) if n_bytes is None else _count(texts, n_bytes, order, stem)
+    if n_bytes is None:
+        model = LanguageModel(stem, 0, 0, [], [], [])
+    else:
+        model = _count(texts, n_bytes, order, stem, max_mapped_bytes)
     write_marker(spark, f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
 
-def _count(texts: DataFrame, n_bytes: int, order: int, stem: str) -> LanguageModel:
+def _count(texts: DataFrame, n_bytes: int, order: int, stem: str, max_mapped_bytes: int) -> LanguageModel:
     spark = texts.sparkSession
     words, n_word_shards = f"{stem}-words", shards_for(spark, n_bytes / BYTES_PER_SHUFFLED_WORD)
     _store_vocabulary(texts, words, n_word_shards)
     n_tokens, *by_count = _summed_summaries(spark, words, n_word_shards)
     n_shards = [n_word_shards] + [shards_for(spark, n_tokens)] * (order - 1)
-    make_mappable(spark, words)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = MappedTable(mappable_path(words), n_word_shards, 2)
-        for chunk in text_chunks(batches):
-            tokens = _tokens(chunk["text"])
-            codes, places = _after_starts(tokens, order)
-            ids = np.append(vocabulary.look_up(hash_words(tokens.distinct))[0], START_ID).astype(np.uint64)[codes]
-            ngrams = np.array([ids[places - back] for back in reversed(range(order))])
-            yield _merge_and_deal(ngrams, np.ones((1, len(places)), dtype=np.uint64), n_shards[-1])
+    def count(chunk: pa.RecordBatch, tables: Tables) -> pa.RecordBatch:
+        tokens = _tokens(chunk["text"])
+        codes, places = _after_starts(tokens, order)
+        ids = np.append(tables[0].look_up(hash_words(tokens.distinct))[0], START_ID).astype(np.uint64)[codes]
+        ngrams = np.array([ids[places - back] for back in reversed(range(order))])
+        return _merge_and_deal(ngrams, np.ones((1, len(places)), dtype=np.uint64), n_shards[-1])
 
-    blocks = texts.mapInArrow(count, BLOCKS)
+    blocks = map_with_tables(texts, [_word_lookup(words, n_word_shards)], count, BLOCKS, max_mapped_bytes)
     for n in range(order, 0, -1):
         n_columns = n + (1 if n == order else N_VALUES)
         blocks = map_shards(blocks, n_shards[n - 1], n_columns, partial(_store_ngrams, stem, n_shards, n), BLOCKS)
@@ -228,58 +238,75 @@ def _interpolate(counts: np.ndarray, context: Sequence, discounts: Sequence[floa
     return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
 
 
-def _probabilities(model: LanguageModel, tables: Sequence[MappedTable], tokens: Words, ids: np.ndarray) -> np.ndarray:
-    """The probability of each token after those before it. ``ids`` belong to the distinct tokens."""
-    codes, places = _after_starts(tokens, len(tables))
+def _ngram_hashes(ids: np.ndarray, codes: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For each order, the hashes to look up: at order 1 one per code, above it that of the n-gram ending at each place.
+
+    ``ids`` belong to the distinct tokens. Where an n-gram reaches into another text, its values go unused.
+    """
     ids = np.append(ids, START_ID).astype(np.uint64)
+    yield hash_rows([ids])
+    for n in range(2, order + 1):
+        yield hash_rows(np.roll(ids[codes], back) for back in reversed(range(n)))
+
+
+def _probabilities(model: LanguageModel, tables: Tables, tokens: Words, ids: np.ndarray) -> np.ndarray:
+    """The probability of each token after those before it."""
+    codes, places = _after_starts(tokens, len(tables))
     probabilities, context = 1 / (model.n_distinct + 1), model.empty_context
-    for n, (table, discounts) in enumerate(zip(tables, model.discounts), start=1):
-        # The values of the n-gram that ends at each place. Where that reaches into another text, they go unused.
-        if n == 1:
-            values = table.look_up(hash_rows([ids]))[:, codes]
-        else:
-            values = table.look_up(hash_rows(np.roll(ids[codes], back) for back in reversed(range(n))))
+    for table, discounts, hashes in zip(tables, model.discounts, _ngram_hashes(ids, codes, len(tables))):
+        values = table.look_up(hashes)[:, codes] if table is tables[0] else table.look_up(hashes)
         probabilities = _interpolate(values[0, places], context, discounts, probabilities)
         context = values[1:, places - 1]
     return probabilities
 
 
-def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def _lookups(model: LanguageModel) -> list[Lookup]:
+    """First the ids of a text's words, then the n-grams of those ids."""
+    order = len(model.n_shards)
+
+    def ngram_hashes(chunk: pa.RecordBatch, tables: Tables) -> Iterator[np.ndarray]:
+        tokens = _tokens(chunk["text"])
+        ids, _ = tables[0].look_up(hash_words(tokens.distinct))
+        return _ngram_hashes(ids, _after_starts(tokens, order)[0], order)
+
+    ngrams = [
+        StoredTable(f"{model.stem}-order-{n}", n_shards, 1 if n == order else N_VALUES)
+        for n, n_shards in enumerate(model.n_shards, start=1)
+    ]
+    return [_word_lookup(f"{model.stem}-words", model.n_shards[0]), Lookup(ngrams, ngram_hashes)] if order else []
+
+
+def _score(model: LanguageModel, chunk: pa.RecordBatch, tables: Tables) -> pa.RecordBatch:
+    tokens = _tokens(chunk["text"])
+    counts, probabilities = np.zeros(len(tokens.distinct)), np.ones(len(tokens.codes))
+    if tables:
+        ids, counts = tables[0].look_up(hash_words(tokens.distinct))
+        probabilities = _probabilities(model, tables[1:], tokens, ids)
+    unigram_scores = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))
+    per_text = partial(np.add.reduceat, indices=tokens.offsets[:-1])
+    return pa.record_batch(
+        {
+            "doc_id": chunk["doc_id"],
+            "n_tokens": np.diff(tokens.offsets),
+            "n_known": per_text((counts > 0)[tokens.codes], dtype=np.int64),
+            "unigram_score": per_text(unigram_scores[tokens.codes]),
+            "score": per_text(np.log10(probabilities)),
+        }
+    )
+
+
+def score_documents(documents: DataFrame, model: LanguageModel, max_mapped_bytes: int = MAX_MAPPED_BYTES) -> DataFrame:
     """One row per input row: doc_id, n_tokens, n_known, unigram_score, score and perplexity.
 
     ``score`` is the text's log10 probability under the model, and ``n_known`` counts its tokens that were seen in
     training. All unknown words are one further word of the vocabulary. ``unigram_score`` is a yardstick: the log10
-    probability under the words' plain frequencies, with half a count added to each.
+    probability under the words' plain frequencies, with half a count added to each. Of a model larger than
+    ``max_mapped_bytes``, a task maps only one shard at a time; that takes shuffles and changes no score.
 
     A null or empty text is one end token. Texts of any length are scored whole. Repeated rows and null ids are scored
     like any other, other columns are ignored, and no rows give no rows.
     """
-    order = len(model.n_shards)
-    locations = [f"{model.stem}-words", *(f"{model.stem}-order-{n}" for n in range(1, order + 1))]
-    shapes = [*zip(model.n_shards[:1], [2]), *zip(model.n_shards, [N_VALUES] * (order - 1) + [1])]
-    for location, _ in zip(locations, shapes):
-        make_mappable(documents.sparkSession, location)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [MappedTable(mappable_path(location), *shape) for location, shape in zip(locations, shapes)]
-        for chunk in text_chunks(batches):
-            tokens = _tokens(chunk["text"])
-            counts, probabilities = np.zeros(len(tokens.distinct)), np.ones(len(tokens.codes))
-            if tables:
-                ids, counts = tables[0].look_up(hash_words(tokens.distinct))
-                probabilities = _probabilities(model, tables[1:], tokens, ids)
-            unigram_scores = np.log10((counts + 0.5) / (model.n_tokens + 0.5 * (model.n_distinct + 1)))
-            per_text = partial(np.add.reduceat, indices=tokens.offsets[:-1])
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "n_tokens": np.diff(tokens.offsets),
-                    "n_known": per_text((counts > 0)[tokens.codes], dtype=np.int64),
-                    "unigram_score": per_text(unigram_scores[tokens.codes]),
-                    "score": per_text(np.log10(probabilities)),
-                }
-            )
-
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    scores = texts.mapInArrow(score, "doc_id long, n_tokens long, n_known long, unigram_score double, score double")
+    schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+    scores = map_with_tables(texts, _lookups(model), partial(_score, model), schema, max_mapped_bytes)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))

@@ -9,8 +9,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 
-from grandstand.llm import arrays, blocks, hash_arrays, queries
+from grandstand.llm import arrays, blocks, hash_arrays, lookups, queries
 from grandstand.llm.hash_arrays import MappedTable, read_summary, write_shard
 from grandstand.llm.language_model import load_language_model, score_documents, train_language_model
 from tests.llm.corpus_support import ODD_TEXTS, documents, lowered, numbered, prose, stored_rows, words
@@ -93,6 +94,21 @@ def test_models_in_a_remote_store_are_fetched_and_kept_apart(spark, monkeypatch)
         assert_rows(scores, enumerate(map(model.score, texts)))
 
 
+@pytest.mark.parametrize("order", [2, 4])
+def test_a_model_too_large_for_one_machine_is_sent_to_none(spark, monkeypatch, order):
+    monkeypatch.setattr(blocks, "SHARD_ROWS", 700)
+    monkeypatch.setattr(lookups, "make_mappable", lambda *_: pytest.fail("A whole table was sent to the workers."))
+    dice = random.Random(order)
+    training = [*ODD_TEXTS, *(prose(dice, dice.randint(0, 40), 60) for _ in range(200)), "buy now " * 500]
+    trained = train_language_model(documents(spark, numbered(training)), order, max_mapped_bytes=0)
+    model = KneserNey(training, order)
+    for rows in (numbered([*training, prose(dice, 3000, 200)]) * 2 + [{"text": "a b"}], numbered(["never seen"]), []):
+        scores = score_documents(documents(spark, rows), trained, max_mapped_bytes=0)
+        n_known = [sum(token in model.words for token in tokens(row["text"])) for row in rows]
+        expected = [(row.get("doc_id"), known, model.score(row["text"])) for row, known in zip(rows, n_known)]
+        assert_rows(scores.select("doc_id", "n_known", "score"), expected)
+
+
 def test_word_order_shows_in_held_out_perplexity(spark):
     dice = random.Random(6)
     texts = [" ".join(f"w{n}" for n in range(start, start + 20)) for start in dice.choices(range(200), k=300)]
@@ -102,7 +118,11 @@ def test_word_order_shows_in_held_out_perplexity(spark):
     assert 20 * fluent.perplexity < jumbled.perplexity
 
 
-def test_a_mapped_table_finds_exactly_what_was_stored(out):
+@pytest.mark.parametrize("is_remote", [False, True])
+def test_a_mapped_table_finds_exactly_what_was_stored(out, tmp_path, monkeypatch, is_remote):
+    if is_remote:
+        store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+        monkeypatch.setattr(hash_arrays, "_locate", lambda folder: (store, "table"))
     dice = np.random.default_rng(7)
     # Hashes with few different heads make long ranges to search.
     hashes = np.unique(dice.integers(0, 1 << 52, 20_000, dtype=np.uint64))
