@@ -31,8 +31,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without cross-site boilerplate. Those made of nothing else go; null and empty texts stay."""
-    cleaned = without_boilerplate(docs.select(DOCUMENT_COLUMNS))
+    """The documents without cross-site boilerplate. Those made of nothing else go; null and empty texts stay.
+
+    An article that many sites have copied stays in its first document.
+    """
+    cleaned = without_boilerplate(docs.select(DOCUMENT_COLUMNS), keep_originals=True)
     return cleaned.where((F.col("n_lines_removed") == 0) | has_word(F.col("text"))).select(DOCUMENT_COLUMNS)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.llm.rows import text_key, unpack_row, whole_row
@@ -24,10 +24,11 @@ DOUBT = 6
 
 
 def _hashed_lines(documents: DataFrame, site: str) -> DataFrame:
-    texts = documents.select("text", text_key(), F.xxhash64(site).alias("site"))
-    lines = texts.select("text_key", "site", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
-    line_hash = F.xxhash64(F.btrim("line", F.lit(" \t\r")))
-    return lines.where(has_word(F.col("line"))).select("text_key", "site", "position", line_hash.alias("line_hash"))
+    text_bytes = F.octet_length("text").alias("text_bytes")
+    texts = documents.select("text", text_key(), F.xxhash64(site).alias("site"), text_bytes)
+    lines = texts.select("*", F.posexplode(lines_of(F.col("text"))).alias("position", "line")).drop("text")
+    measures = {"line_hash": F.xxhash64(F.btrim("line", F.lit(" \t\r"))), "line_bytes": F.octet_length("line")}
+    return lines.where(has_word(F.col("line"))).withColumns(measures).drop("line")
 
 
 def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -47,6 +48,17 @@ def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame
     return materialize_columns(likely.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(confirmed))
 
 
+def _outside_originals(widespread: DataFrame) -> DataFrame:
+    """The occurrences of widespread lines, except for those that make a text an original."""
+    first = F.min(F.struct("text_key", "text_bytes", "line_bytes"))
+    firsts = widespread.groupBy("line_hash").agg(first.alias("first")).select("line_hash", "first.*")
+    is_original = 2 * F.sum("line_bytes").over(Window.partitionBy("text_key")) > F.col("text_bytes")
+    spared = materialize_columns(
+        firsts.withColumn("is_original", is_original).where("is_original").select("text_key", "line_hash")
+    )
+    return widespread.join(broadcast_if_small(spared, spared.count()), spared.columns, "left_anti")
+
+
 def boilerplate_lines(
     documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
@@ -55,21 +67,27 @@ def boilerplate_lines(
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = MIN_SITES, site: str = "source", sketch_bits: int = SKETCH_BITS
+    documents: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    sketch_bits: int = SKETCH_BITS,
+    keep_originals: bool = False,
 ) -> DataFrame:
     """Every row, without the lines found on ``min_sites`` sites or more, and with ``n_lines_removed``.
 
+    An article that so many sites have copied would vanish from all of them, unless ``keep_originals`` is set. A text is
+    an original if more than half of its bytes are widespread lines that no text before it has, and it then keeps
+    those lines. Texts go by id, null first, and where they share one by their hash.
+
     Lines compare by a 64-bit hash, without the spaces, tabs and carriage returns around them. Lines without a word
     always stay, and so does a null or empty text; a text made only of boilerplate becomes empty. All null sites
     count as one site. Texts of any length are read whole. Repeated rows and null or shared ids are cleaned like any
     other, and no rows give no rows. Other columns pass through; an existing ``n_lines_removed`` is replaced.
     """
     lines = materialize_columns(_hashed_lines(documents, site))
-    cuts = (
-        _among(lines, _widespread(lines, min_sites, sketch_bits))
-        .groupBy("text_key")
-        .agg(F.collect_set("position").alias("cut"))
-    )
+    widespread = _among(lines, _widespread(lines, min_sites, sketch_bits))
+    unwanted = _outside_originals(widespread) if keep_originals else widespread
+    cuts = unwanted.groupBy("text_key").agg(F.collect_set("position").alias("cut"))
 
     def rest(all_lines: Column) -> Column:
         kept = F.array_except(positions_of(all_lines), "cut")

@@ -61,9 +61,9 @@ def source_mixture(spark: SparkSession, data_dir: str, mixture: Mixture = MIXTUR
     return mix_sources(read_documents(spark, data_dir), mixture)
 
 
-def without_boilerplate(documents: DataFrame) -> DataFrame:
+def without_boilerplate(documents: DataFrame, keep_originals: bool = False) -> DataFrame:
     """``remove_boilerplate``, with n_chars brought up to date."""
-    cleaned = remove_boilerplate(documents)
+    cleaned = remove_boilerplate(documents, keep_originals=keep_originals)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 

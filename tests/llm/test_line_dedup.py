@@ -37,3 +37,21 @@ def test_repeats_within_a_site_null_sites_and_shared_ids(spark):
     expected = [(1, "own\nown", 1)] * 3 + [(1, "\nnews", 1), (None, "news\n", 1), (2, "", 1)]
     assert_rows(cleaned.select("doc_id", "text", "n_lines_removed"), expected)
     assert {row[name] for row in cleaned.collect() for name in CLASHING_NAMES} == {"mine"}
+
+
+def test_an_original_keeps_its_own_lines_and_loses_those_of_others(spark, as_if_large):
+    texts = [
+        (0, "a", "menu\na story of its own", "a story of its own"),
+        *[(1, "a", "menu\nfirst part\n\nsecond part", "first part\n\nsecond part")] * 2,
+        (2, "b", "first part\nsecond part\nmenu", ""),
+        (3, "c", "first part\nanother end", "another end"),
+        (4, "a", "half\nown", "own"),
+        (5, "b", "half", ""),
+        (None, None, "without a name", "without a name"),
+        (6, "a", "without a name", ""),
+        (7, "a", None, None),
+        (8, "b", "", ""),
+    ]
+    corpus = documents(spark, [{"doc_id": doc_id, "source": site, "text": text} for doc_id, site, text, _ in texts])
+    cleaned = remove_boilerplate(corpus, min_sites=2, keep_originals=True)
+    assert_rows(cleaned.select("doc_id", "text"), [(doc_id, left) for doc_id, _, _, left in texts])

@@ -34,6 +34,14 @@ def test_junk_boilerplate_and_copies_go_and_the_rest_is_mixed_and_packed(spark,
     assert sorted(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()) == sorted(mixed)
 
 
+def test_an_article_that_many_sites_copied_stays_once(spark, empty_corpus):
+    dice = random.Random(14)
+    article = "\n".join(prose(dice, 40) for _ in range(5))
+    rows = [row | {"source": f"site {row['doc_id']}"} for row in numbered([article] * 12)]
+    cleaned = corpus_pipeline.remove_shared_lines(spark, documents(spark, rows), empty_corpus)
+    assert [(row.doc_id, row.text) for row in cleaned.collect()] == [(0, article)]
+
+
 @pytest.mark.parametrize("stage, n_rows", list(zip([stage for _, stage in corpus_pipeline.STAGES], [3, 19, 9, 13, 19])))
 def test_odd_repeated_and_unnamed_rows_with_clashing_columns(spark, empty_corpus, monkeypatch, stage, n_rows):
     monkeypatch.setattr(corpus_pipeline, "TRAINING_MIXTURE", Mixture())
