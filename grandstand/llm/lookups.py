@@ -28,7 +28,7 @@ from grandstand.sources.tables import no_rows
 from grandstand.sources.workspace import materialize_columns
 
 # What a worker's machine can be expected to keep on its disk, and mostly in its page cache.
-MAX_MAPPED_BYTES = 32 << 30
+MAX_MAPPED_BYTES = 64 << 30
 QUESTIONS = "parcel long, table long, shard long, hashes binary"
 ANSWERS = "parcel long, table long, entries binary"
 
