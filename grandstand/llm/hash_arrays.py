@@ -98,7 +98,7 @@ class MappedTable:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The columns of values for the hashes, with zeros for those that the table lacks."""
-        found = np.zeros((len(hashes), self.n_columns), dtype=np.int64)
+        found = np.zeros((self.n_columns, len(hashes)), dtype=np.int64)
         order, parts = group_by_shard(hashes, self.n_shards)
         heads, all_sought = _heads_and_tails(hashes[order])
         for shard, part in parts:
@@ -109,7 +109,10 @@ class MappedTable:
             # A binary search for all hashes at once, for the last tail that is not above the one sought.
             for power in reversed(range(int((end - at).max()).bit_length())):
                 ahead = at + (1 << power)
-                at = np.where((ahead < end) & (tails.take(ahead, mode="clip") <= sought), ahead, at)
+                at += ((ahead < end) & (tails.take(ahead, mode="clip") <= sought)) * (1 << power)
             is_there = (at < end) & (tails.take(at, mode="clip") == sought)
-            found[order[part][is_there]] = rows.reshape(-1, self.n_columns)[codes[at[is_there]]]
-        return found.T
+            values = rows.reshape(-1, self.n_columns).take(codes.take(at, mode="clip"), axis=0)
+            found[:, part] = values.T * is_there
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        return found.take(places, axis=1)

@@ -233,7 +233,7 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
 def _interpolate(counts: np.ndarray, context: Sequence, discounts: Sequence[float], lower: np.ndarray) -> np.ndarray:
     """Discounted counts, with what was discounted shared out by the lower order. An unseen context has only that."""
     total, *followers = context
-    kept = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
+    kept = counts - np.array([0, *discounts]).take(counts, mode="clip")
     freed = sum(discount * n for discount, n in zip(discounts, followers))
     return np.where(total > 0, (kept + freed * lower) / np.maximum(total, 1), lower)
 
@@ -254,9 +254,9 @@ def _probabilities(model: LanguageModel, tables: Tables, tokens: Words, ids: np.
     codes, places = _after_starts(tokens, len(tables))
     probabilities, context = 1 / (model.n_distinct + 1), model.empty_context
     for table, discounts, hashes in zip(tables, model.discounts, _ngram_hashes(ids, codes, len(tables))):
-        values = table.look_up(hashes)[:, codes] if table is tables[0] else table.look_up(hashes)
-        probabilities = _interpolate(values[0, places], context, discounts, probabilities)
-        context = values[1:, places - 1]
+        values = table.look_up(hashes).take(codes, axis=1) if table is tables[0] else table.look_up(hashes)
+        probabilities = _interpolate(values[0].take(places), context, discounts, probabilities)
+        context = values[1:].take(places - 1, axis=1)
     return probabilities
 
 
