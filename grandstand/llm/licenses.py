@@ -3,14 +3,15 @@
 The words of each notice that are rarest in the corpus (highest IDF) are its anchors. The index lists, for each
 anchor, the notices that have it and at which offset. An anchor found in a file votes for the place where its notice
 would start; votes that agree on a place make a candidate, which counts if the notice's key phrases stand there too.
-Texts are never shuffled: after the scan, only the positions of anchors and phrases remain.
+A notice cannot count in a file that lacks one of its key phrases, so it gets no votes there, and even anchors that are
+everywhere cost little. Texts are never shuffled: after the scan, only the positions of anchors and phrases remain.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,25 +47,35 @@ def inverse_document_frequencies(documents: DataFrame, vocabulary: Iterable[str]
 
 
 def _index(notices: Sequence[Notice], idf: Mapping[str, float], n_anchors: int) -> dict[str, list[dict]]:
-    """Postings by word. An anchor's share is its part of the IDF of all its notice's anchors."""
+    """Postings by word. An anchor's share is its part of the weight of all its notice's anchors.
+
+    The weight is the IDF, but the rarer half of the anchors, three at least, all weigh as the most common of them. The
+    IDF of a word that the corpus lacks grows with the corpus, and would otherwise outweigh the words that files have.
+    """
     postings: dict[str, list[dict]] = {}
     for number, notice in enumerate(notices):
         anchors = sorted(enumerate(_words(notice.text)), key=lambda anchor: -idf[anchor[1]])[:n_anchors]
-        # A word with under half the IDF of the notice's rarest says little, and would be found everywhere.
-        anchors = [(offset, word) for offset, word in anchors if 2 * idf[word] >= idf[anchors[0][1]]]
-        total = sum(idf[word] for _, word in anchors)
-        for offset, word in anchors:
-            postings.setdefault(word, []).append({"notice": number, "offset": offset, "share": idf[word] / total})
+        ceiling = min((idf[word] for _, word in anchors[: max(3, len(anchors) // 2 + 1)]), default=0)
+        weights = [min(idf[word], ceiling) for _, word in anchors]
+        for (offset, word), weight in zip(anchors, weights):
+            postings.setdefault(word, []).append({"notice": number, "offset": offset, "share": weight / sum(weights)})
     return postings
 
 
-def _landmarks(words: Column, anchors: Sequence[str], phrases: Sequence[str]) -> Column:
-    """A file's number of words, and where its anchors and phrases stand."""
+def _landmarks(words: Column, anchors: Sequence[str], names: Iterable[str], notices: Sequence[Notice]) -> Column:
+    """A file's number of words, and where its phrases and anchors stand.
+
+    A notice is ``possible`` if the file has all its key phrases. Where none is, the anchors are not needed.
+    """
+    key_phrases = [[_plain(phrase) for phrase in notice.key_phrases] for notice in notices]
     by_first_word: dict[str, list[list[str]]] = {}
-    for phrase in phrases:
+    for phrase in sorted(set(names).union(*key_phrases)):
         by_first_word.setdefault(phrase.split()[0], []).append(phrase.split())
     starting_with = constant(by_first_word, "map<string, array<array<string>>>")
 
+    def positions(wanted: Iterable[str]) -> Column:
+        return F.filter(positions_of(words), lambda i: words[i].isin(list(wanted)))
+
     def phrases_at(position: Column) -> Column:
         def follows(run: Column) -> Column:
             return F.transform(run, lambda _, i: F.get(words, position + i)) == run
@@ -72,25 +83,43 @@ def _landmarks(words: Column, anchors: Sequence[str], phrases: Sequence[str]) ->
         found = F.filter(starting_with[words[position]], follows)
         return F.transform(found, lambda run: F.struct(F.concat_ws(" ", run).alias("phrase"), position.alias("start")))
 
-    def describe(marks: Column) -> Column:
-        anchored = F.filter(marks, lambda i: words[i].isin(list(anchors)))
-        openings = F.filter(marks, lambda i: words[i].isin(list(by_first_word)))
+    def describe(places: Column) -> Column:
+        demanded = constant(key_phrases, "array<array<string>>")
+        possible = F.transform(demanded, lambda phrases: F.size(F.array_except(phrases, places["phrase"])) == 0)
+        anchored = F.transform(positions(anchors), lambda i: F.struct(words[i].alias("word"), i.alias("position")))
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.transform(anchored, lambda i: F.struct(words[i].alias("word"), i.alias("position"))).alias("anchors"),
-            F.flatten(F.transform(openings, phrases_at)).alias("places"),
+            places.alias("places"),
+            possible.alias("possible"),
+            F.when(F.array_contains(possible, True), anchored).alias("anchors"),
         )
 
-    wanted = sorted({*anchors, *by_first_word})
-    return let(F.filter(positions_of(words), lambda i: words[i].isin(wanted)), describe)
+    return let(F.flatten(F.transform(positions(by_first_word), phrases_at)), describe)
+
+
+def _agreed_start(by_anchor: Column) -> Column:
+    """The earliest start that the anchors vote for, each with its vote nearest to the most frequent one.
+
+    An anchor that also stands beside its notice thus does not move the start.
+    """
+
+    def cheapest(starts: Column, cost: Callable[[Column], Column]) -> Column:
+        return F.array_min(F.transform(starts, lambda start: F.struct(cost(start), start.alias("start"))))["start"]
+
+    def earliest(usual: Column) -> Column:
+        return F.array_min(F.transform(by_anchor, lambda starts: cheapest(starts, lambda start: F.abs(start - usual))))
+
+    votes = F.flatten(by_anchor)
+    return let(cheapest(votes, lambda start: F.size(F.array_remove(votes, start))), earliest)
 
 
 def _candidates(files: DataFrame, index: Mapping[str, list[dict]], min_score: float, slack: int) -> DataFrame:
     """The places where enough of a notice's anchors stand at their offsets from each other."""
     postings = constant(index, "map<string, array<struct<notice: int, offset: int, share: double>>>")
     votes = (
-        files.select("file_id", F.inline("anchors"))
-        .select("file_id", "position", F.inline(postings[F.col("word")]))
+        files.select("file_id", "possible", F.inline("anchors"))
+        .select("file_id", "possible", "position", F.inline(postings[F.col("word")]))
+        .where(F.col("possible")[F.col("notice")])
         .withColumn("start", F.col("position") - F.col("offset"))
     )
     # Bands overlap by half, so starts that differ by at most the slack always share one.
@@ -98,9 +127,9 @@ def _candidates(files: DataFrame, index: Mapping[str, list[dict]], min_score: fl
     return (
         votes.withColumn("band", F.explode(F.array(band, band - 1)))
         .groupBy("file_id", "notice", "band", "offset")
-        .agg(F.max("share").alias("share"), F.min("start").alias("start"))
+        .agg(F.max("share").alias("share"), F.collect_set("start").alias("starts"))
         .groupBy("file_id", "notice", "band")
-        .agg(F.round(F.sum("share"), 9).alias("score"), F.min("start").alias("start"))
+        .agg(F.round(F.sum("share"), 9).alias("score"), _agreed_start(F.collect_list("starts")).alias("start"))
         .where(F.col("score") >= min_score)
     )
 
@@ -141,7 +170,8 @@ def scan_licenses(
     ``names`` maps phrases to labels. Their places are counted in ``n_base``, from ``first_word`` to ``last_word``, and
     give ``base_labels``. ``matches`` lists each notice found, at its best place, as label, start (in words) and score:
     the IDF-weighted share of its anchors that line up, give or take ``slack`` words. A notice needs ``min_score`` and
-    all its key phrases. ``labels`` joins both kinds of label, and ``score`` is the best of the matches, else 0.
+    all its key phrases; of three anchors or more, none has a share above a third. ``labels`` joins both kinds of label,
+    and ``score`` is the best of the matches, else 0.
 
     A null or empty text has no words and no labels. Texts of any length are read whole. Of equally good places the
     first is given. Repeated rows and null ids are scanned like any other, other columns are ignored, and no rows
@@ -150,8 +180,7 @@ def scan_licenses(
     labels = {_plain(name): label for name, label in names.items()}
     idf = inverse_document_frequencies(documents, (word for notice in notices for word in _words(notice.text)))
     index = _index(notices, idf, n_anchors)
-    phrases = sorted({*labels, *(_plain(phrase) for notice in notices for phrase in notice.key_phrases)})
-    landmarks = F.transform(F.array(_file_words()), lambda words: _landmarks(words, sorted(index), phrases))
+    landmarks = F.transform(F.array(_file_words()), lambda words: _landmarks(words, sorted(index), labels, notices))
     files = materialize_columns(
         documents.select("doc_id", F.inline(landmarks)).withColumn("file_id", F.monotonically_increasing_id())
     )
