@@ -9,8 +9,10 @@ Gravano 2000, "Snowball"). Texts are scanned once; only mentions and their neigh
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from grandstand.llm.text import let, matches_of, positions_of, text_or_empty, wo
 from grandstand.operators.joins import broadcast_if_small
 from grandstand.sources.workspace import materialize_columns
 
+log = logging.getLogger(__name__)
+
 CONTEXT_CHARS = 64
 
 
@@ -71,11 +75,16 @@ class Bootstrapping:
 
     A pattern's confidence in a kind is the summed confidence of its instances of that kind, over the number of all its
     distinct instances plus ``prior_misses``. With the defaults it takes six seeds to trust a pattern.
+
+    Passes go on until one finds no value, changes no kind and raises no confidence by more than ``tolerance``. Such a
+    pass always comes, as confidences never fall and stay within 1. If ``max_passes`` ends them sooner, a warning is
+    logged.
     """
 
     min_confidence: float = 0.7
     prior_misses: float = 2.5
-    max_passes: int = 3
+    max_passes: int | None = None
+    tolerance: float = 1e-6
 
 
 def _matches(text: Column, recogniser: Recogniser) -> Column:
@@ -139,6 +148,12 @@ def _best_kind(scored: DataFrame, key: str) -> DataFrame:
     return scored.groupBy(key).agg(F.max(F.struct("confidence", "kind")).alias("best")).select(key, "best.*")
 
 
+def _is_settled(earlier: DataFrame, known: DataFrame, tolerance: float) -> bool:
+    compared = known.join(earlier.withColumnRenamed("confidence", "earlier"), ["value", "kind"], "left")
+    rise = F.col("confidence") - F.col("earlier")
+    return compared.where(rise.isNull() | (rise > tolerance)).isEmpty()
+
+
 def bootstrap_instances(graph: DataFrame, seeds: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
     """Spread confidence from ``seeds`` (value, kind) over the distinct edges of ``graph`` (pattern, value).
 
@@ -147,15 +162,16 @@ def bootstrap_instances(graph: DataFrame, seeds: DataFrame, settings: Bootstrapp
     """
     sizes = graph.groupBy("pattern").agg(F.count("*").alias("n_instances"))
     known = materialize_columns(_best_kind(seeds.withColumn("confidence", F.lit(1.0)), "value"))
-    for _ in range(settings.max_passes):
+    for _ in islice(count(), settings.max_passes):
         evidence = graph.join(known, "value").groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"))
         confidence = F.round(F.col("support") / (F.col("n_instances") + settings.prior_misses), 9)
         scored = evidence.join(sizes, "pattern").select("pattern", "kind", confidence.alias("confidence"))
         trusted = materialize_columns(scored.where(F.col("confidence") >= settings.min_confidence))
         found = graph.join(broadcast_if_small(trusted, trusted.count()), "pattern").drop("pattern")
         earlier, known = known, materialize_columns(_best_kind(known.unionByName(found), "value"))
-        if known.count() == earlier.count():
-            break
+        if _is_settled(earlier, known, settings.tolerance):
+            return known
+    log.warning("Confidences have not settled after %d passes; identifiers may be missing.", settings.max_passes)
     return known
 
 

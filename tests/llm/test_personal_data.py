@@ -6,8 +6,10 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from grandstand.llm import queries
-from grandstand.llm.personal_data import Bootstrapping, find_personal_data
+from grandstand.llm.personal_data import Bootstrapping, bootstrap_instances, find_personal_data
 from tests.llm.corpus_support import documents, numbered, stored_rows, write_corpus
 from tests.support import assert_rows
 
@@ -81,6 +83,32 @@ def test_seeds_teach_patterns_whose_finds_teach_further_patterns(spark, as_if_la
     assert discovered(spark, texts) == dict.fromkeys([*local, "020 7946 0999"], "phone")
 
 
+def bootstrapped(spark, instances: dict[str, list[str]], **options) -> dict[str, float]:
+    """The confidence of each value found, starting from those whose names begin with 'seed'."""
+    edges = [(pattern, value) for pattern, values in instances.items() for value in values]
+    graph = spark.createDataFrame(edges, "pattern string, value string").localCheckpoint()
+    seeds = graph.where("value like 'seed%'").selectExpr("value", "'phone' as kind")
+    known = bootstrap_instances(graph, seeds, Bootstrapping(**options))
+    return {row.value: row.confidence for row in known.where("value not like 'seed%'").collect()}
+
+
+def test_passes_go_on_while_only_confidences_rise(spark):
+    near, far = [f"near{n}" for n in range(25)], [f"far{n}" for n in range(3)]
+    found = bootstrapped(spark, {"call _": [f"seed{n}" for n in range(75)] + near, "dial _": near + far})
+    settled = dict.fromkeys(near, 75 / 77.5) | dict.fromkeys(far, 75 / 77.5 * 25 / 27.5)
+    assert found == pytest.approx(settled, abs=1e-5)
+
+
+def test_a_chain_is_followed_to_its_end_and_a_bound_on_passes_is_reported(spark, caplog):
+    # Each pattern needs the find of the one before it to be trusted.
+    links = ["seed", *(f"link{n}" for n in range(5))]
+    chain = {f"step{n} _": [*(f"seed{i}" for i in range(9)), *links[n : n + 2]] for n in range(5)}
+    assert set(bootstrapped(spark, chain)) == set(links[1:])
+    assert "not settled" not in caplog.text
+    assert set(bootstrapped(spark, chain, max_passes=2)) == set(links[1:3])
+    assert "not settled after 2 passes" in caplog.text
+
+
 def test_given_seeds_can_start_a_new_kind(spark):
     known = [(f"AB-100{n}", "badge") for n in range(9)] + [(None, None)]
     seeds = spark.createDataFrame(known, "value string, kind string")
