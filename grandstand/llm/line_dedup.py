@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grandstand.llm.rows import text_key, unpack_row, whole_row
-from grandstand.llm.text import has_word, let, lines_of, positions_of
+from grandstand.llm.text import WORD, has_word, let, lines_of, positions_of
 from grandstand.operators.joins import allow_skew_split, broadcast_if_small
 from grandstand.sources.workspace import materialize_columns
 
 MIN_SITES = 10
+# Lines of three words or more seldom coincide by chance, so fewer sites show them to be boilerplate.
+LONG_LINE = rf"^(?:\s*+(?>{WORD})){{3}}"
 SKETCH_BITS = 10
 # Estimates within this many standard errors of the threshold are counted exactly.
 DOUBT = 6
@@ -27,7 +29,11 @@ def _hashed_lines(documents: DataFrame, site: str) -> DataFrame:
     text_bytes = F.octet_length("text").alias("text_bytes")
     texts = documents.select("text", text_key(), F.xxhash64(site).alias("site"), text_bytes)
     lines = texts.select("*", F.posexplode(lines_of(F.col("text"))).alias("position", "line")).drop("text")
-    measures = {"line_hash": F.xxhash64(F.btrim("line", F.lit(" \t\r"))), "line_bytes": F.octet_length("line")}
+    measures = {
+        "line_hash": F.xxhash64(F.btrim("line", F.lit(" \t\r"))),
+        "line_bytes": F.octet_length("line"),
+        "is_long": F.col("line").rlike(LONG_LINE),
+    }
     return lines.where(has_word(F.col("line"))).withColumns(measures).drop("line")
 
 
@@ -37,15 +43,18 @@ def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    margin = 1 + DOUBT * 1.04 / math.sqrt(2**sketch_bits) * min_sites
+    needed = F.when(F.col("is_long"), min(min_sites, max(2, math.ceil(min_sites / 2)))).otherwise(min_sites)
+    margin = 1 + DOUBT * 1.04 / math.sqrt(2**sketch_bits) * needed
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
+    line = ["line_hash", "is_long"]
     likely = materialize_columns(
-        lines.groupBy("line_hash").agg(estimate.alias("n_sites")).where(F.col("n_sites") >= min_sites - margin)
+        lines.groupBy(line).agg(estimate.alias("n_sites")).where(F.col("n_sites") >= needed - margin)
     )
-    is_clear = F.col("n_sites") > min_sites + margin
-    counted = _among(lines, likely.where(~is_clear)).groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
-    confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("is_exact", F.lit(True))
-    return materialize_columns(likely.where(is_clear).withColumn("is_exact", F.lit(False)).unionByName(confirmed))
+    is_clear = F.col("n_sites") > needed + margin
+    counted = _among(lines, likely.where(~is_clear)).groupBy(line).agg(F.count_distinct("site").alias("n_sites"))
+    confirmed = counted.where(F.col("n_sites") >= needed).withColumn("is_exact", F.lit(True))
+    clear = likely.where(is_clear).withColumn("is_exact", F.lit(False))
+    return materialize_columns(clear.unionByName(confirmed).drop("is_long"))
 
 
 def _outside_originals(widespread: DataFrame) -> DataFrame:
@@ -75,6 +84,8 @@ def remove_boilerplate(
 ) -> DataFrame:
     """Every row, without the lines found on ``min_sites`` sites or more, and with ``n_lines_removed``.
 
+    A line of three words or more goes at half as many sites, rounded up, though halving never leaves fewer than two.
+
     An article that so many sites have copied would vanish from all of them, unless ``keep_originals`` is set. A text is
     an original if more than half of its bytes are widespread lines that no text before it has, and it then keeps
     those lines. Texts go by id, null first, and where they share one by their hash.

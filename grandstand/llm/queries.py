@@ -68,7 +68,7 @@ def without_boilerplate(documents: DataFrame, keep_originals: bool = False) -> D
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that ten sources or more carry, and how many lines it lost."""
+    """Every document without the lines that ten sources carry (five, from three words on), and how many it lost."""
     return without_boilerplate(read_documents(spark, data_dir))
 
 

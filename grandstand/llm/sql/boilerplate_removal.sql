@@ -5,7 +5,8 @@ WITH
     ),
     judged AS (
         SELECT *, regexp_matches(line, '[^\x20\x09-\x0D]')
-            AND count(DISTINCT [source]) OVER (PARTITION BY trim(line, ' ' || chr(9) || chr(13))) >= 10 AS is_cut
+            AND count(DISTINCT [source]) OVER (PARTITION BY trim(line, ' ' || chr(9) || chr(13)))
+                >= CASE WHEN len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) >= 3 THEN 5 ELSE 10 END AS is_cut
         FROM lines
     ),
     cleaned AS (

@@ -26,6 +26,16 @@ def test_a_coarse_sketch_still_cuts_exactly_at_the_threshold(spark, as_if_large)
     assert counted.where("not is_exact").count() == 1
 
 
+def test_lines_of_several_words_need_half_as_many_sites(spark):
+    spreads = {"All rights reserved.": 5, "Quoted by a few": 4, " Thank \t you. ": 9, "Yes.": 9, "Menu": 10}
+    rows = [
+        {"doc_id": site, "source": str(site), "text": "\n".join(line for line, n in spreads.items() if site < n)}
+        for site in range(10)
+    ]
+    left = {line for row in remove_boilerplate(documents(spark, rows)).collect() for line in row.text.splitlines()}
+    assert set(spreads) - left == {"All rights reserved.", "Menu"}
+
+
 def test_repeats_within_a_site_null_sites_and_shared_ids(spark):
     rows = [
         *[{"doc_id": 1, "source": "a", "text": "own\nmenu\nown"}] * 3,
