@@ -16,6 +16,8 @@ from grandstand.plans.scores import PLAYER_DAY
 from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import DIMENSION_TABLES
 from grandstand.sources.tables import read_table, read_tables
+from grandstand.sources.task_sizes import tasks_sized_for
+from grandstand.sources.workspace import materialize_columns
 
 # The ids that, together with data_date, should identify a row of each daily table.
 EXPECTED_IDS = {
@@ -31,7 +33,7 @@ COVERED_TABLES = (*DIMENSION_TABLES, "engagement", "rosters", "player_box_scores
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that would multiply or inflate rows of the wide table; one version means exact copies."""
-    return stack(
+    repeated = stack(
         repeated_keys(read_table(spark, data_dir, name), ["data_date", *ids]).select(
             F.lit(name).alias("table_name"),
             "data_date",
@@ -41,6 +43,8 @@ def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name, ids in EXPECTED_IDS.items()
     )
+    with tasks_sized_for(spark, data_dir, EXPECTED_IDS):
+        return materialize_columns(repeated)
 
 
 def _player_day_matches(tables: Mapping[str, DataFrame]) -> DataFrame:
