@@ -15,7 +15,7 @@ from grandstand.functions.json_values import parse_objects
 from grandstand.functions.numeric import or_zero
 from grandstand.operators.aggregates import distinct_days, group_by_each
 from grandstand.operators.copies import count_copies
-from grandstand.operators.joins import enrich
+from grandstand.operators.joins import enrich, joining_in_place
 from grandstand.operators.reshape import unpack
 from grandstand.plans.feed import dated_deliveries, entity_table
 from grandstand.plans.scores import mean_score, scored
@@ -68,7 +68,8 @@ def breakdowns(snapshot: DataFrame) -> DataFrame:
 def engagement_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the wide table as a snapshot, and write a table for each breakdown of its mean engagement."""
     output_dir = output_dir or fresh_folder(spark, "report")
-    snapshot = store(compact_wide_table(spark, data_dir), f"{output_dir}/{WIDE_SNAPSHOT}")
+    with compact_wide_table(spark, data_dir) as compact:
+        snapshot = store(compact, f"{output_dir}/{WIDE_SNAPSHOT}")
     return store(breakdowns(snapshot), f"{output_dir}/breakdowns", partition_by="dimension")
 
 
@@ -76,7 +77,8 @@ def _widen_feed(feed: DataFrame, data_dir: str) -> DataFrame:
     """The compact wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
     dimensions = read_tables(feed.sparkSession, data_dir, DIMENSION_TABLES)
     daily = {entity: entity_table(feed, entity) for entity in DAILY_TABLES}
-    return widen(scored(count_copies(daily["engagement"])), dimensions | daily).hint("rebalance", "data_date")
+    days, listings = scored(count_copies(daily["engagement"])), count_copies(daily["rosters"])
+    return widen(days, listings, dimensions | daily).hint("rebalance", "data_date")
 
 
 def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     if touched_days:
         touched = spread_for_parsing(feed).where(is_one_of("feed_date", touched_days, compact=True))
         writer = _widen_feed(touched, data_dir).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{output_dir}/{FEED_SNAPSHOT}", mode="overwrite", partitionBy="data_date")
+        with joining_in_place(feed.sparkSession):
+            writer.parquet(f"{output_dir}/{FEED_SNAPSHOT}", mode="overwrite", partitionBy="data_date")
         n_records = or_zero(F.array_size(parse_objects("engagement_json", "struct<>")))
         noted = touched.select("delivery_id", (n_records > 0).alias("had_engagement"))
         noted.join(deliveries.where(is_new), "delivery_id", "left_semi").write.parquet(record, mode="append")
@@ -116,7 +119,8 @@ def feed_to_wide_snapshot(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output_dir = output_dir or fresh_folder(spark, "feed-snapshot")
     wide = _widen_feed(read_json_table(spark, data_dir, "daily_feed"), data_dir)
-    return unpack(store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date"))
+    with joining_in_place(spark):
+        return unpack(store(wide, f"{output_dir}/{FEED_SNAPSHOT}", partition_by="data_date"))
 
 
 def wide_snapshot_update(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
