@@ -9,23 +9,24 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grandstand.functions.calendar import SEASON_PARTS
 from grandstand.functions.numeric import clamp, or_zero, row_mean
 from grandstand.models.baseline import TEST_FROM, overall_levels
-from grandstand.operators.joins import enrich
+from grandstand.models.ridge import fit_ridges
+from grandstand.operators.copies import gather_by
+from grandstand.operators.joins import enrich, joining_in_place, never_broadcast
 from grandstand.operators.sequences import with_rows_since
 from grandstand.plans.box_scores import day_totals
-from grandstand.plans.scores import PLAYER_DAY, counted_days
+from grandstand.plans.scores import PLAYER_DAY, PLAYER_THEN_DAY, counted_days_by_player
 from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.tables import read_table, store
+from grandstand.sources.task_sizes import tasks_sized_for
 from grandstand.sources.workspace import fresh_folder, materialize
 
 PREDICTIONS = ("pred1", "pred2", "pred3", "pred4")
@@ -34,6 +35,7 @@ MAX_TARGET = 100.0
 LOG_OFFSET = 0.05
 RIDGE = 0.001
 RECENT_DAYS = 7
+HISTORY_TABLES = ("engagement", "rosters", "player_box_scores")
 GAME_STATS = ("runs_scored", "home_runs", "rbi", "hits", "strike_outs", "strike_outs_pitching", "runs_pitching")
 
 
@@ -44,13 +46,14 @@ def _logged(target: str) -> Column:
 def _player_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per player and day, with the targets and what else is known by the end of that day."""
     listed = (
-        read_table(spark, data_dir, "rosters")
+        gather_by(read_table(spark, data_dir, "rosters").drop("status"), "player_id")
         .groupBy(*PLAYER_DAY)
         .agg(F.min("team_id").alias("team_id"), F.bool_or(F.col("status_code") == "A").alias("active"))
     )
-    days = counted_days(read_table(spark, data_dir, "engagement"))
-    for facts in (listed, day_totals(read_table(spark, data_dir, "player_box_scores"), GAME_STATS)):
-        days = enrich(days, facts, PLAYER_DAY)
+    stats = day_totals(read_table(spark, data_dir, "player_box_scores"), GAME_STATS).repartition("player_id")
+    days = counted_days_by_player(read_table(spark, data_dir, "engagement"))
+    for facts in (listed, stats):
+        days = enrich(days, never_broadcast(facts), PLAYER_THEN_DAY)
     days = with_calendar(days, read_table(spark, data_dir, "seasons")).withColumn("played", F.isnotnull(GAME_STATS[0]))
     return with_rows_since(days, "player_id", "data_date", "played", "idle_days")
 
@@ -89,25 +92,23 @@ def _features() -> list[Column]:
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player-day with its targets and its feature vector, set aside for several passes."""
-    vector = array_to_vector(F.array(*(or_zero(feature.cast("double")) for feature in _features())))
-    return materialize(_player_history(spark, data_dir).select(*PLAYER_DAY, *TARGETS, vector.alias("features")))
+    """Each player-day with its targets and a struct of its features, set aside for several passes."""
+    values = (or_zero(feature.cast("double")).alias(f"x{index}") for index, feature in enumerate(_features()))
+    features = F.struct(*values).alias("features")
+    with tasks_sized_for(spark, data_dir, HISTORY_TABLES), joining_in_place(spark):
+        return materialize(_player_history(spark, data_dir).select(*PLAYER_DAY, *TARGETS, features))
 
 
 def train(days: DataFrame) -> PipelineModel:
     """Fit one ridge regression per target. A target that has no values to learn from is forecast as about 1."""
-    labels = {f"log_{target}": or_zero(_logged(target)) for target in TARGETS}
-    weights = {f"has_{target}": F.isnotnull(target).cast("double") for target in TARGETS}
-    known = days.agg(*map(F.count, TARGETS)).first()
-    stages = [
-        LinearRegression(
-            labelCol=f"log_{target}", weightCol=f"has_{target}", predictionCol=name, regParam=RIDGE, solver="normal"
-        )
-        if n_values
-        else SQLTransformer(statement=f"SELECT *, 0D AS {name} FROM __THIS__")
-        for target, name, n_values in zip(TARGETS, PREDICTIONS, known)
-    ]
-    return Pipeline(stages=stages).fit(days.withColumns(labels | weights))
+    features = [f"features.{name}" for name in days.schema["features"].dataType.names]
+    labels = [F.when(F.isnotnull(target), or_zero(_logged(target))) for target in TARGETS]
+
+    def stage(name: str, coefficients: list[float]) -> SQLTransformer:
+        formula = " + ".join(f"{value!r}D * {term}" for value, term in zip(coefficients, ["1", *features]))
+        return SQLTransformer(statement=f"SELECT *, {formula} AS {name} FROM __THIS__")
+
+    return PipelineModel(list(map(stage, PREDICTIONS, fit_ridges(days, features, labels, RIDGE))))
 
 
 def predict(model_path: str, days: DataFrame) -> DataFrame:
