@@ -28,7 +28,7 @@ from grandstand.sources.dated_folders import (
 from grandstand.sources.markers import exists, read_marker, write_marker
 from grandstand.sources.schemas import ddl
 from grandstand.sources.tables import no_rows, read_if_stored, read_table, spread_for_parsing, store
-from grandstand.sources.workspace import fresh_folder, materialize
+from grandstand.sources.workspace import fresh_folder, materialize, packing_small_files
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +59,17 @@ class FlatTree:
         """
         record = f"{output_dir}/flattened/{self.folder}"
         flattened = json.loads(read_marker(spark, record) or "{}")
+        with packing_small_files(spark):
+            versions = json_day_versions(spark, f"{landing_dir}/{self.crawl.folder}")
         changed = {
             day: version
-            for day, version in json_day_versions(spark, f"{landing_dir}/{self.crawl.folder}").items()
+            for day, version in versions.items()
             if first_day <= day <= last_day and flattened.get(str(day)) != version
         }
         if changed:
             documents = self.crawl.read_documents(spark, landing_dir, self.sections)
-            self._replace(documents.where(is_one_of("request_date", changed)), changed, output_dir)
+            with packing_small_files(spark):
+                self._replace(documents.where(is_one_of("request_date", changed)), changed, output_dir)
             write_marker(spark, record, json.dumps(flattened | {str(day): version for day, version in changed.items()}))
 
     def read(
