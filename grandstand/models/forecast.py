@@ -27,7 +27,7 @@ from grandstand.plans.seasons import with_calendar
 from grandstand.sources.schemas import TARGETS
 from grandstand.sources.tables import read_table, store
 from grandstand.sources.task_sizes import tasks_sized_for
-from grandstand.sources.workspace import fresh_folder, materialize
+from grandstand.sources.workspace import compiling_wide_rows, fresh_folder, materialize
 
 PREDICTIONS = ("pred1", "pred2", "pred3", "pred4")
 MAX_TARGET = 100.0
@@ -37,6 +37,9 @@ RIDGE = 0.001
 RECENT_DAYS = 7
 HISTORY_TABLES = ("engagement", "rosters", "player_box_scores")
 GAME_STATS = ("runs_scored", "home_runs", "rbi", "hits", "strike_outs", "strike_outs_pitching", "runs_pitching")
+LOGGED = tuple(f"log_{target}" for target in TARGETS)
+CIRCUMSTANCES = ("played", "in_season")
+DAY_FACTS = ("stats", "idle_days", "active")
 
 
 def _logged(target: str) -> Column:
@@ -50,53 +53,74 @@ def _player_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*PLAYER_DAY)
         .agg(F.min("team_id").alias("team_id"), F.bool_or(F.col("status_code") == "A").alias("active"))
     )
-    stats = day_totals(read_table(spark, data_dir, "player_box_scores"), GAME_STATS).repartition("player_id")
+    totals = day_totals(read_table(spark, data_dir, "player_box_scores"), GAME_STATS).repartition("player_id")
+    # As a struct, the statistics take the room of one null on a day without a game.
+    logged_stats = F.struct(*(F.log1p(F.abs(stat)).alias(stat) for stat in GAME_STATS))
+    stats = totals.select(*PLAYER_DAY, logged_stats.alias("stats"))
     days = counted_days_by_player(read_table(spark, data_dir, "engagement"))
     for facts in (listed, stats):
         days = enrich(days, never_broadcast(facts), PLAYER_THEN_DAY)
-    days = with_calendar(days, read_table(spark, data_dir, "seasons")).withColumn("played", F.isnotnull(GAME_STATS[0]))
+    days = with_calendar(days, read_table(spark, data_dir, "seasons")).withColumn("played", F.isnotnull("stats"))
     return with_rows_since(days, "player_id", "data_date", "played", "idle_days")
 
 
-def _features() -> list[Column]:
+def _with_past(days: DataFrame) -> DataFrame:
+    """Each day of the history with a summary of the player's earlier days and the facts of the last of them."""
     history = Window.partitionBy("player_id").orderBy("data_date")
     ever, lately = history.rowsBetween(Window.unboundedPreceding, -1), history.rowsBetween(-RECENT_DAYS, -1)
-    logged = [_logged(target) for target in TARGETS]
-    overall = row_mean(logged)
-    played, in_season = F.col("played").cast("double"), F.col("in_season").cast("double")
-    evidence = F.count(overall).over(ever)
+    logged = days.withColumns(dict(zip(LOGGED, map(_logged, TARGETS)))).withColumn("overall", row_mean(LOGGED))
+    return logged.withColumns({name: F.col(name).cast("double") for name in CIRCUMSTANCES}).select(
+        *PLAYER_DAY,
+        *TARGETS,
+        *DAY_FACTS,
+        "season_part",
+        F.count("overall").over(ever).alias("evidence"),
+        *(F.avg(name).over(ever).alias(f"{name}_ever") for name in (*LOGGED, "overall", *CIRCUMSTANCES)),
+        *(F.avg(name).over(lately).alias(f"{name}_lately") for name in ("overall", *CIRCUMSTANCES)),
+        *(F.last(name, ignorenulls=True).over(ever).alias(f"{name}_last") for name in LOGGED),
+        *(F.lag(name).over(history).alias(f"{name}_before") for name in DAY_FACTS),
+        (F.col("team_id") != F.last("team_id", ignorenulls=True).over(ever)).alias("moved"),
+    )
+
+
+def _day_features(stats: Column, idle_days: Column, active: Column) -> list[Column]:
+    return [F.isnotnull(stats), 1 / (idle_days + 1), active, *(stats[stat] for stat in GAME_STATS)]
+
+
+def _features() -> list[Column]:
+    """The features of a row of ``_with_past``."""
+    evidence = F.col("evidence")
     past_engagement = [
-        *(F.avg(value).over(ever) for value in logged),
-        *(F.last(value, ignorenulls=True).over(ever) for value in logged),
-        F.coalesce(F.avg(overall).over(lately), F.avg(overall).over(ever)),
+        *(F.col(f"{name}_{span}") for span in ("ever", "last") for name in LOGGED),
+        F.coalesce("overall_lately", "overall_ever"),
         # A short history says less about a player's level than a long one.
         evidence == 0,
         1 / (evidence + 1),
-        F.avg(overall).over(ever) / (evidence + 1),
+        F.col("overall_ever") / (evidence + 1),
     ]
     # Past engagement must be discounted by the games and the season that lifted it.
-    past_circumstances = [F.avg(value).over(frame) for value in (played, in_season) for frame in (ever, lately)]
-    stats = [F.log1p(F.abs(stat)) for stat in GAME_STATS]
-    moved = F.col("team_id") != F.last("team_id", ignorenulls=True).over(ever)
-    day = [played, 1 / (F.col("idle_days") + 1), F.col("active"), *stats]
+    past_circumstances = [F.col(f"{name}_{span}") for name in CIRCUMSTANCES for span in ("ever", "lately")]
     calendar = [F.col("season_part") == name for name, _, _ in SEASON_PARTS]
     return [
         *past_engagement,
         *past_circumstances,
-        *day,
-        *(F.lag(value).over(history) for value in day),
-        moved,
+        *_day_features(*map(F.col, DAY_FACTS)),
+        *_day_features(*(F.col(f"{name}_before") for name in DAY_FACTS)),
+        F.col("moved"),
         *calendar,
         F.weekday("data_date") >= 5,
     ]
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player-day with its targets and a struct of its features, set aside for several passes."""
-    values = (or_zero(feature.cast("double")).alias(f"x{index}") for index, feature in enumerate(_features()))
-    features = F.struct(*values).alias("features")
+    """Each player-day with its targets and a struct of its features, ready for several passes.
+
+    Only what takes a join or a window is set aside. Deriving the rest costs less than writing and reading it.
+    """
     with tasks_sized_for(spark, data_dir, HISTORY_TABLES), joining_in_place(spark):
-        return materialize(_player_history(spark, data_dir).select(*PLAYER_DAY, *TARGETS, features))
+        days = materialize(_with_past(_player_history(spark, data_dir)))
+    values = (or_zero(feature.cast("double")).alias(f"x{index}") for index, feature in enumerate(_features()))
+    return days.select(*PLAYER_DAY, *TARGETS, F.struct(*values).alias("features"))
 
 
 def train(days: DataFrame) -> PipelineModel:
@@ -140,7 +164,8 @@ def _backtest(spark: SparkSession, data_dir: str, folder: str, test_from: dt.dat
     days = feature_table(spark, data_dir)
     training, test = days.where(F.col("data_date") < test_from), days.where(F.col("data_date") >= test_from)
     train(training).write().overwrite().save(f"{folder}/forecast_model")
-    forecasts = store(predict(f"{folder}/forecast_model", test), f"{folder}/forecasts")
+    with compiling_wide_rows(spark):
+        forecasts = store(predict(f"{folder}/forecast_model", test), f"{folder}/forecasts")
     return forecasts, store(measure_errors(forecasts, training), f"{folder}/reports/forecast_errors")
 
 

@@ -14,14 +14,14 @@ from grandstand.functions.numeric import RELATIVE_NOISE
 
 def _product_sums(rows: DataFrame, features: Sequence[Column | str], labels: Sequence[Column | str]) -> np.ndarray:
     """Per label, the summed products of all pairs among (1, features, label), over the rows that have the label."""
-    n_features = len(features)
+    n_features, n_terms = len(features), 1 + len(features) + len(labels)
     shape = (len(labels), n_features + 2, n_features + 2)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape)
         for batch in batches:
-            columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            terms = np.stack([np.ones(batch.num_rows), *columns])
+            cells = batch["terms"].flatten().to_numpy(zero_copy_only=False, writable=True)
+            terms = cells.reshape(-1, n_terms).T
             # The rows that have every label are multiplied once for all of them.
             has_gap = np.isnan(terms[n_features + 1 :]).any(axis=0)
             gapped, terms[:, has_gap] = terms[:, has_gap], 0
@@ -32,7 +32,8 @@ def _product_sums(rows: DataFrame, features: Sequence[Column | str], labels: Seq
                 total += shared[np.ix_(own, own)] + known @ known.T
         yield pa.record_batch({"cell": np.arange(sums.size), "part": sums.ravel()})
 
-    values = rows.select(*features, *labels).toDF(*(f"value_{index}" for index in range(n_features + len(labels))))
+    # Spark hands one array to Arrow much faster than as many columns.
+    values = rows.select(F.array(F.lit(1.0), *features, *labels).alias("terms"))
     parts = values.mapInArrow(of_task, "cell long, part double")
     sums = np.zeros(shape)
     for cell, total in parts.groupBy("cell").agg(F.sum("part")).collect():

@@ -1,9 +1,17 @@
-"""How often the players' history is moved to measure the forecast's errors."""
+"""What it costs to measure the forecast's errors: rows moved, values stored and code left uncompiled."""
 
 from __future__ import annotations
 
+import math
+import re
+
+import pytest
+from pyspark.sql import Row
+
 from grandstand.models import forecast
-from tests.rows import followed, listed
+from grandstand.sources.tables import store
+from grandstand.sources.workspace import materialize
+from tests.rows import followed, listed, played
 from tests.support import assert_rows, write_tables
 from tests.test_scaling import task_metrics
 
@@ -20,3 +28,52 @@ def test_the_error_report_shuffles_the_history_once(spark, tmp_path, settings):
     expected = [("target1", len(days) // 2, 0.0, 0.0)]
     tasks = task_metrics(spark, lambda: assert_rows(forecast.forecast_errors(spark, data_dir), expected))
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.75 * len(days)
+
+
+def count_values(row: Row) -> int:
+    return sum(count_values(value) if isinstance(value, Row) else 1 for value in row)
+
+
+def test_days_without_games_are_set_aside_with_fewer_values_than_features(spark, tmp_path, monkeypatch):
+    set_aside = []
+
+    def recording(rows):
+        kept = materialize(rows)
+        set_aside.extend(kept.collect())
+        return kept
+
+    monkeypatch.setattr(forecast, "materialize", recording)
+    data_dir = write_tables(tmp_path, engagement=[followed(f"2021-07-0{number}", 1, 2.0) for number in (1, 2, 3)])
+    assert [len(row.features) for row in forecast.feature_table(spark, data_dir).collect()] == [45] * 3
+    assert len(set_aside) == 3 and max(map(count_values, set_aside)) <= 30
+
+
+def test_no_stored_result_comes_from_a_method_too_long_to_compile(spark, messy, monkeypatch, capsys):
+    setting, longest = "spark.sql.codegen.hugeMethodLimit", []
+    earlier = spark.conf.get(setting)
+
+    def recording(rows, path):
+        rows.explain("codegen")
+        sizes = map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+        # Spark does not run a fused stage that is longer than its limit.
+        longest.extend(min(size, int(spark.conf.get(setting))) for size in sizes)
+        return store(rows, path)
+
+    monkeypatch.setattr(forecast, "store", recording)
+    forecast.forecast_errors(spark, messy)
+    assert max(longest) <= 8000
+    assert spark.conf.get(setting) == earlier
+
+
+def test_features_hold_the_facts_of_a_day_and_of_the_day_before(spark, tmp_path):
+    first, second, third = (f"2021-07-0{number}" for number in (1, 2, 3))
+    data_dir = write_tables(
+        tmp_path,
+        engagement=[followed(date, 1, 2.0) for date in (first, second, third)],
+        rosters=[listed(second, 1, 1), listed(third, 1, 1, "D10")],
+        player_box_scores=[played(second, 1, hits=1), played(second, 1, game=2, hits=2)],
+    )
+    unknown, idle = [0] * 10, [0, 0.5, 0, *[0] * 7]
+    game_day = [1, 1, 1, *(math.log(4) if stat == "hits" else 0 for stat in forecast.GAME_STATS)]
+    found = [list(row.features)[16:36] for row in forecast.feature_table(spark, data_dir).sort("data_date").collect()]
+    assert found == [pytest.approx(facts) for facts in (idle + unknown, game_day + idle, idle + game_day)]
