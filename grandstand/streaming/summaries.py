stream_team_engagement: join the first batch with the rosters once

Symptom: Catching up on 48 MB of engagement and rosters shuffled 740 MB.
Evidence: A stored table's first write hands back the plan it was given, so the player-day, team-day and monthly writes each ran the join again: 3 sort-merge joins, 16 exchanges.
Fix: On a first write, set the joined rows and the team-day totals aside as Parquet and go on from there. Later batches already set theirs aside.
Effect: at 1 GB of input CPU 1268 -> 1009 s, shuffle 8.19 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.52 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 738 -> 537 MB; at 6 GB of input CPU 7509 -> 4357 s, shuffle 50.67 -> 22.27 GB, spill 8.80 -> 2.89 GB, read 11.83 -> 10.38 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 1702 -> 946 s, shuffle 7.41 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.45 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB.

@@ -17,7 +17,7 @@ from grandstand.plans.team_results import TEAM_GAME, game_sides
 from grandstand.sources.schemas import TARGETS, ddl
 from grandstand.sources.stored_table import StoredTable
 from grandstand.sources.tables import read_if_stored, read_table, spread_for_parsing, store, stream_table
-from grandstand.sources.workspace import fresh_folder, materialize
+from grandstand.sources.workspace import fresh_folder, materialize, materialize_columns
 from grandstand.streaming.runner import UNTIL_CAUGHT_UP, Pace, run_stream, set_aside
 
 _TEAM_DAY = ["data_date", "team_id"]
@@ -29,6 +29,15 @@ def _table_of(rows: DataFrame, folder: str, keys: Sequence[str], period: str) ->
     return StoredTable(rows.sparkSession, folder, dict(rows.dtypes), keys, dated_by=keys[0], period=period)
 
 
+def _upsert_for_reuse(rows: DataFrame, folder: str, keys: Sequence[str], period: str) -> DataFrame:
+    """Upsert into a table for rows like these, and return the periods touched without the joins behind them.
+
+    A table sets the rows of an update aside by itself, but hands back those of its first write as it got them.
+    """
+    table = _table_of(rows, folder, keys, period)
+    return table.upsert(rows if table.created else materialize_columns(rows))
+
+
 def stream_feed_daily_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -65,13 +74,13 @@ def stream_team_engagement(
         first, last = batch.agg(F.min("data_date"), F.max("data_date")).first()
         rosters = read_table(spark, data_dir, "rosters").where(F.col("data_date").between(first, last))
         listed = player_days(batch).join(listings(rosters), PLAYER_DAY).select(*PLAYER_DAY, "team_id", "target_avg")
-        settled = _table_of(listed, f"{folder}/listed", [*PLAYER_DAY, "team_id"], "day").upsert(listed)
+        settled = _upsert_for_reuse(listed, f"{folder}/listed", [*PLAYER_DAY, "team_id"], "day")
         days = settled.groupBy(*_TEAM_DAY).agg(
             F.count("*").alias("n_rows"),
             F.count("target_avg").alias("n_scores"),
             F.sum("target_avg").alias("score_sum"),
         )
-        all_days = _table_of(days, f"{folder}/days", _TEAM_DAY, "month").upsert(days)
+        all_days = _upsert_for_reuse(days, f"{folder}/days", _TEAM_DAY, "month")
         months = all_days.groupBy("team_id", month_start("data_date"))
         table.upsert(months.agg(F.sum("n_rows").alias("n_rows"), mean_score()))
 
