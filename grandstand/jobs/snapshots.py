@@ -77,8 +77,11 @@ def _widen_feed(feed: DataFrame, data_dir: str) -> DataFrame:
     """The compact wide table of the feed's records, arranged for writing by day. Repeated deliveries all count."""
     dimensions = read_tables(feed.sparkSession, data_dir, DIMENSION_TABLES)
     daily = {entity: entity_table(feed, entity) for entity in DAILY_TABLES}
-    days, listings = scored(count_copies(daily["engagement"])), count_copies(daily["rosters"])
-    return widen(days, listings, dimensions | daily).hint("rebalance", "data_date")
+    days, listings = count_copies(daily["engagement"]), count_copies(daily["rosters"])
+    # The score follows from the row's own targets, so it is added after the shuffles and then put beside them.
+    wide = scored(widen(days, listings, dimensions | daily, by_day=True))
+    leading = [*days.columns, "target_avg"]
+    return wide.select(*leading, *wide.drop(*leading).columns)
 
 
 def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFrame:
@@ -94,12 +97,14 @@ def update_snapshot(feed: DataFrame, data_dir: str, output_dir: str) -> DataFram
     is_new = F.isnull("had_engagement")
     touched_days = distinct_days(deliveries.where(is_new), "data_date")
     if touched_days:
-        touched = spread_for_parsing(feed).where(is_one_of("feed_date", touched_days, compact=True))
+        on_touched_day = is_one_of("feed_date", touched_days, compact=True)
+        touched = spread_for_parsing(feed).where(on_touched_day)
         writer = _widen_feed(touched, data_dir).write.option("partitionOverwriteMode", "dynamic")
         with joining_in_place(feed.sparkSession):
             writer.parquet(f"{output_dir}/{FEED_SNAPSHOT}", mode="overwrite", partitionBy="data_date")
         n_records = or_zero(F.array_size(parse_objects("engagement_json", "struct<>")))
-        noted = touched.select("delivery_id", (n_records > 0).alias("had_engagement"))
+        # Counting records keeps none of their fields, which is too little work to shuffle the cells again for.
+        noted = feed.where(on_touched_day).select("delivery_id", (n_records > 0).alias("had_engagement"))
         noted.join(deliveries.where(is_new), "delivery_id", "left_semi").write.parquet(record, mode="append")
     action = F.when(F.count_if("had_engagement") == 0, "added").when(F.bool_or(is_new), "rebuilt").otherwise("kept")
     return deliveries.groupBy("data_date").agg(F.count("*").alias("n_deliveries"), action.alias("action"))
