@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grandstand.functions.numeric import sum_or_zero
 from grandstand.jobs.flattening import (
     FIRST_GAME_DAY,
     FIRST_SCHEDULE_YEAR,
@@ -53,20 +54,34 @@ def land_indexed_games(spark: SparkSession, data_dir: str, output_dir: str) -> N
     GAMES.land(read_table(spark, data_dir, GAMES.log), output_dir, only=listed)
 
 
-def account_for_days(spark: SparkSession, output_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
-    """Per requested day, how many requests, documents and games reached each stage of a finished run."""
-    schedules = SCHEDULES.read_outcomes(spark, output_dir)
-    listed = read_index(spark, output_dir).select(*GAME_REQUEST).distinct()
+def _request_progress(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What each schedule request adds to its day's n_requests and n_documents."""
+    requests = SCHEDULES.read_outcomes(spark, output_dir).groupBy(*SCHEDULE_REQUEST)
+    return requests.agg(F.max(is_saved()).cast("int").alias("n_documents")).withColumn("n_requests", F.lit(1))
+
+
+def _game_progress(spark: SparkSession, output_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """What each listed game adds to its day's n_listed, n_landed and n_flattened. A null key matches nothing."""
     saved = GAMES.read_outcomes(spark, output_dir).where(is_saved()).select(*GAME_REQUEST).distinct()
     stages = {
-        "n_requests": schedules.select(*SCHEDULE_REQUEST).distinct(),
-        "n_documents": schedules.where(is_saved()).select(*SCHEDULE_REQUEST).distinct(),
-        "n_listed": listed,
-        "n_landed": listed.join(saved, GAME_REQUEST),
-        "n_flattened": read_flat_games(spark, output_dir, first_day, last_day).join(listed, GAME_REQUEST, "left_semi"),
+        "n_listed": read_index(spark, output_dir),
+        "n_landed": saved.dropna(),
+        "n_flattened": read_flat_games(spark, output_dir, first_day, last_day).dropna(subset=GAME_REQUEST),
     }
-    reached = stack(rows.select("request_date", F.lit(name).alias("stage")) for name, rows in stages.items())
-    return reached.groupBy("request_date").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+    reached = stack(rows.select(*GAME_REQUEST, F.lit(name).alias("stage")) for name, rows in stages.items())
+    games = reached.groupBy(*GAME_REQUEST).agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+    return games.where(F.col("n_listed") > 0).withColumn("n_listed", F.lit(1))
+
+
+def account_for_days(spark: SparkSession, output_dir: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Per requested day, how many requests, documents and games reached each stage of a finished run.
+
+    Each of the run's outputs is read once.
+    """
+    requests, games = _request_progress(spark, output_dir), _game_progress(spark, output_dir, first_day, last_day)
+    counts = ("n_requests", "n_documents", "n_listed", "n_landed", "n_flattened")
+    days = requests.unionByName(games, allowMissingColumns=True).groupBy("request_date")
+    return days.agg(*(sum_or_zero(name).alias(name) for name in counts))
 
 
 def crawl_to_clean_run(
